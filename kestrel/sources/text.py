@@ -7,6 +7,7 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a text file, a folder of text files or a glob as rows of ``value``.
 
     Each row is one line without its line break; blank lines become empty strings
-    and white space is kept. Large files are split across tasks.
+    and white space is kept. Large files are split across tasks. Partition columns
+    of a partitioned folder are not returned.
     """
-    return spark.read.text(path)
+    return spark.read.text(path).select("value")
