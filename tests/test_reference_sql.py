@@ -1,0 +1,70 @@
+"""Every job with a plain-SQL statement of its result is compared with DuckDB over the same tables."""
+
+import pytest
+
+from kestrel.plans import comments, graph, pageviews, weather, weblogs, words
+from tests.compare import diff, duckdb_rows
+from tests.conftest import data_dir
+
+CASES = {
+    "word_count": (words.word_count_at, words.WORD_COUNT_SQL),
+    "tokenize_lines": (words.tokenize_lines_at, words.TOKENIZE_LINES_SQL),
+    "word_count_by_file": (words.word_count_by_file_at, words.WORD_COUNT_BY_FILE_SQL),
+    "top_words": (words.top_words_at, words.TOP_WORDS_SQL),
+    "corpus_word_totals": (words.corpus_word_totals_at, words.CORPUS_WORD_TOTALS_SQL),
+    "approx_top_words": (words.approx_top_words_at, words.APPROX_TOP_WORDS_SQL),
+    "parse_json_strict": (comments.parse_json_strict_at, comments.PARSE_JSON_STRICT_SQL),
+    "parse_json_rejects": (comments.parse_json_rejects_at, comments.PARSE_JSON_REJECTS_SQL),
+    "parse_json_coerce": (comments.parse_json_coerce_at, comments.PARSE_JSON_COERCE_SQL),
+    "subreddit_average": (comments.subreddit_average_at, comments.SUBREDDIT_AVERAGE_SQL),
+    "subreddit_score_stats": (comments.subreddit_score_stats_at, comments.SUBREDDIT_SCORE_STATS_SQL),
+    "positive_subreddit_means": (comments.positive_subreddit_means_at, comments.POSITIVE_SUBREDDIT_MEANS_SQL),
+    "comment_with_mean": (comments.comment_with_mean_at, comments.COMMENT_WITH_MEAN_SQL),
+    "relative_score": (comments.relative_score_at, comments.RELATIVE_SCORE_SQL),
+    "subreddit_best_comment": (comments.subreddit_best_comment_at, comments.SUBREDDIT_BEST_COMMENT_SQL),
+    "station_day_ranges": (weather.station_day_ranges_at, weather.STATION_DAY_RANGES_SQL),
+    "daily_max_range": (weather.daily_max_range_at, weather.DAILY_MAX_RANGE_SQL),
+    "daily_max_range_sql": (weather.daily_max_range_sql_at, weather.DAILY_MAX_RANGE_SQL),
+    "daily_max_range_value": (weather.daily_max_range_value_at, weather.DAILY_MAX_RANGE_VALUE_SQL),
+    "station_max_range": (weather.station_max_range_at, weather.STATION_MAX_RANGE_SQL),
+    "parse_pagecounts": (pageviews.parse_pagecounts_at, pageviews.PARSE_PAGECOUNTS_SQL),
+    "parse_pagecount_rejects": (pageviews.parse_pagecount_rejects_at, pageviews.PARSE_PAGECOUNT_REJECTS_SQL),
+    "hourly_top_page": (pageviews.hourly_top_page_at, pageviews.HOURLY_TOP_PAGE_SQL),
+    "hourly_top_page_by_lang": (pageviews.hourly_top_page_by_lang_at, pageviews.HOURLY_TOP_PAGE_BY_LANG_SQL),
+    "hourly_top_pages_k": (pageviews.hourly_top_pages_k_at, pageviews.HOURLY_TOP_PAGES_K_SQL),
+    "page_view_totals": (pageviews.page_view_totals_at, pageviews.PAGE_VIEW_TOTALS_SQL),
+    "parse_access_log": (weblogs.parse_access_log_at, weblogs.PARSE_ACCESS_LOG_SQL),
+    "parse_access_log_rejects": (weblogs.parse_access_log_rejects_at, weblogs.PARSE_ACCESS_LOG_REJECTS_SQL),
+    "host_request_totals": (weblogs.host_request_totals_at, weblogs.HOST_REQUEST_TOTALS_SQL),
+    "table_host_totals": (weblogs.table_host_totals_at, weblogs.TABLE_HOST_TOTALS_SQL),
+    "correlation_moments": (weblogs.correlation_moments_at, weblogs.CORRELATION_MOMENTS_SQL),
+    "log_correlation": (weblogs.log_correlation_at, weblogs.LOG_CORRELATION_SQL),
+    "table_correlation": (weblogs.table_correlation_at, weblogs.TABLE_CORRELATION_SQL),
+    "host_bytes_regression": (weblogs.host_bytes_regression_at, weblogs.HOST_BYTES_REGRESSION_SQL),
+    "daily_log_correlation": (weblogs.daily_log_correlation_at, weblogs.DAILY_LOG_CORRELATION_SQL),
+    "parse_adjacency": (graph.parse_adjacency_at, graph.PARSE_ADJACENCY_SQL),
+    "parse_adjacency_rejects": (graph.parse_adjacency_rejects_at, graph.PARSE_ADJACENCY_REJECTS_SQL),
+    "bfs_distances": (graph.bfs_distances_at, graph.BFS_DISTANCES_SQL),
+    "reachable_by_distance": (graph.reachable_by_distance_at, graph.REACHABLE_BY_DISTANCE_SQL),
+    "dangling_link_targets": (graph.dangling_link_targets_at, graph.DANGLING_LINK_TARGETS_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_equals_reference_sql(spark, name, folder):
+    fn, sql = CASES[name]
+    path = data_dir(folder)
+    df = fn(spark, path)
+    got = [tuple(r) for r in df.collect()]
+    cols, want = duckdb_rows(path, sql)
+    assert df.columns == cols
+    problem = diff(got, want)
+    assert not problem, problem
+
+
+def test_keyed_rows_equal_reference_sql_apart_from_ids(spark):
+    path = data_dir("odd")
+    got = [tuple(r) for r in weblogs.load_log_table_at(spark, path).drop("id").collect()]
+    _, want = duckdb_rows(path, weblogs.LOAD_LOG_TABLE_SQL)
+    assert not diff(got, want)
