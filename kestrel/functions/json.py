@@ -27,8 +27,15 @@ def field_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(field(v, name))
 
 
-def is_object(v: Column) -> Column:
-    """True when the parsed line is a JSON object; False for NULL (unparseable) lines."""
+def is_object(v: Column, line: Column | None = None) -> Column:
+    """True when the parsed line is a JSON object; False for NULL (unparseable) lines.
+
+    Given the raw ``line``, a parsed value is an object exactly when its first
+    non-blank character is '{', which is much cheaper to test than the type of
+    the whole value.
+    """
+    if line is not None:
+        return F.coalesce(v.isNotNull() & line.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
@@ -76,11 +83,11 @@ class JsonFields:
     coerced_score: Column
 
 
-def json_fields(v: Column) -> JsonFields:
-    """Field expressions over ``v``, a line already parsed with ``try_parse_json``."""
+def json_fields(v: Column, line: Column | None = None) -> JsonFields:
+    """Field expressions over ``v``, a line already parsed with ``try_parse_json`` from ``line``."""
     return JsonFields(
         variant=v,
-        is_object=is_object(v),
+        is_object=is_object(v, line),
         subreddit_is_string=F.coalesce(field_type(v, "subreddit") == "STRING", F.lit(False)),
         subreddit=F.try_variant_get(v, "$.subreddit", "string"),
         author_present=field(v, "author").isNotNull(),

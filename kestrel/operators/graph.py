@@ -73,7 +73,7 @@ def bfs(
         raise ValueError("max_hops must be non-negative")
     edges = edges.select(F.col("src").cast("long"), F.col("dst").cast("long"))
     seed = spark.createDataFrame([(int(source), None, 0)], STATE_SCHEMA)
-    layers = [materialize(seed)]
+    layers = [materialize(seed, name="bfs-layer-0")]
     found = dest is not None and int(dest) == int(source)
     frontier_empty = False
     rounds = 0
@@ -89,14 +89,17 @@ def bfs(
             new = materialize(
                 candidates.join(seen, "node", "left_anti").select(
                     "node", "predecessor", F.lit(i + 1).cast("int").alias("distance")
-                )
+                ),
+                name=f"bfs-layer-{i + 1}",
             )
-            if new.isEmpty():
+            # One small job over the materialized layer answers both questions.
+            target = F.lit(int(dest) if dest is not None else None).cast("long")
+            size, hit = new.agg(F.count(F.lit(1)), F.max((F.col("node") == target).cast("int"))).first()
+            if size == 0:
                 frontier_empty = True
             else:
                 layers.append(new)
-                if dest is not None and not found:
-                    found = not new.where(F.col("node") == F.lit(int(dest))).isEmpty()
+                found = found or bool(hit)
         rounds = i + 1
         if on_round is not None:
             on_round(i, layers)
@@ -114,25 +117,30 @@ def backtrack_paths(
     step follows the stored predecessor back toward the source, so a path costs
     at most ``max_hops`` joins of the small cursor (one row per destination, a
     size fixed by the caller's list, so it is broadcast) against the reached
-    nodes. Unreached destinations give no rows.
+    nodes. Each step is materialized, so no step recomputes the ones before it.
+    Unreached destinations give no rows.
     """
     state = reached.select("node", "predecessor", "distance")
-    cursor = (
+    cursor = materialize(
         F.broadcast(dests.select(F.col("dest").cast("long")).distinct())
         .join(state, F.col("dest") == F.col("node"))
-        .select("dest", F.col("distance").alias("step"), "node", "predecessor")
+        .select("dest", F.col("distance").alias("step"), "node", "predecessor"),
+        name="path-step",
     )
     steps = [cursor]
+    prev = state.select(
+        F.col("node").alias("_node"), F.col("predecessor").alias("_pred"), F.col("distance").alias("_dist")
+    )
     for _ in range(max_hops):
-        prev = state.select(
-            F.col("node").alias("_node"), F.col("predecessor").alias("_pred"), F.col("distance").alias("_dist")
-        )
-        cursor = (
+        cursor = materialize(
             F.broadcast(cursor.where(F.col("predecessor").isNotNull()))
             .join(prev, F.col("predecessor") == F.col("_node"))
-            .select("dest", F.col("_dist").alias("step"), F.col("_node").alias("node"), F.col("_pred").alias("predecessor"))
+            .select("dest", F.col("_dist").alias("step"), F.col("_node").alias("node"), F.col("_pred").alias("predecessor")),
+            name="path-step",
         )
         steps.append(cursor)
+        if cursor.isEmpty():
+            break
     return reduce(DataFrame.unionByName, steps).select(
         "dest", F.col("step").cast("int").alias("step"), "node"
     )

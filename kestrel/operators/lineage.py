@@ -1,6 +1,8 @@
 """Materializing intermediate results so that later stages and iterations reuse them."""
 
 import logging
+import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,16 +22,22 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    With a checkpoint folder the rows are written there (a reliable checkpoint
-    survives the loss of the executors that computed them). Without one the rows
-    are persisted to memory and disk; a lost block is then recomputed from the
-    lineage, which stays correct but costs more.
+    With a checkpoint folder the rows are written there as Parquet and read back:
+    one job, the result survives the loss of the executors that computed it, and
+    the planner sees its real size (so a small result is broadcast). A plain
+    ``checkpoint()`` of an unpersisted plan would compute it twice. Without a
+    checkpoint folder the rows are persisted to memory and disk instead; a lost
+    block is then recomputed from the lineage, which stays correct but costs more.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    if base:
+        path = os.path.join(base, f"kestrel-{name}-{uuid.uuid4().hex}")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     log.warning("spark.checkpoint.dir is not set; persisting instead of checkpointing")
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.fields import is_integer_text, whitespace_fields
 from kestrel.functions.json import json_fields
-from kestrel.functions.logs import access_log_fields
+from kestrel.functions.logs import ACCESS_LOG_PATTERN, access_log_fields
 
 ON_BAD = ("fail", "drop")
 
@@ -34,16 +34,23 @@ def _guard(df: DataFrame, bad: Column, on_bad: str, message: Column) -> DataFram
     return df.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
 
 
-def _with_keep(keep: Sequence[str], *cols: Column) -> list[Column]:
-    return [F.col(c) for c in keep] + list(cols)
+def _bind(lines: DataFrame, keep: Sequence[str], **exprs: Column) -> DataFrame:
+    """(keep..., value, <name>...) with each expression evaluated exactly once per row.
+
+    The values come out of a one-element ``inline``, a generator, so the optimizer
+    cannot push a later filter below it and re-evaluate an expensive parse inside
+    every branch of the filter condition.
+    """
+    bound = F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()])))
+    return lines.select(*keep, "value", bound)
 
 
 # --- JSON comment lines -------------------------------------------------------------------
 
 
 def _json_stage(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
-    parsed = lines.select(*keep, "value", F.try_parse_json("value").alias("_v"))
-    j = json_fields(F.col("_v"))
+    parsed = _bind(lines, keep, _v=F.try_parse_json("value"))
+    j = json_fields(F.col("_v"), F.col("value"))
     return parsed.select(
         *keep,
         "value",
@@ -118,7 +125,7 @@ def parse_json_coerce(lines: DataFrame, on_bad: str = "fail", keep: Sequence[str
 
 def _pagecount_stage(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     fields = whitespace_fields(F.col("value"))
-    return lines.select(*keep, "value", F.coalesce(fields, F.array().cast("array<string>")).alias("_f"))
+    return _bind(lines, keep, _f=F.coalesce(fields, F.array().cast("array<string>")))
 
 
 def _pagecount_reason() -> Column:
@@ -168,7 +175,7 @@ def parse_access_log(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> Da
     """
     g = F.col("_g")
     return (
-        lines.select(*keep, access_log_fields(F.col("value")).alias("_g"))
+        _bind(lines, keep, _g=access_log_fields(F.col("value")))
         .where(g.isNotNull())
         .select(
             *keep,
@@ -182,7 +189,7 @@ def parse_access_log(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> Da
 
 def parse_access_log_rejects(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """The access-log lines ``parse_access_log`` drops, unchanged."""
-    return lines.where(access_log_fields(F.col("value")).isNull()).select(*keep, "value")
+    return lines.where(~F.coalesce(F.col("value").rlike(ACCESS_LOG_PATTERN), F.lit(False))).select(*keep, "value")
 
 
 # --- Adjacency lines ----------------------------------------------------------------------
@@ -190,7 +197,7 @@ def parse_access_log_rejects(lines: DataFrame, keep: Sequence[str] = ("line_id",
 
 def _adjacency_stage(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     fields = F.coalesce(whitespace_fields(F.col("value")), F.array().cast("array<string>"))
-    staged = lines.select(*keep, "value", fields.alias("_f"))
+    staged = _bind(lines, keep, _f=fields)
     node_text = F.replace(F.get(F.col("_f"), 0), F.lit(":"), F.lit(""))
     rest = F.slice(F.col("_f"), 2, F.greatest(F.size("_f") - 1, F.lit(0)))
     malformed = (

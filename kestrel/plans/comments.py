@@ -13,7 +13,7 @@ from kestrel.operators.grouped import lookup_join
 from kestrel.operators.lineage import materialize
 from kestrel.operators.parse import parse_json_coerce, parse_json_rejects, parse_json_strict
 from kestrel.operators.topk import top_per_group
-from kestrel.sources.tables import read_table
+from kestrel.sources.tables import read_lines
 
 
 def subreddit_score_stats(lines: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def comment_with_mean(lines: DataFrame, on_bad: str = "drop") -> DataFrame:
     the rows; the means are joined back by a broadcast when their measured size
     allows it, never by a window that would put a whole subreddit in one task.
     """
-    comments = materialize(parse_json_coerce(lines, on_bad=on_bad, keep=("line_id",)))
+    comments = materialize(parse_json_coerce(lines, on_bad=on_bad, keep=("line_id",)), name="comments")
     means = subreddit_means(comments).select("subreddit", "avg_score")
     return lookup_join(comments, means, "subreddit").select(
         "line_id", "subreddit", "author", "score", "avg_score"
@@ -65,7 +65,7 @@ def relative_score(lines: DataFrame, on_bad: str = "fail") -> DataFrame:
 
     Only subreddits with a positive mean contribute; one row per comment.
     """
-    comments = materialize(parse_json_coerce(lines, on_bad=on_bad, keep=()))
+    comments = materialize(parse_json_coerce(lines, on_bad=on_bad, keep=()), name="comments")
     means = subreddit_means(comments).where(F.col("avg_score") > 0).select("subreddit", "avg_score")
     joined = lookup_join(comments, means, "subreddit")
     return joined.select((F.col("score") / F.col("avg_score")).alias("relative_score"), "author").orderBy(
@@ -76,7 +76,7 @@ def relative_score(lines: DataFrame, on_bad: str = "fail") -> DataFrame:
 def subreddit_best_comment(lines: DataFrame) -> DataFrame:
     """(subreddit, author, score, relative_score): the top-scoring comment of every subreddit
     with a positive mean; ties go to the smallest author, NULL authors last."""
-    comments = materialize(parse_json_coerce(lines, on_bad="drop", keep=()))
+    comments = materialize(parse_json_coerce(lines, on_bad="drop", keep=()), name="comments")
     means = subreddit_means(comments).where(F.col("avg_score") > 0).select("subreddit", "avg_score")
     best = top_per_group(comments, ["subreddit"], [F.col("score").desc(), F.col("author").asc_nulls_last()])
     return best.join(means, "subreddit").select(
@@ -85,39 +85,39 @@ def subreddit_best_comment(lines: DataFrame) -> DataFrame:
 
 
 def parse_json_strict_at(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_json_strict(read_table(spark, folder, "comment_lines"))
+    return parse_json_strict(read_lines(spark, folder, "comment_lines"))
 
 
 def parse_json_coerce_at(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_json_coerce(read_table(spark, folder, "comment_lines"), on_bad="drop")
+    return parse_json_coerce(read_lines(spark, folder, "comment_lines"), on_bad="drop")
 
 
 def subreddit_average_at(spark: SparkSession, folder: str) -> DataFrame:
-    return subreddit_average(read_table(spark, folder, "comment_lines"))
+    return subreddit_average(read_lines(spark, folder, "comment_lines"))
 
 
 def subreddit_score_stats_at(spark: SparkSession, folder: str) -> DataFrame:
-    return subreddit_score_stats(read_table(spark, folder, "comment_lines"))
+    return subreddit_score_stats(read_lines(spark, folder, "comment_lines"))
 
 
 def positive_subreddit_means_at(spark: SparkSession, folder: str) -> DataFrame:
-    return positive_subreddit_means(read_table(spark, folder, "comment_lines"))
+    return positive_subreddit_means(read_lines(spark, folder, "comment_lines"))
 
 
 def comment_with_mean_at(spark: SparkSession, folder: str) -> DataFrame:
-    return comment_with_mean(read_table(spark, folder, "comment_lines"), on_bad="drop")
+    return comment_with_mean(read_lines(spark, folder, "comment_lines"), on_bad="drop")
 
 
 def relative_score_at(spark: SparkSession, folder: str) -> DataFrame:
-    return relative_score(read_table(spark, folder, "comment_lines"), on_bad="drop")
+    return relative_score(read_lines(spark, folder, "comment_lines"), on_bad="drop")
 
 
 def subreddit_best_comment_at(spark: SparkSession, folder: str) -> DataFrame:
-    return subreddit_best_comment(read_table(spark, folder, "comment_lines"))
+    return subreddit_best_comment(read_lines(spark, folder, "comment_lines"))
 
 
 def parse_json_rejects_at(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_json_rejects(read_table(spark, folder, "comment_lines"))
+    return parse_json_rejects(read_lines(spark, folder, "comment_lines"))
 
 
 # Strict reading in DuckDB: an object whose subreddit is a string and whose score is an

@@ -19,7 +19,7 @@ from kestrel.operators.graph import (
 )
 from kestrel.operators.lineage import materialize
 from kestrel.operators.parse import parse_adjacency, parse_adjacency_rejects
-from kestrel.sources.tables import read_table
+from kestrel.sources.tables import read_lines
 
 # Parameters used by the folder-level entry points: the search source, the single
 # destination of the path job, and the destinations of the multi-target job.
@@ -30,7 +30,7 @@ DEFAULT_DESTS = tuple(range(1, 41))
 
 def graph_edges(adjacency: DataFrame) -> DataFrame:
     """Checkpointed (src, dst) edges, read by every search round."""
-    return materialize(edges_from_adjacency(adjacency))
+    return materialize(edges_from_adjacency(adjacency), name="graph-edges")
 
 
 def bfs_distances(adjacency: DataFrame, source: int, max_hops: int = DEFAULT_MAX_HOPS) -> DataFrame:
@@ -92,7 +92,7 @@ def dangling_link_targets(adjacency: DataFrame) -> DataFrame:
 
 
 def _links(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "link_lines")
+    return read_lines(spark, folder, "link_lines")
 
 
 def parse_adjacency_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.parse import parse_pagecount_rejects, parse_pagecounts
 from kestrel.operators.topk import top_per_group
-from kestrel.sources.tables import read_table
+from kestrel.sources.tables import read_lines
 
 # Pages that are never "content": the main page and the special-page namespace (case-sensitive).
 MAIN_PAGE = "Main_Page"
@@ -24,14 +24,14 @@ def content_pages(pagecounts: DataFrame) -> DataFrame:
 
 def hourly_top_page(lines: DataFrame, lang: str = "en") -> DataFrame:
     """(hour, views, title): the most-viewed content page of ``lang`` in each hour; ties go to the smallest title."""
-    pages = content_pages(parse_pagecounts(lines, on_bad="fail").where(F.col("lang") == lang))
+    pages = content_pages(parse_pagecounts(lines, on_bad="fail", keep=()).where(F.col("lang") == lang))
     best = top_per_group(pages, ["hour"], [F.col("views").desc(), F.col("title").asc()])
     return best.select("hour", "views", "title")
 
 
 def hourly_top_page_by_lang(lines: DataFrame) -> DataFrame:
     """(hour, lang, views, title): the most-viewed content page of every language project in each hour."""
-    pages = content_pages(parse_pagecounts(lines, on_bad="fail"))
+    pages = content_pages(parse_pagecounts(lines, on_bad="fail", keep=()))
     best = top_per_group(pages, ["hour", "lang"], [F.col("views").desc(), F.col("title").asc()])
     return best.select("hour", "lang", "views", "title")
 
@@ -64,27 +64,27 @@ def page_view_totals(lines: DataFrame) -> DataFrame:
 
 
 def parse_pagecounts_at(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_pagecounts(read_table(spark, folder, "pagecount_lines"), on_bad="fail")
+    return parse_pagecounts(read_lines(spark, folder, "pagecount_lines"), on_bad="fail")
 
 
 def parse_pagecount_rejects_at(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_pagecount_rejects(read_table(spark, folder, "pagecount_lines"))
+    return parse_pagecount_rejects(read_lines(spark, folder, "pagecount_lines"))
 
 
 def hourly_top_page_at(spark: SparkSession, folder: str) -> DataFrame:
-    return hourly_top_page(read_table(spark, folder, "pagecount_lines"))
+    return hourly_top_page(read_lines(spark, folder, "pagecount_lines"))
 
 
 def hourly_top_page_by_lang_at(spark: SparkSession, folder: str) -> DataFrame:
-    return hourly_top_page_by_lang(read_table(spark, folder, "pagecount_lines"))
+    return hourly_top_page_by_lang(read_lines(spark, folder, "pagecount_lines"))
 
 
 def hourly_top_pages_k_at(spark: SparkSession, folder: str) -> DataFrame:
-    return hourly_top_pages_k(read_table(spark, folder, "pagecount_lines"), k=10)
+    return hourly_top_pages_k(read_lines(spark, folder, "pagecount_lines"), k=10)
 
 
 def page_view_totals_at(spark: SparkSession, folder: str) -> DataFrame:
-    return page_view_totals(read_table(spark, folder, "pagecount_lines"))
+    return page_view_totals(read_lines(spark, folder, "pagecount_lines"))
 
 
 _FIELDS_SQL = """

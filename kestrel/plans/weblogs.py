@@ -14,7 +14,7 @@ from kestrel.operators.approx import approx_distinct, approx_quantiles
 from kestrel.operators.correlation import correlation_from_moments, moments, regression_from_moments
 from kestrel.operators.parse import parse_access_log, parse_access_log_rejects
 from kestrel.sources.connector import scan_connector_table
-from kestrel.sources.tables import read_table
+from kestrel.sources.tables import read_lines, read_table
 
 
 def host_request_totals(lines: DataFrame) -> DataFrame:
@@ -144,15 +144,15 @@ def sampled_log_correlation(lines: DataFrame, fraction: float = 0.1, seed: int =
 
 
 def parse_access_log_at(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_access_log(read_table(spark, folder, "access_log_lines"))
+    return parse_access_log(read_lines(spark, folder, "access_log_lines"))
 
 
 def parse_access_log_rejects_at(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_access_log_rejects(read_table(spark, folder, "access_log_lines"))
+    return parse_access_log_rejects(read_lines(spark, folder, "access_log_lines"))
 
 
 def host_request_totals_at(spark: SparkSession, folder: str) -> DataFrame:
-    return host_request_totals(read_table(spark, folder, "access_log_lines"))
+    return host_request_totals(read_lines(spark, folder, "access_log_lines"))
 
 
 def table_host_totals_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,35 +160,35 @@ def table_host_totals_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def correlation_moments_at(spark: SparkSession, folder: str) -> DataFrame:
-    return correlation_moments(read_table(spark, folder, "access_log_lines"))
+    return correlation_moments(read_lines(spark, folder, "access_log_lines"))
 
 
 def log_correlation_at(spark: SparkSession, folder: str) -> DataFrame:
-    return log_correlation(read_table(spark, folder, "access_log_lines"))
+    return log_correlation(read_lines(spark, folder, "access_log_lines"))
 
 
 def host_bytes_regression_at(spark: SparkSession, folder: str) -> DataFrame:
-    return host_bytes_regression(read_table(spark, folder, "access_log_lines"))
+    return host_bytes_regression(read_lines(spark, folder, "access_log_lines"))
 
 
 def daily_log_correlation_at(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_log_correlation(read_table(spark, folder, "access_log_lines"))
+    return daily_log_correlation(read_lines(spark, folder, "access_log_lines"))
 
 
 def load_log_table_at(spark: SparkSession, folder: str) -> DataFrame:
-    return log_table_rows(read_table(spark, folder, "access_log_lines"))
+    return log_table_rows(read_lines(spark, folder, "access_log_lines"))
 
 
 def approx_bytes_quantiles_at(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_bytes_quantiles(read_table(spark, folder, "access_log_lines"))
+    return approx_bytes_quantiles(read_lines(spark, folder, "access_log_lines"))
 
 
 def approx_daily_distinct_hosts_at(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_daily_distinct_hosts(read_table(spark, folder, "access_log_lines"))
+    return approx_daily_distinct_hosts(read_lines(spark, folder, "access_log_lines"))
 
 
 def sampled_log_correlation_at(spark: SparkSession, folder: str) -> DataFrame:
-    return sampled_log_correlation(read_table(spark, folder, "access_log_lines"))
+    return sampled_log_correlation(read_lines(spark, folder, "access_log_lines"))
 
 
 def scan_connector_table_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.text import words
 from kestrel.operators.approx import approx_distinct, frequent_items
-from kestrel.sources.tables import read_table
+from kestrel.sources.tables import read_lines
 
 # Word occurrences of corpus_lines in DuckDB's regex dialect; shared by the reference SQL below.
 _WORDS_SQL = """
@@ -98,31 +98,31 @@ def approx_top_words(lines: DataFrame, support: float = 0.002, error: float = 0.
 
 
 def word_count_at(spark: SparkSession, folder: str) -> DataFrame:
-    return word_count(read_table(spark, folder, "corpus_lines"))
+    return word_count(read_lines(spark, folder, "corpus_lines"))
 
 
 def tokenize_lines_at(spark: SparkSession, folder: str) -> DataFrame:
-    return tokenize_lines(read_table(spark, folder, "corpus_lines"))
+    return tokenize_lines(read_lines(spark, folder, "corpus_lines"))
 
 
 def word_count_by_file_at(spark: SparkSession, folder: str) -> DataFrame:
-    return word_count_by_file(read_table(spark, folder, "corpus_lines"))
+    return word_count_by_file(read_lines(spark, folder, "corpus_lines"))
 
 
 def top_words_at(spark: SparkSession, folder: str) -> DataFrame:
-    return top_words(read_table(spark, folder, "corpus_lines"), k=100)
+    return top_words(read_lines(spark, folder, "corpus_lines"), k=100)
 
 
 def corpus_word_totals_at(spark: SparkSession, folder: str) -> DataFrame:
-    return corpus_word_totals(read_table(spark, folder, "corpus_lines"))
+    return corpus_word_totals(read_lines(spark, folder, "corpus_lines"))
 
 
 def approx_distinct_words_at(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_distinct_words(read_table(spark, folder, "corpus_lines"))
+    return approx_distinct_words(read_lines(spark, folder, "corpus_lines"))
 
 
 def approx_top_words_at(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_top_words(read_table(spark, folder, "corpus_lines"))
+    return approx_top_words(read_lines(spark, folder, "corpus_lines"))
 
 
 WORD_COUNT_SQL = f"SELECT word, count(*)::BIGINT AS count FROM ({_WORDS_SQL}) GROUP BY word"

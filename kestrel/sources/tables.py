@@ -8,3 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``. Column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table of raw lines for CPU-heavy parsing, spread over the cluster's cores.
+
+    A scan yields one task per Parquet row group. When the table has fewer splits
+    than the cluster has cores, the lines are redistributed round-robin so that
+    parsing uses every core; a large table already has enough splits and is read
+    as is, without the extra shuffle.
+    """
+    df = read_table(spark, folder, name)
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
+    return df
