@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,33 +73,46 @@ def bfs(
         raise ValueError("max_hops must be non-negative")
     edges = edges.select(F.col("src").cast("long"), F.col("dst").cast("long"))
     seed = spark.createDataFrame([(int(source), None, 0)], STATE_SCHEMA)
-    layers = [materialize(seed, name="bfs-layer-0")]
+    layers = [seed]
     found = dest is not None and int(dest) == int(source)
     frontier_empty = False
     rounds = 0
     for i in range(max_hops):
         if not frontier_empty:
             frontier = layers[-1].select(F.col("node").alias("src"))
-            candidates = (
-                frontier.join(edges, "src")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.min("src").alias("predecessor"))
+            candidates = frontier.join(edges, "src").select(
+                F.col("dst").alias("node"), F.col("src").alias("predecessor"), F.lit(i + 1).alias("distance")
             )
-            seen = reduce(DataFrame.unionByName, [layer.select("node") for layer in layers])
+            seen = reduce(
+                DataFrame.unionByName,
+                [layer.select("node", F.lit(None).cast("long").alias("predecessor"), F.col("distance")) for layer in layers],
+            )
+            # One combining aggregation both picks the smallest predecessor and drops
+            # nodes reached in an earlier round (their smaller distance wins).
+            layer = (
+                candidates.unionByName(seen)
+                .groupBy("node")
+                .agg(F.min("distance").alias("distance"), F.min("predecessor").alias("predecessor"))
+                .where(F.col("distance") == i + 1)
+                .select("node", "predecessor", F.col("distance").cast("int").alias("distance"))
+            )
+            # The layer's size and whether it holds the destination are collected by
+            # the same job that writes it.
+            stats = Observation(f"bfs-layer-{i + 1}")
+            target = F.lit(int(dest) if dest is not None else None).cast("long")
             new = materialize(
-                candidates.join(seen, "node", "left_anti").select(
-                    "node", "predecessor", F.lit(i + 1).cast("int").alias("distance")
+                layer.observe(
+                    stats,
+                    F.count(F.lit(1)).alias("size"),
+                    F.coalesce(F.max((F.col("node") == target).cast("int")), F.lit(0)).alias("hit"),
                 ),
                 name=f"bfs-layer-{i + 1}",
             )
-            # One small job over the materialized layer answers both questions.
-            target = F.lit(int(dest) if dest is not None else None).cast("long")
-            size, hit = new.agg(F.count(F.lit(1)), F.max((F.col("node") == target).cast("int"))).first()
-            if size == 0:
+            if stats.get["size"] == 0:
                 frontier_empty = True
             else:
                 layers.append(new)
-                found = found or bool(hit)
+                found = found or stats.get["hit"] == 1
         rounds = i + 1
         if on_round is not None:
             on_round(i, layers)
@@ -113,36 +126,29 @@ def backtrack_paths(
 ) -> DataFrame:
     """Paths from the source to each destination: (dest, step, node), step 0 being the source.
 
-    ``dests`` has one column ``dest``. Each node's step is its distance, and each
-    step follows the stored predecessor back toward the source, so a path costs
-    at most ``max_hops`` joins of the small cursor (one row per destination, a
-    size fixed by the caller's list, so it is broadcast) against the reached
-    nodes. Each step is materialized, so no step recomputes the ones before it.
+    ``dests`` has one column ``dest``. Starting from each destination, every step
+    follows the stored predecessor one hop back toward the source, so a path takes
+    at most ``max_hops`` lookups. The lookups are joins of a cursor with one row
+    per destination (a size fixed by the caller's list, so it is broadcast)
+    against the reached nodes, all in one job. A node's step is its distance.
     Unreached destinations give no rows.
     """
     state = reached.select("node", "predecessor", "distance")
-    cursor = materialize(
-        F.broadcast(dests.select(F.col("dest").cast("long")).distinct())
-        .join(state, F.col("dest") == F.col("node"))
-        .select("dest", F.col("distance").alias("step"), "node", "predecessor"),
-        name="path-step",
-    )
-    steps = [cursor]
-    prev = state.select(
-        F.col("node").alias("_node"), F.col("predecessor").alias("_pred"), F.col("distance").alias("_dist")
-    )
-    for _ in range(max_hops):
-        cursor = materialize(
-            F.broadcast(cursor.where(F.col("predecessor").isNotNull()))
-            .join(prev, F.col("predecessor") == F.col("_node"))
-            .select("dest", F.col("_dist").alias("step"), F.col("_node").alias("node"), F.col("_pred").alias("predecessor")),
-            name="path-step",
+    walk = F.broadcast(dests.select(F.col("dest").cast("long")).distinct()).join(
+        state, F.col("dest") == F.col("node")
+    ).select("dest", F.col("node").alias("n0"), F.col("distance").alias("d0"), F.col("predecessor").alias("p0"))
+    for k in range(1, max_hops + 1):
+        hop = state.select(
+            F.col("node").alias(f"n{k}"), F.col("predecessor").alias(f"p{k}"), F.col("distance").alias(f"d{k}")
         )
-        steps.append(cursor)
-        if cursor.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, steps).select(
-        "dest", F.col("step").cast("int").alias("step"), "node"
+        walk = hop.join(F.broadcast(walk), F.col(f"p{k - 1}") == F.col(f"n{k}"), "right")
+    steps = F.array(
+        *[F.struct(F.col(f"d{k}").cast("int").alias("step"), F.col(f"n{k}").alias("node")) for k in range(max_hops + 1)]
+    )
+    return (
+        walk.select("dest", F.inline(steps))
+        .where(F.col("node").isNotNull())
+        .select("dest", "step", "node")
     )
 
 
