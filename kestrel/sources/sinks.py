@@ -26,14 +26,15 @@ def sink_sorted_text(
 
 
 def sink_csv(df: DataFrame, path: str, order: Sequence[Column | str] = ()) -> None:
-    """Write headerless CSV, replacing existing output."""
+    """Write headerless CSV, replacing existing output. Values are written unchanged:
+    leading and trailing blanks are kept, NULL is an empty field."""
     out = df.orderBy(*order) if order else df
-    out.write.mode("overwrite").option("header", "false").csv(path)
+    out.write.mode("overwrite").option("header", "false").option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
 
 
 def sink_iteration_snapshot(state: DataFrame, path: str, iteration: int) -> None:
     """Write one search-state snapshot to ``<path>/iter-<iteration>`` as CSV."""
-    state.write.mode("overwrite").option("header", "false").csv(f"{path}/iter-{iteration}")
+    state.write.mode("overwrite").option("header", "false").option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(f"{path}/iter-{iteration}")
 
 
 def sink_path(path_rows: DataFrame, path: str) -> None:
