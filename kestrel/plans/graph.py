@@ -172,3 +172,35 @@ BFS_DISTANCES_SQL = f"""
 """
 
 REACHABLE_BY_DISTANCE_SQL = f"SELECT distance, count(*)::BIGINT AS nodes FROM ({BFS_DISTANCES_SQL}) GROUP BY distance"
+
+# Paths: follow predecessors back from each destination within six hops.
+_PATHS_SQL = f"""
+    WITH RECURSIVE dist AS ({BFS_DISTANCES_SQL}),
+    path(dest, step, node, pred) AS (
+        SELECT node, distance, node, predecessor FROM dist WHERE node IN ({{dests}})
+        UNION ALL
+        SELECT p.dest, d.distance, d.node, d.predecessor FROM path AS p JOIN dist AS d ON d.node = p.pred
+    )
+    SELECT dest, step::INTEGER AS step, node FROM path
+"""
+
+SHORTEST_PATH_SQL = f"SELECT step, node FROM ({_PATHS_SQL.format(dests='40')})"
+
+MULTI_TARGET_PATHS_SQL = _PATHS_SQL.format(dests=", ".join(str(d) for d in range(1, 41)))
+
+# Snapshots: rounds run until the destination (40) is within i + 1 hops, at most six.
+BFS_SNAPSHOTS_SQL = f"""
+    WITH dist AS ({BFS_DISTANCES_SQL}),
+    rounds AS (
+        SELECT coalesce((SELECT greatest(distance, 1) FROM dist WHERE node = 40), 6) AS n
+    ),
+    nodes AS (
+        SELECT coalesce(l.node, d.node) AS node, l.node IS NOT NULL AS has_line, d.predecessor, d.distance
+        FROM (SELECT DISTINCT node FROM ({_ADJ_SQL})) AS l FULL OUTER JOIN dist AS d ON l.node = d.node
+    )
+    SELECT i.iteration::INTEGER AS iteration, n.node,
+           CASE WHEN n.distance <= i.iteration + 1 THEN n.predecessor END AS predecessor,
+           CASE WHEN n.distance <= i.iteration + 1 THEN n.distance END AS distance
+    FROM nodes AS n, (SELECT range AS iteration FROM range((SELECT n FROM rounds))) AS i
+    WHERE n.has_line OR n.distance <= i.iteration + 1
+"""

@@ -296,3 +296,5 @@ LOAD_LOG_TABLE_SQL = f"""
         FROM ({_PARSED_SQL})
     )
 """
+
+SCAN_CONNECTOR_TABLE_SQL = "SELECT host, bytes FROM log_records"

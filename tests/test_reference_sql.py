@@ -47,6 +47,10 @@ CASES = {
     "bfs_distances": (graph.bfs_distances_at, graph.BFS_DISTANCES_SQL),
     "reachable_by_distance": (graph.reachable_by_distance_at, graph.REACHABLE_BY_DISTANCE_SQL),
     "dangling_link_targets": (graph.dangling_link_targets_at, graph.DANGLING_LINK_TARGETS_SQL),
+    "shortest_path": (graph.shortest_path_at, graph.SHORTEST_PATH_SQL),
+    "multi_target_paths": (graph.multi_target_paths_at, graph.MULTI_TARGET_PATHS_SQL),
+    "bfs_snapshots": (graph.bfs_snapshots_at, graph.BFS_SNAPSHOTS_SQL),
+    "scan_connector_table": (weblogs.scan_connector_table_at, weblogs.SCAN_CONNECTOR_TABLE_SQL),
 }
 
 
