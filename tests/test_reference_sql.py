@@ -2,7 +2,7 @@
 
 import pytest
 
-from kestrel.plans import comments, graph, pageviews, weather, weblogs, words
+from kestrel.plans import comments, graph, pageviews, steps, weather, weblogs, words
 from tests.compare import diff, duckdb_rows
 from tests.conftest import data_dir
 
@@ -53,6 +53,16 @@ CASES = {
     "scan_connector_table": (weblogs.scan_connector_table_at, weblogs.SCAN_CONNECTOR_TABLE_SQL),
 }
 
+# The single steps of the jobs.
+for _name in (
+    "project_columns", "derive_columns", "filter_quality_flag", "filter_observation_type", "filter_content_pages",
+    "filter_positive_average", "seed_distances", "explode_neighbors", "join_state_adjacency", "lookup_by_key",
+    "sum_by_key", "argmin_by_key", "global_count", "sort_by_key", "union_all", "fn_lower", "fn_split_whitespace",
+    "fn_split_regex", "fn_regex_capture", "fn_startswith", "fn_replace", "fn_format", "fn_cast", "fn_arithmetic",
+    "fn_power", "fn_round", "fn_array_access", "fn_array_build", "fn_struct", "bfs_early_stop",
+):
+    CASES[_name] = (getattr(steps, f"{_name}_at"), getattr(steps, f"{_name.upper()}_SQL"))
+
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
