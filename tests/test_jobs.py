@@ -97,3 +97,19 @@ def test_log_jobs_and_keyed_table_round_trip(spark, workdir):
     stored = spark.read.parquet(os.path.join(workdir, "ks", "requests"))
     assert stored.count() == 6 and stored.select("id").distinct().count() == 6
     assert jobs.table_correlation_job(spark, "ks", "requests", "parquet", opts) == (0.5, 0.25)
+
+
+def test_command_line_runs_a_job(workdir):
+    import subprocess
+    import sys
+
+    src = os.path.join(workdir, "text")
+    _write_lines(src, "a.txt", ["b a", "A"])
+    out = os.path.join(workdir, "out")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=root)
+    done = subprocess.run(
+        [sys.executable, "-m", "kestrel", "word_count", src, out], env=env, capture_output=True, text=True, timeout=600
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert sorted(_read_parts(out)) == ["a\t2", "b\t1"]
