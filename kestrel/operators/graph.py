@@ -1,10 +1,12 @@
 """Breadth-first search over a directed graph held as an edge table.
 
-The search keeps one checkpointed DataFrame per distance layer. Each round joins
-only the newest layer (the frontier) to the edges, keeps the smallest
-predecessor of every candidate with a partial aggregate, and removes nodes seen
-in earlier layers with an anti join. Layers are checkpointed, so the plan does
-not grow from round to round and a lost executor costs at most one round.
+The search keeps one materialized DataFrame per distance layer. Each round joins
+only the newest layer (the frontier) to the edges, then one combining
+aggregation over the candidates and the earlier layers keeps, per node, the
+smallest distance and the smallest predecessor at that distance; nodes whose
+smallest distance is the current one form the new layer. Layers are written
+under the checkpoint folder, so the plan does not grow from round to round and
+a lost executor costs at most one round.
 """
 
 from collections.abc import Callable, Sequence

@@ -48,7 +48,7 @@ def lookup_join(
     """Join ``rows`` to a per-key ``lookup`` table, broadcasting the lookup only when it is small.
 
     The lookup (one row per key, typically an aggregate) is computed once and
-    checkpointed, its size measured, and then either broadcast, so the large side
+    written under the checkpoint folder, its size measured, and then either broadcast, so the large side
     is never shuffled, or joined by a shuffle on the key where adaptive execution
     splits skewed partitions.
     """

@@ -49,7 +49,7 @@ def positive_subreddit_means(lines: DataFrame) -> DataFrame:
 def comment_with_mean(lines: DataFrame, on_bad: str = "drop") -> DataFrame:
     """(line_id, subreddit, author, score, avg_score): every converted comment with its subreddit's mean.
 
-    The parsed comments are checkpointed once and used both for the means and for
+    The parsed comments are written once (under the checkpoint folder) and used both for the means and for
     the rows; the means are joined back by a broadcast when their measured size
     allows it, never by a window that would put a whole subreddit in one task.
     """
