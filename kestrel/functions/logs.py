@@ -25,26 +25,27 @@ def access_log_fields(line: Column) -> Column:
 
 
 def _month_number(abbrev: Column) -> Column:
-    months = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(i + 1))])
-    return months[abbrev]
+    """1-12 for an English month abbreviation in any letter case, NULL otherwise."""
+    months = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m.lower()), F.lit(i + 1))])
+    return months[F.lower(abbrev)]
 
 
-def _stamp_part(stamp: Column, pattern: str) -> Column:
-    return F.regexp_extract(stamp, pattern, 1)
-
-
-_STAMP = r"^(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2})$"
+# 'dd/Mon/yyyy' at the start of a stamp, then either the end or ':' and the time of day.
+_DAY = r"^(\d{1,2})/([A-Za-z]{3})/(\d{4})(?::|$)"
+_STAMP = r"^(\d{1,2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2})$"
 
 
 def log_day(stamp: Column) -> Column:
-    """DATE of a 'dd/Mon/yyyy:hh:mm:ss' stamp; NULL when it is not a valid calendar day."""
-    ok = stamp.rlike(_STAMP)
+    """DATE of the 'dd/Mon/yyyy' part of a log time stamp; NULL when that part is not a valid day.
+
+    The time of day after it is not looked at.
+    """
     return F.when(
-        ok,
+        stamp.rlike(_DAY),
         F.try_make_timestamp_ntz(
-            years=F.regexp_extract(stamp, _STAMP, 3).cast("int"),
-            months=_month_number(F.regexp_extract(stamp, _STAMP, 2)),
-            days=F.regexp_extract(stamp, _STAMP, 1).cast("int"),
+            years=F.regexp_extract(stamp, _DAY, 3).cast("int"),
+            months=_month_number(F.regexp_extract(stamp, _DAY, 2)),
+            days=F.regexp_extract(stamp, _DAY, 1).cast("int"),
             hours=F.lit(0),
             mins=F.lit(0),
             secs=F.lit(0),
@@ -55,9 +56,8 @@ def log_day(stamp: Column) -> Column:
 def log_timestamp(stamp: Column) -> Column:
     """TIMESTAMP_NTZ of a 'dd/Mon/yyyy:hh:mm:ss' stamp (wall-clock time, offset ignored);
     NULL when it is not a valid time."""
-    ok = stamp.rlike(_STAMP)
     return F.when(
-        ok,
+        stamp.rlike(_STAMP),
         F.try_make_timestamp_ntz(
             years=F.regexp_extract(stamp, _STAMP, 3).cast("int"),
             months=_month_number(F.regexp_extract(stamp, _STAMP, 2)),

@@ -114,3 +114,23 @@ def test_quantiles_within_rank_error(spark):
     got = dict(rows(weblogs.approx_bytes_quantiles(df)))
     for q, v in got.items():
         assert abs(v - q * len(sizes)) <= 0.01 * len(sizes)
+
+
+def test_day_and_time_parsing(spark):
+    from kestrel.functions.logs import log_day, log_timestamp
+    from pyspark.sql import functions as F
+
+    stamps = ["01/Mar/2023:00:18:06", "1/mar/2023:23:59:59", "31/Feb/2023:00:00:00", "01/Mar/2023:25:00:00",
+              "01/Mar/2023", "01/Foo/2023:00:00:00", "x01/Mar/2023:00:00:00"]
+    df = spark.createDataFrame([(s,) for s in stamps], "s string")
+    got = [(str(d) if d else None, str(t) if t else None)
+           for d, t in rows(df.select(log_day(F.col("s")), log_timestamp(F.col("s"))))]
+    assert got == [
+        ("2023-03-01", "2023-03-01 00:18:06"),
+        ("2023-03-01", "2023-03-01 23:59:59"),
+        (None, None),
+        ("2023-03-01", None),
+        ("2023-03-01", None),
+        (None, None),
+        (None, None),
+    ]
