@@ -13,7 +13,6 @@ from kestrel.functions.fields import whitespace_fields
 from kestrel.functions.json import json_fields
 from kestrel.functions.logs import ACCESS_LOG_PATTERN
 from kestrel.functions.text import WORD_BREAK
-from kestrel.operators.graph import DEFAULT_MAX_HOPS, STATE_SCHEMA, backtrack_paths, bfs, destinations
 from kestrel.operators.parse import parse_access_log, parse_adjacency, parse_pagecounts
 from kestrel.plans import comments, graph, pageviews, weather, weblogs, words
 from kestrel.sources.tables import read_lines, read_table

@@ -1,6 +1,5 @@
 import os
 import random
-from collections import deque
 
 from kestrel.jobs import shortest_path_job
 from kestrel.operators.parse import parse_adjacency, parse_adjacency_rejects

@@ -1,8 +1,6 @@
 from collections import Counter
 import re
 
-from pyspark.sql import functions as F
-
 from kestrel.plans import words
 from tests.conftest import lines_df, rows
 
