@@ -111,3 +111,23 @@ def test_weather_stream_pairs_late_readings(spark, workdir):
     all_rows = spark.createDataFrame([(r[0], r[1], r[2], r[3], None, None, "W", None) for r in readings], OBSERVATION_SCHEMA)
     assert sorted(rows(jobs.read_daily_max_range(spark, table))) == sorted(rows(weather.daily_max_range(all_rows)))
     assert sorted(rows(jobs.read_daily_max_range(spark, table))) == [("d1", "A", 20.0), ("d1", "B", 20.0), ("d2", "A", 1.0), ("d2", "A", 1.0)]
+
+
+def test_incremental_correlation_equals_batch_and_survives_restart(spark, workdir):
+    lines = [
+        f'h{i % 7} - - [01/Mar/2023:00:00:0{i % 10} -0500] "GET /p HTTP/1.0" 200 {(i * 37) % 1000}' for i in range(70)
+    ] + ["junk"]
+    src = os.path.join(workdir, "m", "in")
+    table, ckpt = os.path.join(workdir, "m", "t"), os.path.join(workdir, "m", "k")
+    for i in range(0, 40, 10):
+        part = spark.createDataFrame([(j, lines[j]) for j in range(i, i + 10)], "line_id long, value string")
+        _write_chunk(spark, part, src, i)
+    _drain(jobs.start_log_correlation(spark, src, table, ckpt, files_per_batch=1))
+    part = spark.createDataFrame([(j, lines[j]) for j in range(40, len(lines))], "line_id long, value string")
+    _write_chunk(spark, part, src, 40)
+    _drain(jobs.start_log_correlation(spark, src, table, ckpt, files_per_batch=1))
+    df = lines_df(spark, lines)
+    assert rows(jobs.read_stream_correlation(spark, table)) == rows(weblogs.log_correlation(df))
+    got = rows(jobs.read_stream_moments(spark, table))[0]
+    want = rows(weblogs.correlation_moments(df))[0]
+    assert got[:3] == want[:3] and all(abs(a - b) <= 1e-9 * max(1.0, abs(b)) for a, b in zip(got[3:], want[3:]))
