@@ -182,29 +182,6 @@ MOMENT_DELTA_SCHEMA = T.StructType(
 HOST_STATE_SCHEMA = T.StructType([T.StructField("x", T.LongType()), T.StructField("y", T.LongType())])
 
 
-def _moment_deltas(key, batches, state):
-    """For one host: fold this micro-batch's requests into its (x, y) state and emit how the
-    five correlation sums change. Runs once per host with new lines per micro-batch."""
-    import pandas as pd
-
-    x, y = state.get if state.exists else (0, 0)
-    dx, dy = 0, 0
-    for pdf in batches:
-        dx += len(pdf)
-        dy += int(pdf["bytes"].sum())
-    nx, ny = x + dx, y + dy
-    delta = {
-        "n": [0 if state.exists else 1],
-        "sum_x": [dx],
-        "sum_y": [dy],
-        "sum_xx": [float(nx * nx - x * x)],
-        "sum_yy": [float(ny * ny - y * y)],
-        "sum_xy": [float(nx * ny - x * y)],
-    }
-    state.update((nx, ny))
-    yield pd.DataFrame(delta)
-
-
 def _summed_moments():
     return [F.coalesce(F.sum(f.name), F.lit(0)).cast(f.dataType).alias(f.name) for f in MOMENT_DELTA_SCHEMA.fields]
 
@@ -220,10 +197,33 @@ def start_log_correlation(
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
+    def moment_deltas(key, batches, state):
+        # For one host: fold this micro-batch's requests into its (x, y) state and emit
+        # how the five sums change. Defined here so that it ships to the Python workers
+        # by value, without the package having to be importable there.
+        import pandas as pd
+
+        x, y = state.get if state.exists else (0, 0)
+        dx, dy = 0, 0
+        for pdf in batches:
+            dx += len(pdf)
+            dy += int(pdf["bytes"].sum())
+        nx, ny = x + dx, y + dy
+        delta = {
+            "n": [0 if state.exists else 1],
+            "sum_x": [dx],
+            "sum_y": [dy],
+            "sum_xx": [float(nx * nx - x * x)],
+            "sum_yy": [float(ny * ny - y * y)],
+            "sum_xy": [float(nx * ny - x * y)],
+        }
+        state.update((nx, ny))
+        yield pd.DataFrame(delta)
+
     lines = line_stream(spark, source, LINE_SCHEMA, files_per_batch)
     parsed = parse_access_log(lines, keep=()).select("host", "bytes")
     deltas = parsed.groupBy("host").applyInPandasWithState(
-        _moment_deltas, MOMENT_DELTA_SCHEMA, HOST_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        moment_deltas, MOMENT_DELTA_SCHEMA, HOST_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
