@@ -131,3 +131,19 @@ def test_incremental_correlation_equals_batch_and_survives_restart(spark, workdi
     got = rows(jobs.read_stream_moments(spark, table))[0]
     want = rows(weblogs.correlation_moments(df))[0]
     assert got[:3] == want[:3] and all(abs(a - b) <= 1e-9 * max(1.0, abs(b)) for a, b in zip(got[3:], want[3:]))
+
+
+def test_compaction_keeps_the_newest_version_of_every_key(spark, workdir):
+    from kestrel.streaming.versioned import compact, read_latest, write_version
+
+    table = os.path.join(workdir, "v", "t")
+    write_version(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), table, 0)
+    write_version(spark.createDataFrame([("a", 2)], "k string, v long"), table, 1)
+    write_version(spark.createDataFrame([("c", 5), ("a", 9)], "k string, v long"), table, 2)
+    # A replay of batch 2 replaces its first attempt entirely.
+    write_version(spark.createDataFrame([("a", 3)], "k string, v long"), table, 2)
+    latest = sorted(rows(read_latest(spark, table, ["k"])))
+    assert latest == [("a", 3), ("b", 1)]
+    target = os.path.join(workdir, "v", "compacted")
+    compact(spark, table, ["k"], target)
+    assert sorted(rows(read_latest(spark, target, ["k"]))) == latest
