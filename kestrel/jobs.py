@@ -9,11 +9,11 @@ files here and Parquet tables elsewhere.
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.graph import DEFAULT_MAX_HOPS, backtrack_paths, destinations, snapshot_state
-from kestrel.operators.parse import parse_access_log_rejects, parse_adjacency, parse_json_rejects
+from kestrel.operators.parse import parse_adjacency, parse_json_strict
 from kestrel.plans import comments, graph, pageviews, weather, weblogs, words
 from kestrel.sources.connector import FILE_FORMATS, scan_connector_table
 from kestrel.sources.csv import OBSERVATION_SCHEMA, OBSERVATION_SCHEMA_6, scan_csv
@@ -37,13 +37,22 @@ def word_count_job(spark: SparkSession, inputs: str, output: str) -> None:
     sink_tsv(counts, output, ["word", "count"], order=["word"])
 
 
+def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """``df`` unchanged, with its row count collected by whichever job reads it."""
+    seen = Observation(name)
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
 def subreddit_average_job(spark: SparkSession, inputs: str, output: str) -> int:
-    """subreddit TAB mean lines in subreddit order. Returns and logs the number of skipped lines."""
-    lines = scan_text(spark, inputs)
-    skipped = parse_json_rejects(lines, keep=()).count()
+    """subreddit TAB mean lines in subreddit order. Returns and logs the number of skipped lines,
+    counted in the same pass that computes the means."""
+    lines, total = _counted(scan_text(spark, inputs), "comment lines")
+    parsed, good = _counted(parse_json_strict(lines, keep=()), "usable comment lines")
+    means = comments.score_stats(parsed).select("subreddit", "avg_score")
+    sink_tsv(means, output, ["subreddit", "avg_score"], order=["subreddit"])
+    skipped = total.get["rows"] - good.get["rows"]
     if skipped:
         log.warning("skipped %d comment lines that are not usable JSON records", skipped)
-    sink_tsv(comments.subreddit_average(lines), output, ["subreddit", "avg_score"], order=["subreddit"])
     return skipped
 
 
@@ -110,8 +119,8 @@ def load_log_table_job(
     same files writes the same keys: a keyed store overwrites them, and a file
     table is replaced as a whole.
     """
-    lines = _numbered(scan_text(spark, inputs))
-    rows = weblogs.log_table_rows(lines)
+    lines, total = _counted(_numbered(scan_text(spark, inputs)), "access-log lines")
+    rows, kept = _counted(weblogs.log_table_rows(lines), "stored requests")
     opts = dict(options or {})
     if source_format.lower() in FILE_FORMATS:
         pattern = opts.pop("path_pattern", "{root}/{keyspace}/{table}")
@@ -121,7 +130,7 @@ def load_log_table_job(
         rows.write.format(source_format).options(**opts).option("keyspace", keyspace).option("table", table).mode(
             "append"
         ).save()
-    dropped = parse_access_log_rejects(lines, keep=()).count()
+    dropped = total.get["rows"] - kept.get["rows"]
     log.warning("dropped %d access-log lines that do not match the log format", dropped)
     return dropped
 

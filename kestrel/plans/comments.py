@@ -18,9 +18,13 @@ from kestrel.sources.tables import read_lines
 
 def subreddit_score_stats(lines: DataFrame) -> DataFrame:
     """(subreddit, comments, score_total, avg_score) over strictly parsed lines."""
+    return score_stats(parse_json_strict(lines, keep=()))
+
+
+def score_stats(parsed: DataFrame) -> DataFrame:
+    """(subreddit, comments, score_total, avg_score) over parsed (subreddit, score) rows."""
     return (
-        parse_json_strict(lines, keep=())
-        .groupBy("subreddit")
+        parsed.groupBy("subreddit")
         .agg(F.count(F.lit(1)).alias("comments"), F.sum("score").cast("bigint").alias("score_total"))
         .withColumn("avg_score", F.col("score_total") / F.col("comments"))
     )
