@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.graph import DEFAULT_MAX_HOPS, backtrack_paths, destinations, snapshot_state
+from kestrel.operators.lineage import materialize
 from kestrel.operators.parse import parse_adjacency, parse_json_strict
 from kestrel.plans import comments, graph, pageviews, weather, weblogs, words
 from kestrel.sources.connector import FILE_FORMATS, scan_connector_table
@@ -144,8 +145,7 @@ def shortest_path_job(
     holds one node per line, source first; it is empty when ``dest`` is not
     reached within ``max_hops``.
     """
-    adjacency = parse_adjacency(scan_text(spark, os.path.join(inputs, LINKS_FILE)))
-    adjacency = adjacency.select("node", "neighbors")
+    adjacency = materialize(parse_adjacency(scan_text(spark, os.path.join(inputs, LINKS_FILE))), name="adjacency")
     line_nodes = adjacency.select("node")
 
     def snapshot(i: int, layers: list[DataFrame]) -> None:

@@ -60,23 +60,26 @@ def bfs(
     edges: DataFrame,
     source: int,
     max_hops: int = DEFAULT_MAX_HOPS,
-    dest: int | None = None,
+    dest: int | Sequence[int] | None = None,
     on_round: Callable[[int, list[DataFrame]], None] | None = None,
 ) -> SearchResult:
     """Hop distance and smallest predecessor of every node within ``max_hops`` of ``source``.
 
-    Round ``i`` (from 0) finds the nodes at distance ``i + 1``. With ``dest`` the
-    search stops after the round that reaches it (a destination equal to the
-    source stops after round 0). ``on_round(i, layers)`` is called after each
-    round that runs, e.g. to write a snapshot; rounds after the frontier empties
-    change nothing and are not recomputed.
+    Round ``i`` (from 0) finds the nodes at distance ``i + 1``. With ``dest`` (one
+    node or a list) the search stops after the round that reaches it, or the last
+    of them (a destination equal to the source counts as reached before round 0,
+    which still runs). ``on_round(i, layers)`` is called after each round that
+    runs, e.g. to write a snapshot; rounds after the frontier empties change
+    nothing and are not recomputed.
     """
     if max_hops < 0:
         raise ValueError("max_hops must be non-negative")
+    targets = None if dest is None else sorted({int(d) for d in ([dest] if isinstance(dest, int) else dest)})
     edges = edges.select(F.col("src").cast("long"), F.col("dst").cast("long"))
     seed = spark.createDataFrame([(int(source), None, 0)], STATE_SCHEMA)
     layers = [seed]
-    found = dest is not None and int(dest) == int(source)
+    reached_targets = 1 if targets and int(source) in targets else 0
+    found = bool(targets) and reached_targets == len(targets)
     frontier_empty = False
     rounds = 0
     for i in range(max_hops):
@@ -98,15 +101,15 @@ def bfs(
                 .where(F.col("distance") == i + 1)
                 .select("node", "predecessor", F.col("distance").cast("int").alias("distance"))
             )
-            # The layer's size and whether it holds the destination are collected by
+            # The layer's size and how many destinations it holds are collected by
             # the same job that writes it.
             stats = Observation(f"bfs-layer-{i + 1}")
-            target = F.lit(int(dest) if dest is not None else None).cast("long")
+            hit = F.col("node").isin(targets) if targets else F.lit(False)
             new = materialize(
                 layer.observe(
                     stats,
                     F.count(F.lit(1)).alias("size"),
-                    F.coalesce(F.max((F.col("node") == target).cast("int")), F.lit(0)).alias("hit"),
+                    F.coalesce(F.sum(hit.cast("int")), F.lit(0)).alias("hits"),
                 ),
                 name=f"bfs-layer-{i + 1}",
             )
@@ -114,7 +117,8 @@ def bfs(
                 frontier_empty = True
             else:
                 layers.append(new)
-                found = found or stats.get["hit"] == 1
+                reached_targets += stats.get["hits"]
+                found = bool(targets) and reached_targets == len(targets)
         rounds = i + 1
         if on_round is not None:
             on_round(i, layers)

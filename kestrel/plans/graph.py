@@ -64,9 +64,10 @@ def shortest_path(adjacency: DataFrame, source: int, dest: int, max_hops: int =
 def multi_target_paths(
     adjacency: DataFrame, source: int, dests, max_hops: int = DEFAULT_MAX_HOPS
 ) -> DataFrame:
-    """(dest, step, node): a shortest path to each destination, from one search."""
+    """(dest, step, node): a shortest path to each destination, from one search that stops
+    once every destination is reached."""
     spark = adjacency.sparkSession
-    reached = bfs(spark, graph_edges(adjacency), source, max_hops).reached
+    reached = bfs(spark, graph_edges(adjacency), source, max_hops, dest=list(dests)).reached
     return backtrack_paths(reached, destinations(spark, dests), max_hops)
 
 
