@@ -141,7 +141,7 @@ def shortest_path_job(
 ) -> DataFrame:
     """Search from ``source`` toward ``dest``; write ``iter-<i>`` after each round and ``path``.
 
-    Reads ``links-simple-sorted.txt`` from the ``inputs`` folder. The path file
+    Reads ``links-simple-sorted.txt`` (a file, or a folder of part files) from the ``inputs`` folder. The path file
     holds one node per line, source first; it is empty when ``dest`` is not
     reached within ``max_hops``.
     """
