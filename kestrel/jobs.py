@@ -59,8 +59,9 @@ def subreddit_average_job(spark: SparkSession, inputs: str, output: str) -> int:
 
 def relative_score_job(spark: SparkSession, inputs: str, output: str, on_bad: str = "fail") -> None:
     """relative_score TAB author lines, best first, then by author."""
+    # The result is already sorted, best first, then by author.
     result = comments.relative_score(scan_text(spark, inputs), on_bad=on_bad)
-    sink_sorted_text(result, output, ["relative_score", "author"], [F.col("relative_score").desc(), F.col("author").asc()])
+    sink_sorted_text(result, output, ["relative_score", "author"])
 
 
 def _observations(spark: SparkSession, inputs: str, columns: int) -> DataFrame:
@@ -72,13 +73,13 @@ def _observations(spark: SparkSession, inputs: str, columns: int) -> DataFrame:
 def daily_max_range_job(spark: SparkSession, inputs: str, output: str, columns: int = 6) -> None:
     """Headerless CSV (date, station, range) ordered by range descending, then date and station; replaces output."""
     obs = _observations(spark, inputs, columns)
-    sink_csv(weather.daily_max_range(obs), output, order=[F.col("range").desc(), "date", "station"])
+    sink_csv(weather.daily_max_range(obs), output)
 
 
 def daily_max_range_sql_job(spark: SparkSession, inputs: str, output: str, columns: int = 8) -> None:
     """The same output, answered with SQL over a named view of the readings."""
     obs = _observations(spark, inputs, columns)
-    sink_csv(weather.daily_max_range_sql(obs), output, order=[F.col("range").desc(), "date", "station"])
+    sink_csv(weather.daily_max_range_sql(obs), output)
 
 
 def hourly_top_page_job(spark: SparkSession, inputs: str, output: str) -> None:

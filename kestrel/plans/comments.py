@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.grouped import lookup_join
 from kestrel.operators.lineage import materialize
+from kestrel.operators.ordering import global_sort
 from kestrel.operators.parse import parse_json_coerce, parse_json_rejects, parse_json_strict
 from kestrel.operators.topk import top_per_group
 from kestrel.sources.tables import read_lines
@@ -72,9 +73,8 @@ def relative_score(lines: DataFrame, on_bad: str = "fail") -> DataFrame:
     comments = materialize(parse_json_coerce(lines, on_bad=on_bad, keep=()), name="comments")
     means = subreddit_means(comments).where(F.col("avg_score") > 0).select("subreddit", "avg_score")
     joined = lookup_join(comments, means, "subreddit")
-    return joined.select((F.col("score") / F.col("avg_score")).alias("relative_score"), "author").orderBy(
-        F.col("relative_score").desc(), F.col("author").asc()
-    )
+    scored = joined.select((F.col("score") / F.col("avg_score")).alias("relative_score"), "author")
+    return global_sort(scored, [F.col("relative_score").desc(), F.col("author").asc()])
 
 
 def subreddit_best_comment(lines: DataFrame) -> DataFrame:

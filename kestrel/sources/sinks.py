@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.operators.ordering import global_sort
+
 
 def sink_tsv(df: DataFrame, path: str, columns: Sequence[str], order: Sequence[Column | str] = ()) -> None:
     """Write one 'col1 TAB col2 ...' line per row; fails if ``path`` exists.
@@ -12,23 +14,34 @@ def sink_tsv(df: DataFrame, path: str, columns: Sequence[str], order: Sequence[C
     With ``order`` the lines are globally sorted (range-partitioned) so that part
     files read in name order give the sorted sequence.
     """
-    out = df.orderBy(*order) if order else df
+    out = global_sort(df, order) if order else df
     line = F.concat_ws("\t", *[F.col(c).cast("string") for c in columns]).alias("value")
     out.select(line).write.mode("errorifexists").text(path)
 
 
 def sink_sorted_text(
-    df: DataFrame, path: str, columns: Sequence[str], order: Sequence[Column | str], sep: str = "\t", mode: str = "errorifexists"
+    df: DataFrame,
+    path: str,
+    columns: Sequence[str],
+    order: Sequence[Column | str] = (),
+    sep: str = "\t",
+    mode: str = "errorifexists",
 ) -> None:
-    """Write one delimited line per row, ordered by ``order`` across part files."""
+    """Write one delimited line per row, ordered by ``order`` across part files.
+
+    Without ``order`` the rows are written in the order ``df`` already has (for a
+    result sorted with ``kestrel.operators.ordering.global_sort``).
+    """
     line = F.concat_ws(sep, *[F.col(c).cast("string") for c in columns]).alias("value")
-    df.orderBy(*order).select(line).write.mode(mode).text(path)
+    out = global_sort(df, order) if order else df
+    out.select(line).write.mode(mode).text(path)
 
 
 def sink_csv(df: DataFrame, path: str, order: Sequence[Column | str] = ()) -> None:
     """Write headerless CSV, replacing existing output. Values are written unchanged:
-    leading and trailing blanks are kept, NULL is an empty field."""
-    out = df.orderBy(*order) if order else df
+    leading and trailing blanks are kept, NULL is an empty field. With ``order`` the
+    rows are sorted across part files; without it they keep the order ``df`` has."""
+    out = global_sort(df, order) if order else df
     out.write.mode("overwrite").option("header", "false").option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
 
 

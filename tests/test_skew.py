@@ -53,3 +53,20 @@ def test_hub_with_a_third_of_the_edges(spark):
     got = {r[0]: (r[1], r[2]) for r in rows(graph.bfs_distances(adj, 1))}
     assert got[2] == (1, 1) and got[399] == (2, 2) and got[1150] == (150, 3) and got[6] == (4, 3)
     assert len(got) == 1 + 2 + 390 + 1 + 2 + 190
+
+
+def test_global_sort_splits_a_run_of_equal_keys(spark):
+    from pyspark.sql import functions as F
+
+    from kestrel.operators.ordering import global_sort
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(3000).select((F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id"))).alias("k"))
+        ordered = global_sort(df, [F.col("k").desc()])
+        sizes = ordered.rdd.glom().map(len).collect()
+        assert max(sizes) < 0.5 * 3000
+        keys = [r.k for r in ordered.collect()]
+        assert keys == sorted(keys, reverse=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
