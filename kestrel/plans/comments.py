@@ -89,38 +89,47 @@ def subreddit_best_comment(lines: DataFrame) -> DataFrame:
 
 
 def parse_json_strict_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``parse_json_strict`` over the tables in ``folder``."""
     return parse_json_strict(read_lines(spark, folder, "comment_lines"))
 
 
 def parse_json_coerce_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``parse_json_coerce`` over the tables in ``folder``."""
     return parse_json_coerce(read_lines(spark, folder, "comment_lines"), on_bad="drop")
 
 
 def subreddit_average_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``subreddit_average`` over the tables in ``folder``."""
     return subreddit_average(read_lines(spark, folder, "comment_lines"))
 
 
 def subreddit_score_stats_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``subreddit_score_stats`` over the tables in ``folder``."""
     return subreddit_score_stats(read_lines(spark, folder, "comment_lines"))
 
 
 def positive_subreddit_means_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``positive_subreddit_means`` over the tables in ``folder``."""
     return positive_subreddit_means(read_lines(spark, folder, "comment_lines"))
 
 
 def comment_with_mean_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``comment_with_mean`` over the tables in ``folder``."""
     return comment_with_mean(read_lines(spark, folder, "comment_lines"), on_bad="drop")
 
 
 def relative_score_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``relative_score`` over the tables in ``folder``."""
     return relative_score(read_lines(spark, folder, "comment_lines"), on_bad="drop")
 
 
 def subreddit_best_comment_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``subreddit_best_comment`` over the tables in ``folder``."""
     return subreddit_best_comment(read_lines(spark, folder, "comment_lines"))
 
 
 def parse_json_rejects_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``parse_json_rejects`` over the tables in ``folder``."""
     return parse_json_rejects(read_lines(spark, folder, "comment_lines"))
 
 

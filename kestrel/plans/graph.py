@@ -97,34 +97,42 @@ def _links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_adjacency_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``parse_adjacency`` over the tables in ``folder``."""
     return parse_adjacency(_links(spark, folder), on_bad="fail")
 
 
 def parse_adjacency_rejects_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``parse_adjacency_rejects`` over the tables in ``folder``."""
     return parse_adjacency_rejects(_links(spark, folder))
 
 
 def bfs_distances_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``bfs_distances`` over the tables in ``folder``."""
     return bfs_distances(parse_adjacency(_links(spark, folder)), DEFAULT_SOURCE)
 
 
 def reachable_by_distance_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``reachable_by_distance`` over the tables in ``folder``."""
     return reachable_by_distance(parse_adjacency(_links(spark, folder)), DEFAULT_SOURCE)
 
 
 def shortest_path_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``shortest_path`` over the tables in ``folder``."""
     return shortest_path(parse_adjacency(_links(spark, folder)), DEFAULT_SOURCE, DEFAULT_DEST)
 
 
 def multi_target_paths_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``multi_target_paths`` over the tables in ``folder``."""
     return multi_target_paths(parse_adjacency(_links(spark, folder)), DEFAULT_SOURCE, DEFAULT_DESTS)
 
 
 def bfs_snapshots_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``bfs_snapshots`` over the tables in ``folder``."""
     return bfs_snapshots(parse_adjacency(_links(spark, folder)), DEFAULT_SOURCE, DEFAULT_DEST)
 
 
 def dangling_link_targets_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``dangling_link_targets`` over the tables in ``folder``."""
     return dangling_link_targets(parse_adjacency(_links(spark, folder), keep=("line_id",)))
 
 

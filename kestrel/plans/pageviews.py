@@ -64,26 +64,32 @@ def page_view_totals(lines: DataFrame) -> DataFrame:
 
 
 def parse_pagecounts_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``parse_pagecounts`` over the tables in ``folder``."""
     return parse_pagecounts(read_lines(spark, folder, "pagecount_lines"), on_bad="fail")
 
 
 def parse_pagecount_rejects_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``parse_pagecount_rejects`` over the tables in ``folder``."""
     return parse_pagecount_rejects(read_lines(spark, folder, "pagecount_lines"))
 
 
 def hourly_top_page_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``hourly_top_page`` over the tables in ``folder``."""
     return hourly_top_page(read_lines(spark, folder, "pagecount_lines"))
 
 
 def hourly_top_page_by_lang_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``hourly_top_page_by_lang`` over the tables in ``folder``."""
     return hourly_top_page_by_lang(read_lines(spark, folder, "pagecount_lines"))
 
 
 def hourly_top_pages_k_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``hourly_top_pages_k`` over the tables in ``folder``."""
     return hourly_top_pages_k(read_lines(spark, folder, "pagecount_lines"), k=10)
 
 
 def page_view_totals_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``page_view_totals`` over the tables in ``folder``."""
     return page_view_totals(read_lines(spark, folder, "pagecount_lines"))
 
 

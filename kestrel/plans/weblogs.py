@@ -144,50 +144,62 @@ def sampled_log_correlation(lines: DataFrame, fraction: float = 0.1, seed: int =
 
 
 def parse_access_log_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``parse_access_log`` over the tables in ``folder``."""
     return parse_access_log(read_lines(spark, folder, "access_log_lines"))
 
 
 def parse_access_log_rejects_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``parse_access_log_rejects`` over the tables in ``folder``."""
     return parse_access_log_rejects(read_lines(spark, folder, "access_log_lines"))
 
 
 def host_request_totals_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``host_request_totals`` over the tables in ``folder``."""
     return host_request_totals(read_lines(spark, folder, "access_log_lines"))
 
 
 def table_host_totals_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``table_host_totals`` over the tables in ``folder``."""
     return table_host_totals(read_table(spark, folder, "log_records"))
 
 
 def correlation_moments_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``correlation_moments`` over the tables in ``folder``."""
     return correlation_moments(read_lines(spark, folder, "access_log_lines"))
 
 
 def log_correlation_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``log_correlation`` over the tables in ``folder``."""
     return log_correlation(read_lines(spark, folder, "access_log_lines"))
 
 
 def host_bytes_regression_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``host_bytes_regression`` over the tables in ``folder``."""
     return host_bytes_regression(read_lines(spark, folder, "access_log_lines"))
 
 
 def daily_log_correlation_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``daily_log_correlation`` over the tables in ``folder``."""
     return daily_log_correlation(read_lines(spark, folder, "access_log_lines"))
 
 
 def load_log_table_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``load_log_table`` over the tables in ``folder``."""
     return log_table_rows(read_lines(spark, folder, "access_log_lines"))
 
 
 def approx_bytes_quantiles_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``approx_bytes_quantiles`` over the tables in ``folder``."""
     return approx_bytes_quantiles(read_lines(spark, folder, "access_log_lines"))
 
 
 def approx_daily_distinct_hosts_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``approx_daily_distinct_hosts`` over the tables in ``folder``."""
     return approx_daily_distinct_hosts(read_lines(spark, folder, "access_log_lines"))
 
 
 def sampled_log_correlation_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``sampled_log_correlation`` over the tables in ``folder``."""
     return sampled_log_correlation(read_lines(spark, folder, "access_log_lines"))
 
 
@@ -208,6 +220,7 @@ def scan_connector_table_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_correlation_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``table_correlation`` over the tables in ``folder``."""
     return table_correlation(scan_connector_table_at(spark, folder))
 
 

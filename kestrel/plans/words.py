@@ -98,30 +98,37 @@ def approx_top_words(lines: DataFrame, support: float = 0.002, error: float = 0.
 
 
 def word_count_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``word_count`` over the tables in ``folder``."""
     return word_count(read_lines(spark, folder, "corpus_lines"))
 
 
 def tokenize_lines_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``tokenize_lines`` over the tables in ``folder``."""
     return tokenize_lines(read_lines(spark, folder, "corpus_lines"))
 
 
 def word_count_by_file_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``word_count_by_file`` over the tables in ``folder``."""
     return word_count_by_file(read_lines(spark, folder, "corpus_lines"))
 
 
 def top_words_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``top_words`` over the tables in ``folder``."""
     return top_words(read_lines(spark, folder, "corpus_lines"), k=100)
 
 
 def corpus_word_totals_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``corpus_word_totals`` over the tables in ``folder``."""
     return corpus_word_totals(read_lines(spark, folder, "corpus_lines"))
 
 
 def approx_distinct_words_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``approx_distinct_words`` over the tables in ``folder``."""
     return approx_distinct_words(read_lines(spark, folder, "corpus_lines"))
 
 
 def approx_top_words_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``approx_top_words`` over the tables in ``folder``."""
     return approx_top_words(read_lines(spark, folder, "corpus_lines"))
 
 
