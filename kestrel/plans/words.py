@@ -11,7 +11,7 @@ from kestrel.functions.text import words
 from kestrel.operators.approx import approx_distinct, frequent_items
 from kestrel.sources.tables import read_lines
 
-# Word occurrences of corpus_lines in DuckDB's regex dialect; shared by the reference SQL below.
+# Word occurrences of corpus_lines in DuckDB's regex dialect; shared by the SQL statements below.
 _WORDS_SQL = """
     SELECT line_id, file_name, w.word, w.position
     FROM (

@@ -66,7 +66,7 @@ for _name in (
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_equals_reference_sql(spark, name, folder):
+def test_job_equals_its_sql_statement(spark, name, folder):
     fn, sql = CASES[name]
     path = data_dir(folder)
     df = fn(spark, path)
@@ -77,7 +77,7 @@ def test_job_equals_reference_sql(spark, name, folder):
     assert not problem, problem
 
 
-def test_keyed_rows_equal_reference_sql_apart_from_ids(spark):
+def test_keyed_rows_equal_their_sql_statement_apart_from_ids(spark):
     path = data_dir("odd")
     got = [tuple(r) for r in weblogs.load_log_table_at(spark, path).drop("id").collect()]
     _, want = duckdb_rows(path, weblogs.LOAD_LOG_TABLE_SQL)
