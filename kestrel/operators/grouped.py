@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,17 +25,11 @@ def average_by_key(df: DataFrame, key: str | Sequence[str], value: str) -> DataF
     ).withColumn("avg", F.col("total").cast("double") / F.col("n"))
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    """Row count times a per-row overhead plus the total length of all string columns."""
+def _size_metrics(df: DataFrame) -> list:
+    """Row count and total length of all string columns, for estimating a table's size."""
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    width = sum(8 for f in df.schema.fields if not isinstance(f.dataType, T.StringType))
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.sum(F.coalesce(F.octet_length(c), F.lit(0))).alias(f"_len_{i}") for i, c in enumerate(strings)],
-    ).first()
-    n = row["n"]
-    text = sum(row[f"_len_{i}"] or 0 for i in range(len(strings)))
-    return n * (16 + width) + text
+    text = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in strings), F.lit(0))
+    return [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(text), F.lit(0)).alias("text_bytes")]
 
 
 def lookup_join(
@@ -48,11 +42,15 @@ def lookup_join(
     """Join ``rows`` to a per-key ``lookup`` table, broadcasting the lookup only when it is small.
 
     The lookup (one row per key, typically an aggregate) is computed once and
-    written under the checkpoint folder, its size measured, and then either broadcast, so the large side
-    is never shuffled, or joined by a shuffle on the key where adaptive execution
-    splits skewed partitions.
+    written under the checkpoint folder; the same job measures its rows and text
+    bytes. It is then either broadcast, so the large side is never shuffled, or
+    joined by a shuffle on the key where adaptive execution splits skewed
+    partitions.
     """
-    lookup = materialize(lookup)
-    if _estimated_bytes(lookup) <= max_broadcast_bytes:
+    size = Observation("lookup size")
+    lookup = materialize(lookup.observe(size, *_size_metrics(lookup)), name="lookup")
+    fixed = sum(8 for f in lookup.schema.fields if not isinstance(f.dataType, T.StringType))
+    estimated = size.get["rows"] * (16 + fixed) + size.get["text_bytes"]
+    if estimated <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), on, how)
     return rows.join(lookup, on, how)
