@@ -51,6 +51,17 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("source", type=int)
     s.add_argument("dest", type=int)
     s.add_argument("--max-hops", type=int, default=6)
+    s = sub.add_parser("stream", help="run a streaming job over a folder of appended files")
+    s.add_argument(
+        "name",
+        choices=["word_count", "subreddit_average", "hourly_top_page", "host_totals", "log_correlation", "log_table", "daily_max_range"],
+    )
+    s.add_argument("source", help="folder the input files are appended to")
+    s.add_argument("table", help="output table folder")
+    s.add_argument("checkpoint", help="checkpoint folder on reliable storage")
+    s.add_argument("--quarantine", help="folder for rejected lines (subreddit_average, log_table)")
+    s.add_argument("--files-per-batch", type=int, default=None)
+    s.add_argument("--once", action="store_true", help="process what is there, then stop")
     a = p.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"kestrel {a.job}").getOrCreate()
@@ -74,8 +85,32 @@ def main(argv: list[str] | None = None) -> int:
         jobs.load_log_table_job(spark, a.inputs, a.keyspace, a.table, a.format, _options(a.option))
     elif a.job == "shortest_path":
         jobs.shortest_path_job(spark, a.inputs, a.output, a.source, a.dest, a.max_hops)
+    elif a.job == "stream":
+        for q in _start_stream(spark, a):
+            q.awaitTermination()
     return 0
 
 
+def _start_stream(spark, a):
+    from kestrel.streaming import jobs as streams
+
+    common = dict(files_per_batch=a.files_per_batch, available_now=a.once)
+    if a.name in ("subreddit_average", "log_table") and not a.quarantine:
+        raise SystemExit(f"{a.name} needs --quarantine")
+    if a.name == "word_count":
+        return [streams.start_word_count(spark, a.source, a.table, a.checkpoint, **common)]
+    if a.name == "subreddit_average":
+        return list(streams.start_subreddit_average(spark, a.source, a.table, a.quarantine, a.checkpoint, **common))
+    if a.name == "hourly_top_page":
+        return [streams.start_hourly_top_page(spark, a.source, a.table, a.checkpoint, **common)]
+    if a.name == "host_totals":
+        return [streams.start_host_totals(spark, a.source, a.table, a.checkpoint, **common)]
+    if a.name == "log_correlation":
+        return [streams.start_log_correlation(spark, a.source, a.table, a.checkpoint, **common)]
+    if a.name == "log_table":
+        return [streams.start_log_table_upsert(spark, a.source, a.table, a.quarantine, a.checkpoint, **common)]
+    return [streams.start_daily_max_range(spark, a.source, a.table, a.checkpoint, **common)]
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -113,3 +113,24 @@ def test_command_line_runs_a_job(workdir):
     )
     assert done.returncode == 0, done.stderr[-2000:]
     assert sorted(_read_parts(out)) == ["a\t2", "b\t1"]
+
+
+def test_command_line_runs_a_stream_once(spark, workdir):
+    import subprocess
+    import sys
+
+    from kestrel.streaming import jobs as streams
+
+    src = os.path.join(workdir, "in")
+    spark.createDataFrame([(0, 0, "f", "a b"), (1, 1, "f", "B")], "line_id long, line_no int, file_name string, value string").write.parquet(
+        os.path.join(src, "part=0")
+    )
+    table, ckpt = os.path.join(workdir, "table"), os.path.join(workdir, "ckpt")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=root)
+    done = subprocess.run(
+        [sys.executable, "-m", "kestrel", "stream", "word_count", src, table, ckpt, "--once"],
+        env=env, capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert sorted(rows(streams.read_word_count(spark, table))) == [("a", 1), ("b", 2)]
