@@ -18,7 +18,7 @@ def python_words(text):
     return [w for w in re.split("[" + re.escape(PUNCT) + " \t\n\x0b\x0c\r]+", text.lower()) if w]
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.text(ALPHABET, max_size=40), min_size=1, max_size=8))
 def test_tokenizer_matches_the_rule(spark, texts):
     got = rows(words.tokenize_lines(lines_df(spark, texts)))
@@ -49,7 +49,7 @@ def convert(score):
     return None
 
 
-@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=20, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(SCORES, min_size=1, max_size=10))
 def test_score_rules(spark, scores):
     # Comment records made up for the test.
