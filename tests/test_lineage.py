@@ -1,4 +1,5 @@
 import os
+from urllib.parse import urlparse
 
 from kestrel.operators import lineage
 from tests.conftest import rows
@@ -8,9 +9,10 @@ def test_materialize_writes_under_the_checkpoint_folder(spark):
     df = spark.range(10).selectExpr("id", "id * 2 AS twice")
     out = lineage.materialize(df, name="probe")
     assert sorted(rows(out)) == sorted(rows(df))
-    base = spark.sparkContext.getCheckpointDir().removeprefix("file:")
-    assert all(f.removeprefix("file:").startswith(base) for f in out.inputFiles())
-    assert any(os.path.basename(os.path.dirname(f.removeprefix("file:"))).startswith("kestrel-probe-") for f in out.inputFiles())
+    base = urlparse(spark.sparkContext.getCheckpointDir()).path
+    files = [urlparse(f).path for f in out.inputFiles()]
+    assert files and all(f.startswith(base) for f in files)
+    assert all(os.path.basename(os.path.dirname(f)).startswith("kestrel-probe-") for f in files)
 
 
 def test_materialize_persists_without_a_checkpoint_folder(spark, monkeypatch):
