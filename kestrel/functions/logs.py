@@ -30,26 +30,20 @@ def _month_number(abbrev: Column) -> Column:
     return months[F.lower(abbrev)]
 
 
-# 'dd/Mon/yyyy' at the start of a stamp, then either the end or ':' and the time of day.
-_DAY = r"^(\d{1,2})/([A-Za-z]{3})/(\d{4})(?::|$)"
 _STAMP = r"^(\d{1,2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2})$"
 
 
 def log_day(stamp: Column) -> Column:
     """DATE of the 'dd/Mon/yyyy' part of a log time stamp; NULL when that part is not a valid day.
 
-    The time of day after it is not looked at.
+    The time of day after it is not looked at. Spark's date parser reads the part
+    directly (month names in any case, one- or two-digit days); the length check
+    keeps longer day fields out.
     """
+    date_part = F.substring_index(stamp, ":", 1)
     return F.when(
-        stamp.rlike(_DAY),
-        F.try_make_timestamp_ntz(
-            years=F.regexp_extract(stamp, _DAY, 3).cast("int"),
-            months=_month_number(F.regexp_extract(stamp, _DAY, 2)),
-            days=F.regexp_extract(stamp, _DAY, 1).cast("int"),
-            hours=F.lit(0),
-            mins=F.lit(0),
-            secs=F.lit(0),
-        ).cast("date"),
+        F.length(F.substring_index(date_part, "/", 1)) <= 2,
+        F.try_to_date(date_part, "d/MMM/yyyy"),
     )
 
 
