@@ -14,14 +14,13 @@ MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 def access_log_fields(line: Column) -> Column:
     """Array [host, datetime, path, bytes] of a matching line, NULL for any other line.
 
-    The four captured groups never contain ASCII white space, so one regex
-    replacement that joins them with single spaces, followed by a split, extracts
-    all of them with a single pass of the pattern instead of one per group.
+    The four captured groups never contain ASCII white space, so a single regex
+    replacement that joins them with single spaces extracts all of them; because
+    the pattern is anchored at both ends, the line changes exactly when it
+    matches. One pass of the pattern per line, instead of one per group.
     """
-    return F.when(
-        line.rlike(ACCESS_LOG_PATTERN),
-        F.split(F.regexp_replace(line, ACCESS_LOG_PATTERN, "$1 $2 $3 $4"), " "),
-    )
+    joined = F.regexp_replace(line, ACCESS_LOG_PATTERN, "$1 $2 $3 $4")
+    return F.when(joined != line, F.split(joined, " "))
 
 
 def _month_number(abbrev: Column) -> Column:

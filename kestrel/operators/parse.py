@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.fields import is_integer_text, whitespace_fields
 from kestrel.functions.json import json_fields
-from kestrel.functions.logs import ACCESS_LOG_PATTERN, access_log_fields
+from kestrel.functions.logs import ACCESS_LOG_PATTERN
 
 ON_BAD = ("fail", "drop")
 
@@ -173,10 +173,12 @@ def parse_access_log(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> Da
     not match the pattern in full (a '-' size, a named user, a lower-case method,
     a blank in the path, a truncated line, ...) are dropped.
     """
-    g = F.col("_g")
+    joined = F.regexp_replace(F.col("value"), ACCESS_LOG_PATTERN, "$1 $2 $3 $4")
+    g = F.split(F.col("_joined"), " ")
     return (
-        _bind(lines, keep, _g=access_log_fields(F.col("value")))
-        .where(g.isNotNull())
+        _bind(lines, keep, _joined=joined)
+        # The anchored pattern changes a line exactly when the line matches.
+        .where(F.col("_joined") != F.col("value"))
         .select(
             *keep,
             F.get(g, 0).alias("host"),
