@@ -22,22 +22,30 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def _delete_at_exit(spark: SparkSession, path: str) -> None:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     With a checkpoint folder the rows are written there as Parquet and read back:
     one job, the result survives the loss of the executors that computed it, and
     the planner sees its real size (so a small result is broadcast). A plain
-    ``checkpoint()`` of an unpersisted plan would compute it twice. Without a
-    checkpoint folder the rows are persisted to memory and disk instead; a lost
-    block is then recomputed from the lineage, which stays correct but costs more.
+    ``checkpoint()`` stores rows without column compression. The copy lives as long
+    as the Spark application, since results read from it lazily; the file system
+    deletes it when the application ends. Without a checkpoint folder the rows are
+    persisted to memory and disk instead; a lost block is then recomputed from the
+    lineage, which stays correct but costs more.
     """
     spark = df.sparkSession
     base = checkpoint_dir(spark)
     if base:
         path = os.path.join(base, f"kestrel-{name}-{uuid.uuid4().hex}")
         df.write.parquet(path)
-        return spark.read.parquet(path)
+        _delete_at_exit(spark, path)
+        return spark.read.schema(df.schema).parquet(path)
     log.warning("spark.checkpoint.dir is not set; persisting instead of checkpointing")
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
