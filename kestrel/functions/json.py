@@ -3,7 +3,7 @@
 Lines are parsed once into a VARIANT with ``try_parse_json``; the variant keeps
 the JSON type of every value, which is what the strict rules need (an integer
 literal is ``BIGINT``, ``5.0`` is a ``DECIMAL``, ``"5"`` a ``STRING``). A line that
-is not valid JSON, or has a repeated key, parses to NULL.
+is not valid JSON parses to NULL.
 """
 
 from dataclasses import dataclass

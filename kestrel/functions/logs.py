@@ -5,16 +5,14 @@ from pyspark.sql import functions as F
 
 # The accepted access-log line, matched in full:
 # host, "- -", [timestamp offset], "METHOD path HTTP/d.d", status, bytes.
-ACCESS_LOG_PATTERN = r'^(\S+) - - \[(\S+) [+-]\d+\] "[A-Z]+ (\S+) HTTP/\d\.\d" \d+ (\d+)$'
-
-# English month abbreviations, in calendar order, as they appear in log time stamps.
-MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+# White space is what Unicode calls so; digits are ASCII; nothing may follow the bytes.
+ACCESS_LOG_PATTERN = r'(?U)^(\S+) - - \[(\S+) [+-][0-9]+\] "[A-Z]+ (\S+) HTTP/[0-9]\.[0-9]" [0-9]+ ([0-9]+)\z'
 
 
 def access_log_fields(line: Column) -> Column:
     """Array [host, datetime, path, bytes] of a matching line, NULL for any other line.
 
-    The four captured groups never contain ASCII white space, so a single regex
+    The four captured groups never contain white space, so a single regex
     replacement that joins them with single spaces extracts all of them; because
     the pattern is anchored at both ends, the line changes exactly when it
     matches. One pass of the pattern per line, instead of one per group.
@@ -23,13 +21,7 @@ def access_log_fields(line: Column) -> Column:
     return F.when(joined != line, F.split(joined, " "))
 
 
-def _month_number(abbrev: Column) -> Column:
-    """1-12 for an English month abbreviation in any letter case, NULL otherwise."""
-    months = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m.lower()), F.lit(i + 1))])
-    return months[F.lower(abbrev)]
-
-
-_STAMP = r"^(\d{1,2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2})$"
+_STAMP = r"^[0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 
 def log_day(stamp: Column) -> Column:
@@ -49,14 +41,6 @@ def log_day(stamp: Column) -> Column:
 def log_timestamp(stamp: Column) -> Column:
     """TIMESTAMP_NTZ of a 'dd/Mon/yyyy:hh:mm:ss' stamp (wall-clock time, offset ignored);
     NULL when it is not a valid time."""
-    return F.when(
-        stamp.rlike(_STAMP),
-        F.try_make_timestamp_ntz(
-            years=F.regexp_extract(stamp, _STAMP, 3).cast("int"),
-            months=_month_number(F.regexp_extract(stamp, _STAMP, 2)),
-            days=F.regexp_extract(stamp, _STAMP, 1).cast("int"),
-            hours=F.regexp_extract(stamp, _STAMP, 4).cast("int"),
-            mins=F.regexp_extract(stamp, _STAMP, 5).cast("int"),
-            secs=F.regexp_extract(stamp, _STAMP, 6).cast("decimal(8,6)"),
-        ),
-    )
+    parts = F.split(stamp, ":")
+    time = F.make_dt_interval(F.lit(0), *(F.get(parts, i).try_cast("int") for i in (1, 2)), F.get(parts, 3).try_cast("decimal(18,6)"))
+    return F.when(stamp.rlike(_STAMP), log_day(stamp).cast("timestamp_ntz") + time)

@@ -1,4 +1,4 @@
-"""Statistics expressed over aggregated moments."""
+"""Rounding and statistics of groups."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,17 +9,13 @@ def round_half_away(x: Column, places: int) -> Column:
     return F.round(x, places)
 
 
-def pearson_r(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
-    """Pearson correlation from the six moments, as doubles.
+def pearson_r(x: Column | str, y: Column | str) -> Column:
+    """Aggregate: the Pearson correlation of ``x`` and ``y``; NULL with fewer than two points or a zero variance.
 
-    r = (n*Sxy - Sx*Sy) / (sqrt(n*Sxx - Sx^2) * sqrt(n*Syy - Sy^2)).
-    NULL when there are fewer than two points or either variance is zero, instead of
-    failing on a division by zero.
+    Spark keeps central moments, so equal values give a variance of exactly zero, which
+    differences of large sums don't.
     """
-    n_, sx_, sy_ = n.cast("double"), sx.cast("double"), sy.cast("double")
-    vx = n_ * sxx - sx_ * sx_
-    vy = n_ * syy - sy_ * sy_
     return F.when(
-        (n >= 2) & (vx > 0) & (vy > 0),
-        (n_ * sxy - sx_ * sy_) / (F.sqrt(vx) * F.sqrt(vy)),
+        (F.count(F.lit(1)) >= 2) & (F.var_pop(x) > 0) & (F.var_pop(y) > 0),
+        F.covar_pop(x, y) / (F.stddev_pop(x) * F.stddev_pop(y)),
     )

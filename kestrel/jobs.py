@@ -9,6 +9,7 @@ files here and Parquet tables elsewhere.
 import logging
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +28,15 @@ log = logging.getLogger("kestrel.jobs")
 LINKS_FILE = "links-simple-sorted.txt"
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Text lines with a ``line_id``: unique, and stable across reruns over the same files and splits."""
-    return lines.withColumn("line_id", F.monotonically_increasing_id())
+def _identified(lines: DataFrame) -> DataFrame:
+    """(line_id, value) from (file, value): the id holds the file, the line and its occurrence number.
+
+    Equal lines of a file are told apart by number only, so the ids are the same however
+    Spark splits the files.
+    """
+    counted = lines.groupBy("file", "value").agg(F.count(F.lit(1)).alias("n"))
+    copies = counted.select("file", "value", F.explode(F.sequence(F.lit(1), "n")).alias("copy"))
+    return copies.select(F.to_json(F.struct("file", "copy", "value")).alias("line_id"), "value")
 
 
 def word_count_job(spark: SparkSession, inputs: str, output: str) -> None:
@@ -107,6 +114,19 @@ def table_correlation_job(
     return row["r"], row["r_squared"]
 
 
+def append_new_requests(rows: DataFrame, path: str, source_format: str = "parquet", options=None) -> None:
+    """Add the ``rows`` whose (host, id) the file-backed table at ``path`` doesn't hold yet; it is created if missing."""
+    opts = dict(options or {})
+    try:
+        stored = rows.sparkSession.read.format(source_format).options(**opts).load(path).select("host", "id")
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        rows = rows.join(stored, ["host", "id"], "left_anti")
+    rows.write.format(source_format).options(**opts).mode("append").save(path)
+
+
 def load_log_table_job(
     spark: SparkSession,
     inputs: str,
@@ -117,17 +137,18 @@ def load_log_table_job(
 ) -> int:
     """Parse access-log lines and store them in the keyed table (host, id); returns the dropped-line count.
 
-    Ids derive from each line's position in its input split, so rerunning over the
+    Ids derive from each line's file, text and occurrence number, so rerunning over the
     same files writes the same keys: a keyed store overwrites them, and a file
-    table is replaced as a whole.
+    table only gains the requests it doesn't hold yet. Requests of other files stay.
     """
-    lines, total = _counted(_numbered(scan_text(spark, inputs)), "access-log lines")
-    rows, kept = _counted(weblogs.log_table_rows(lines), "stored requests")
+    text = spark.read.text(inputs).select("value", F.col("_metadata.file_path").alias("file"))
+    lines, total = _counted(text, "access-log lines")
+    rows, kept = _counted(weblogs.log_table_rows(_identified(lines)), "stored requests")
     opts = dict(options or {})
     if source_format.lower() in FILE_FORMATS:
         pattern = opts.pop("path_pattern", "{root}/{keyspace}/{table}")
         path = pattern.format(root=opts.pop("root", ""), keyspace=keyspace, table=table)
-        rows.write.format(source_format).options(**opts).mode("overwrite").save(path)
+        append_new_requests(rows, path, source_format, opts)
     else:
         rows.write.format(source_format).options(**opts).option("keyspace", keyspace).option("table", table).mode(
             "append"
@@ -156,6 +177,6 @@ def shortest_path_job(
         sink_iteration_snapshot(snapshot_state(line_nodes, reached), output, i)
 
     result = graph.search_to(adjacency, source, dest, max_hops, on_round=snapshot)
-    path = backtrack_paths(result.reached, destinations(spark, [dest]), max_hops).select("step", "node")
+    path = backtrack_paths(result.layers, destinations(spark, [dest])).select("step", "node")
     sink_path(path, os.path.join(output, "path"))
     return path

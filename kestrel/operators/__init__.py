@@ -13,8 +13,8 @@ from kestrel.operators.parse import (
 )
 from kestrel.operators.grouped import average_by_key, lookup_join
 from kestrel.operators.topk import rows_at_group_max, top_per_group
-from kestrel.operators.correlation import correlation_from_moments, moments, regression_from_moments
-from kestrel.operators.approx import approx_distinct, approx_quantiles, frequent_items
+from kestrel.operators.correlation import correlation, moments, regression
+from kestrel.operators.approx import approx_distinct, approx_quantiles
 from kestrel.operators.graph import backtrack_paths, bfs, edges_from_adjacency, snapshots
 from kestrel.operators.lineage import checkpoint_dir, materialize
 
@@ -32,12 +32,11 @@ __all__ = [
     "lookup_join",
     "rows_at_group_max",
     "top_per_group",
-    "correlation_from_moments",
+    "correlation",
     "moments",
-    "regression_from_moments",
+    "regression",
     "approx_distinct",
     "approx_quantiles",
-    "frequent_items",
     "backtrack_paths",
     "bfs",
     "edges_from_adjacency",

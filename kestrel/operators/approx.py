@@ -1,4 +1,4 @@
-"""Approximate aggregates: distinct counts, quantiles and frequent items."""
+"""Approximate aggregates: distinct counts and quantiles."""
 
 from collections.abc import Sequence
 
@@ -26,12 +26,3 @@ def approx_quantiles(df: DataFrame, value: str, quantiles: Sequence[float], accu
         F.posexplode(F.array(*[F.lit(q) for q in qs])).alias("_i", "quantile"), F.col("_v")
     ).select(F.col("quantile"), F.get(F.col("_v"), F.col("_i")).alias(value))
 
-
-def frequent_items(counts: DataFrame, item: str, count: str, support: float) -> DataFrame:
-    """Items whose count is at least ``support`` times the total of all counts.
-
-    ``counts`` holds one row per item. The total is a scalar subquery over the
-    same counts, so no join is needed to compare each item with it.
-    """
-    total = counts.agg(F.sum(count)).scalar()
-    return counts.where(F.col(count) >= F.lit(support) * total).select(item, count)

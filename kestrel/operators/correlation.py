@@ -1,6 +1,6 @@
 """Correlation and regression between two per-point quantities."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.stats import pearson_r, round_half_away
@@ -23,29 +23,21 @@ def moments(points: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
-def _r(m: DataFrame):
-    return pearson_r(F.col("n"), F.col("sum_x"), F.col("sum_y"), F.col("sum_xx"), F.col("sum_yy"), F.col("sum_xy"))
+def rounded_correlation(r: Column) -> list[Column]:
+    """r and r_squared (from the unrounded r), both rounded to 6 places."""
+    return [round_half_away(r, 6).alias("r"), round_half_away(r * r, 6).alias("r_squared")]
 
 
-def correlation_from_moments(m: DataFrame) -> DataFrame:
-    """One row: r and r_squared (from the unrounded r), both rounded to 6 places;
-    NULL when there are fewer than two points or a variance is zero."""
-    return m.select(_r(m).alias("_r")).select(
-        round_half_away(F.col("_r"), 6).alias("r"),
-        round_half_away(F.col("_r") * F.col("_r"), 6).alias("r_squared"),
-    )
+def correlation(points: DataFrame, x: str, y: str) -> DataFrame:
+    """One row: r and r_squared; NULL when there are fewer than two points or a variance is zero."""
+    return points.agg(pearson_r(x, y).alias("_r")).select(*rounded_correlation(F.col("_r")))
 
 
-def regression_from_moments(m: DataFrame) -> DataFrame:
+def regression(points: DataFrame, x: str, y: str) -> DataFrame:
     """One row: n, slope and intercept of the least-squares line y = slope*x + intercept,
     and the unrounded Pearson r. Slope and intercept are NULL when n < 2 or x is constant."""
-    n = F.col("n").cast("double")
-    sx, sy = F.col("sum_x").cast("double"), F.col("sum_y").cast("double")
-    den = n * F.col("sum_xx") - sx * sx
-    slope = F.when((F.col("n") >= 2) & (den > 0), (n * F.col("sum_xy") - sx * sy) / den)
-    return m.select(
-        F.col("n"),
-        slope.alias("slope"),
-        ((sy - slope * sx) / n).alias("intercept"),
-        _r(m).alias("r"),
+    slope = F.when((F.count(F.lit(1)) >= 2) & (F.var_pop(x) > 0), F.covar_pop(x, y) / F.var_pop(x))
+    fitted = points.agg(
+        F.count(F.lit(1)).alias("n"), slope.alias("slope"), F.avg(x).alias("_x"), F.avg(y).alias("_y"), pearson_r(x, y).alias("r")
     )
+    return fitted.select("n", "slope", (F.col("_y") - F.col("slope") * F.col("_x")).alias("intercept"), "r")

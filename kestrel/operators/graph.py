@@ -127,35 +127,22 @@ def bfs(
     return SearchResult(layers=layers, rounds=rounds, found=found)
 
 
-def backtrack_paths(
-    reached: DataFrame, dests: DataFrame, max_hops: int = DEFAULT_MAX_HOPS
-) -> DataFrame:
+def backtrack_paths(layers: Sequence[DataFrame], dests: DataFrame) -> DataFrame:
     """Paths from the source to each destination: (dest, step, node), step 0 being the source.
 
-    ``dests`` has one column ``dest``. Starting from each destination, every step
-    follows the stored predecessor one hop back toward the source, so a path takes
-    at most ``max_hops`` lookups. The lookups are joins of a cursor with one row
-    per destination (a size fixed by the caller's list, so it is broadcast)
-    against the reached nodes, all in one job. A node's step is its distance.
-    Unreached destinations give no rows.
+    ``dests`` has one column ``dest``, ``layers`` are those of a ``SearchResult``. The walk goes from the
+    farthest layer inward. A cursor holds one row per destination met so far and is joined to
+    the one layer that holds its nodes, so no hop reads or moves the whole state. A node's step is
+    its distance. Unreached destinations give no rows.
     """
-    state = reached.select("node", "predecessor", "distance")
-    walk = F.broadcast(dests.select(F.col("dest").cast("long")).distinct()).join(
-        state, F.col("dest") == F.col("node")
-    ).select("dest", F.col("node").alias("n0"), F.col("distance").alias("d0"), F.col("predecessor").alias("p0"))
-    for k in range(1, max_hops + 1):
-        hop = state.select(
-            F.col("node").alias(f"n{k}"), F.col("predecessor").alias(f"p{k}"), F.col("distance").alias(f"d{k}")
-        )
-        walk = hop.join(F.broadcast(walk), F.col(f"p{k - 1}") == F.col(f"n{k}"), "right")
-    steps = F.array(
-        *[F.struct(F.col(f"d{k}").cast("int").alias("step"), F.col(f"n{k}").alias("node")) for k in range(max_hops + 1)]
-    )
-    return (
-        walk.select("dest", F.inline(steps))
-        .where(F.col("node").isNotNull())
-        .select("dest", "step", "node")
-    )
+    wanted = dests.select(F.col("dest").cast("long")).distinct()
+    start = wanted.select("dest", F.col("dest").alias("node"), F.array().cast("array<long>").alias("path"))
+    cursor = start
+    for distance in reversed(range(len(layers))):
+        here = cursor.join(layers[distance].select("node", "predecessor"), "node")
+        met = here.select("dest", F.col("predecessor").alias("node"), F.concat(F.array("node"), "path").alias("path"))
+        cursor = met.unionByName(start) if distance else met
+    return cursor.select("dest", F.posexplode("path").alias("step", "node"))
 
 
 def snapshot_state(line_nodes: DataFrame, reached: DataFrame) -> DataFrame:

@@ -49,7 +49,13 @@ def _bind(lines: DataFrame, keep: Sequence[str], **exprs: Column) -> DataFrame:
 
 
 def _json_stage(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
-    parsed = _bind(lines, keep, _v=F.try_parse_json("value"))
+    """Parses each line once. A line holds one JSON value and nothing after it: it is read as the
+    first entry of a list whose second and last entry must follow. Of a repeated key the last value
+    counts, which the variant parser does only with this session option."""
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = _bind(lines, keep, _w=F.try_parse_json(F.concat(F.lit("["), "value", F.lit(',"end"]'))))
+    alone = (F.try_variant_get("_w", "$[1]", "string") == "end") & F.try_variant_get("_w", "$[2]", "variant").isNull()
+    parsed = _bind(wrapped, keep, _v=F.when(alone, F.try_variant_get("_w", "$[0]", "variant")))
     j = json_fields(F.col("_v"), F.col("value"))
     return parsed.select(
         *keep,

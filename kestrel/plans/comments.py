@@ -14,7 +14,7 @@ from kestrel.operators.lineage import materialize
 from kestrel.operators.ordering import global_sort
 from kestrel.operators.parse import parse_json_coerce, parse_json_rejects, parse_json_strict
 from kestrel.operators.topk import top_per_group
-from kestrel.sources.tables import read_lines
+from kestrel.sources.tables import read_table
 
 
 def subreddit_score_stats(lines: DataFrame) -> DataFrame:
@@ -80,57 +80,57 @@ def relative_score(lines: DataFrame, on_bad: str = "fail") -> DataFrame:
 def subreddit_best_comment(lines: DataFrame) -> DataFrame:
     """(subreddit, author, score, relative_score): the top-scoring comment of every subreddit
     with a positive mean; ties go to the smallest author, NULL authors last."""
-    comments = materialize(parse_json_coerce(lines, on_bad="drop", keep=()), name="comments")
-    means = subreddit_means(comments).where(F.col("avg_score") > 0).select("subreddit", "avg_score")
-    best = top_per_group(comments, ["subreddit"], [F.col("score").desc(), F.col("author").asc_nulls_last()])
-    return best.join(means, "subreddit").select(
-        "subreddit", "author", "score", (F.col("score") / F.col("avg_score")).alias("relative_score")
+    comments = parse_json_coerce(lines, on_bad="drop", keep=())
+    best = F.min(F.struct((-F.col("score").cast("decimal(20,0)")).alias("s"), F.col("author").isNull().alias("unnamed"), "author"))
+    stats = comments.groupBy("subreddit").agg(F.avg("score").alias("mean"), best.alias("best"), F.max("score").alias("score"))
+    return stats.where(F.col("mean") > 0).select(
+        "subreddit", "best.author", "score", (F.col("score") / F.col("mean")).alias("relative_score")
     )
 
 
 def parse_json_strict_at(spark: SparkSession, folder: str) -> DataFrame:
     """``parse_json_strict`` over the tables in ``folder``."""
-    return parse_json_strict(read_lines(spark, folder, "comment_lines"))
+    return parse_json_strict(read_table(spark, folder, "comment_lines"))
 
 
 def parse_json_coerce_at(spark: SparkSession, folder: str) -> DataFrame:
     """``parse_json_coerce`` over the tables in ``folder``."""
-    return parse_json_coerce(read_lines(spark, folder, "comment_lines"), on_bad="drop")
+    return parse_json_coerce(read_table(spark, folder, "comment_lines"), on_bad="drop")
 
 
 def subreddit_average_at(spark: SparkSession, folder: str) -> DataFrame:
     """``subreddit_average`` over the tables in ``folder``."""
-    return subreddit_average(read_lines(spark, folder, "comment_lines"))
+    return subreddit_average(read_table(spark, folder, "comment_lines"))
 
 
 def subreddit_score_stats_at(spark: SparkSession, folder: str) -> DataFrame:
     """``subreddit_score_stats`` over the tables in ``folder``."""
-    return subreddit_score_stats(read_lines(spark, folder, "comment_lines"))
+    return subreddit_score_stats(read_table(spark, folder, "comment_lines"))
 
 
 def positive_subreddit_means_at(spark: SparkSession, folder: str) -> DataFrame:
     """``positive_subreddit_means`` over the tables in ``folder``."""
-    return positive_subreddit_means(read_lines(spark, folder, "comment_lines"))
+    return positive_subreddit_means(read_table(spark, folder, "comment_lines"))
 
 
 def comment_with_mean_at(spark: SparkSession, folder: str) -> DataFrame:
     """``comment_with_mean`` over the tables in ``folder``."""
-    return comment_with_mean(read_lines(spark, folder, "comment_lines"), on_bad="drop")
+    return comment_with_mean(read_table(spark, folder, "comment_lines"), on_bad="drop")
 
 
 def relative_score_at(spark: SparkSession, folder: str) -> DataFrame:
     """``relative_score`` over the tables in ``folder``."""
-    return relative_score(read_lines(spark, folder, "comment_lines"), on_bad="drop")
+    return relative_score(read_table(spark, folder, "comment_lines"), on_bad="drop")
 
 
 def subreddit_best_comment_at(spark: SparkSession, folder: str) -> DataFrame:
     """``subreddit_best_comment`` over the tables in ``folder``."""
-    return subreddit_best_comment(read_lines(spark, folder, "comment_lines"))
+    return subreddit_best_comment(read_table(spark, folder, "comment_lines"))
 
 
 def parse_json_rejects_at(spark: SparkSession, folder: str) -> DataFrame:
     """``parse_json_rejects`` over the tables in ``folder``."""
-    return parse_json_rejects(read_lines(spark, folder, "comment_lines"))
+    return parse_json_rejects(read_table(spark, folder, "comment_lines"))
 
 
 # Strict reading in DuckDB: an object whose subreddit is a string and whose score is an

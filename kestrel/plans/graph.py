@@ -19,7 +19,7 @@ from kestrel.operators.graph import (
 )
 from kestrel.operators.lineage import materialize
 from kestrel.operators.parse import parse_adjacency, parse_adjacency_rejects
-from kestrel.sources.tables import read_lines
+from kestrel.sources.tables import read_table
 
 # Parameters used by the folder-level entry points: the search source, the single
 # destination of the path job, and the destinations of the multi-target job.
@@ -58,7 +58,7 @@ def shortest_path(adjacency: DataFrame, source: int, dest: int, max_hops: int =
     """
     result = search_to(adjacency, source, dest, max_hops)
     spark = adjacency.sparkSession
-    return backtrack_paths(result.reached, destinations(spark, [dest]), max_hops).select("step", "node")
+    return backtrack_paths(result.layers, destinations(spark, [dest])).select("step", "node")
 
 
 def multi_target_paths(
@@ -67,8 +67,8 @@ def multi_target_paths(
     """(dest, step, node): a shortest path to each destination, from one search that stops
     once every destination is reached."""
     spark = adjacency.sparkSession
-    reached = bfs(spark, graph_edges(adjacency), source, max_hops, dest=list(dests)).reached
-    return backtrack_paths(reached, destinations(spark, dests), max_hops)
+    layers = bfs(spark, graph_edges(adjacency), source, max_hops, dest=list(dests)).layers
+    return backtrack_paths(layers, destinations(spark, dests))
 
 
 def bfs_snapshots(adjacency: DataFrame, source: int, dest: int, max_hops: int = DEFAULT_MAX_HOPS) -> DataFrame:
@@ -80,20 +80,19 @@ def bfs_snapshots(adjacency: DataFrame, source: int, dest: int, max_hops: int =
 def dangling_link_targets(adjacency: DataFrame) -> DataFrame:
     """(node, in_links, sources): nodes that are pointed to but have no line of their own.
 
-    ``adjacency`` needs a ``line_id``. Occurrences are first combined per
-    (target, line), then per target, so heavily linked nodes are pre-aggregated
-    in every task before any shuffle.
+    Each line's neighbours are sorted, so that the first of equal ones marks the line as a source.
+    Occurrences are then combined per target in every task before the shuffle.
     """
-    targets = adjacency.select("line_id", F.explode("neighbors").alias("node"))
-    per_line = targets.groupBy("node", "line_id").agg(F.count(F.lit(1)).alias("_k"))
-    per_node = per_line.groupBy("node").agg(
-        F.sum("_k").cast("bigint").alias("in_links"), F.count(F.lit(1)).alias("sources")
+    sorted_lists = adjacency.select(F.explode(F.array(F.sort_array("neighbors"))).alias("n"))
+    marked = F.expr("transform(n, (x, i) -> struct(x AS node, coalesce(x <> get(n, i - 1), true) AS first))")
+    per_node = sorted_lists.select(F.inline(marked)).groupBy("node").agg(
+        F.count(F.lit(1)).alias("in_links"), F.count_if("first").alias("sources")
     )
     return per_node.join(adjacency.select("node"), "node", "left_anti")
 
 
 def _links(spark: SparkSession, folder: str) -> DataFrame:
-    return read_lines(spark, folder, "link_lines")
+    return read_table(spark, folder, "link_lines")
 
 
 def parse_adjacency_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from kestrel.functions.logs import ACCESS_LOG_PATTERN
 from kestrel.functions.text import WORD_BREAK
 from kestrel.operators.parse import parse_access_log, parse_adjacency, parse_pagecounts
 from kestrel.plans import comments, graph, pageviews, weather, weblogs, words
-from kestrel.sources.tables import read_lines, read_table
+from kestrel.sources.tables import read_table
 
 # --- filters and projections -------------------------------------------------------------
 
@@ -32,23 +32,23 @@ def filter_observation_type_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_content_pages_at(spark: SparkSession, folder: str) -> DataFrame:
     """English page-count rows that are neither the main page nor special pages."""
-    pages = parse_pagecounts(read_lines(spark, folder, "pagecount_lines"), on_bad="fail")
+    pages = parse_pagecounts(read_table(spark, folder, "pagecount_lines"), on_bad="fail")
     return pageviews.content_pages(pages.where(F.col("lang") == "en"))
 
 
 def filter_positive_average_at(spark: SparkSession, folder: str) -> DataFrame:
     """(subreddit, avg_score) for subreddits whose mean converted score is above zero."""
-    return comments.positive_subreddit_means(read_lines(spark, folder, "comment_lines")).select("subreddit", "avg_score")
+    return comments.positive_subreddit_means(read_table(spark, folder, "comment_lines")).select("subreddit", "avg_score")
 
 
 def project_columns_at(spark: SparkSession, folder: str) -> DataFrame:
     """(host, bytes): the two columns of parsed access-log lines the correlation needs."""
-    return parse_access_log(read_lines(spark, folder, "access_log_lines"), keep=()).select("host", "bytes")
+    return parse_access_log(read_table(spark, folder, "access_log_lines"), keep=()).select("host", "bytes")
 
 
 def derive_columns_at(spark: SparkSession, folder: str) -> DataFrame:
     """(host, x, y, x2, y2, xy): per-host request count and bytes with their squares and product."""
-    totals = weblogs.host_request_totals(read_lines(spark, folder, "access_log_lines"))
+    totals = weblogs.host_request_totals(read_table(spark, folder, "access_log_lines"))
     x, y = F.col("requests").cast("double"), F.col("bytes").cast("double")
     return totals.select(
         "host", F.col("requests").alias("x"), F.col("bytes").alias("y"), (x * x).alias("x2"), (y * y).alias("y2"), (x * y).alias("xy")
@@ -57,18 +57,18 @@ def derive_columns_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def sum_by_key_at(spark: SparkSession, folder: str) -> DataFrame:
     """(host, bytes): total response size per host."""
-    parsed = parse_access_log(read_lines(spark, folder, "access_log_lines"), keep=())
+    parsed = parse_access_log(read_table(spark, folder, "access_log_lines"), keep=())
     return parsed.groupBy("host").agg(F.sum("bytes").cast("bigint").alias("bytes"))
 
 
 def sort_by_key_at(spark: SparkSession, folder: str) -> DataFrame:
     """(word, count) ordered by word, the order a key-sorted output file has."""
-    return words.word_count(read_lines(spark, folder, "corpus_lines")).orderBy("word")
+    return words.word_count(read_table(spark, folder, "corpus_lines")).orderBy("word")
 
 
 def global_count_at(spark: SparkSession, folder: str) -> DataFrame:
     """(n): the number of distinct hosts with a matching access-log line."""
-    totals = weblogs.host_request_totals(read_lines(spark, folder, "access_log_lines"))
+    totals = weblogs.host_request_totals(read_table(spark, folder, "access_log_lines"))
     return totals.agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -77,24 +77,24 @@ def global_count_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def fn_lower_at(spark: SparkSession, folder: str) -> DataFrame:
     """(line_id, value): corpus lines lower-cased with full Unicode case mapping."""
-    return read_lines(spark, folder, "corpus_lines").select("line_id", F.lower("value").alias("value"))
+    return read_table(spark, folder, "corpus_lines").select("line_id", F.lower("value").alias("value"))
 
 
 def fn_split_whitespace_at(spark: SparkSession, folder: str) -> DataFrame:
     """(line_id, fields): page-count lines split at runs of white space."""
-    return read_lines(spark, folder, "pagecount_lines").select("line_id", whitespace_fields(F.col("value")).alias("fields"))
+    return read_table(spark, folder, "pagecount_lines").select("line_id", whitespace_fields(F.col("value")).alias("fields"))
 
 
 def fn_split_regex_at(spark: SparkSession, folder: str) -> DataFrame:
     """(line_id, pieces): lower-cased corpus lines split at punctuation and white space, empty pieces kept."""
-    return read_lines(spark, folder, "corpus_lines").select(
+    return read_table(spark, folder, "corpus_lines").select(
         "line_id", F.split(F.lower("value"), WORD_BREAK).alias("pieces")
     )
 
 
 def fn_regex_capture_at(spark: SparkSession, folder: str) -> DataFrame:
     """(line_id, host, datetime, path, bytes): the four captured groups of matching log lines, as text."""
-    lines = read_lines(spark, folder, "access_log_lines").where(F.col("value").rlike(ACCESS_LOG_PATTERN))
+    lines = read_table(spark, folder, "access_log_lines").where(F.col("value").rlike(ACCESS_LOG_PATTERN))
     return lines.select(
         "line_id",
         *[F.regexp_extract("value", ACCESS_LOG_PATTERN, i).alias(n) for i, n in enumerate(["host", "datetime", "path", "bytes"], 1)],
@@ -103,26 +103,26 @@ def fn_regex_capture_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def fn_startswith_at(spark: SparkSession, folder: str) -> DataFrame:
     """(line_id, title, special): whether each page title starts with 'Special:' (case-sensitive)."""
-    pages = parse_pagecounts(read_lines(spark, folder, "pagecount_lines"), on_bad="fail")
+    pages = parse_pagecounts(read_table(spark, folder, "pagecount_lines"), on_bad="fail")
     return pages.select("line_id", "title", F.col("title").startswith(pageviews.SPECIAL_PREFIX).alias("special"))
 
 
 def fn_replace_at(spark: SparkSession, folder: str) -> DataFrame:
     """(line_id, node): the first field of each adjacency line with every ':' removed."""
-    lines = read_lines(spark, folder, "link_lines")
+    lines = read_table(spark, folder, "link_lines")
     return lines.select("line_id", F.replace(F.get(whitespace_fields(F.col("value")), 0), F.lit(":"), F.lit("")).alias("node"))
 
 
 def fn_format_at(spark: SparkSession, folder: str) -> DataFrame:
     """(value): each hour's top page as the line 'hour TAB views TAB title'."""
-    top = pageviews.hourly_top_page(read_lines(spark, folder, "pagecount_lines"))
+    top = pageviews.hourly_top_page(read_table(spark, folder, "pagecount_lines"))
     return top.select(F.concat_ws("\t", "hour", F.col("views").cast("string"), "title").alias("value"))
 
 
 def fn_cast_at(spark: SparkSession, folder: str) -> DataFrame:
     """(line_id, views): the fourth page-count field as a 64-bit integer, NULL when it is not one."""
     fields = whitespace_fields(F.col("value"))
-    return read_lines(spark, folder, "pagecount_lines").select("line_id", F.get(fields, 3).try_cast("bigint").alias("views"))
+    return read_table(spark, folder, "pagecount_lines").select("line_id", F.get(fields, 3).try_cast("bigint").alias("views"))
 
 
 def fn_arithmetic_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +133,7 @@ def fn_arithmetic_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def fn_power_at(spark: SparkSession, folder: str) -> DataFrame:
     """(host, requests_squared, bytes_root): a square and a square root per host."""
-    totals = weblogs.host_request_totals(read_lines(spark, folder, "access_log_lines"))
+    totals = weblogs.host_request_totals(read_table(spark, folder, "access_log_lines"))
     return totals.select("host", F.pow("requests", 2).alias("requests_squared"), F.sqrt("bytes").alias("bytes_root"))
 
 
@@ -145,7 +145,7 @@ def fn_round_at(spark: SparkSession, folder: str) -> DataFrame:
 def fn_array_access_at(spark: SparkSession, folder: str) -> DataFrame:
     """(line_id, first, rest): the first field of each adjacency line and the others as integers."""
     fields = whitespace_fields(F.col("value"))
-    lines = read_lines(spark, folder, "link_lines")
+    lines = read_table(spark, folder, "link_lines")
     return lines.select(
         "line_id",
         F.get(fields, 0).alias("first"),
@@ -155,7 +155,7 @@ def fn_array_access_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def fn_array_build_at(spark: SparkSession, folder: str) -> DataFrame:
     """(dest, path): each reachable destination's path as an array, source first."""
-    paths = graph.multi_target_paths(parse_adjacency(read_lines(spark, folder, "link_lines")), graph.DEFAULT_SOURCE, graph.DEFAULT_DESTS)
+    paths = graph.multi_target_paths(parse_adjacency(read_table(spark, folder, "link_lines")), graph.DEFAULT_SOURCE, graph.DEFAULT_DESTS)
     return paths.groupBy("dest").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("step", "node"))), lambda s: s["node"]).alias("path")
     )
@@ -163,7 +163,7 @@ def fn_array_build_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def fn_json_field_at(spark: SparkSession, folder: str) -> DataFrame:
     """(line_id, subreddit, author, score): top-level fields of comment lines read by name (NULL when absent)."""
-    lines = read_lines(spark, folder, "comment_lines")
+    lines = read_table(spark, folder, "comment_lines")
     parsed = lines.select("line_id", F.try_parse_json("value").alias("v"))
     j = json_fields(F.col("v"))
     return parsed.select(
@@ -181,7 +181,7 @@ def fn_struct_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _adjacency(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_adjacency(read_lines(spark, folder, "link_lines"))
+    return parse_adjacency(read_table(spark, folder, "link_lines"))
 
 
 def seed_distances_at(spark: SparkSession, folder: str) -> DataFrame:

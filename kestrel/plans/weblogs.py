@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.logs import log_day, log_timestamp
-from kestrel.functions.stats import pearson_r, round_half_away
+from kestrel.functions.stats import pearson_r
 from kestrel.operators.approx import approx_distinct, approx_quantiles
-from kestrel.operators.correlation import correlation_from_moments, moments, regression_from_moments
+from kestrel.operators.correlation import correlation, moments, regression, rounded_correlation
 from kestrel.operators.parse import parse_access_log, parse_access_log_rejects
 from kestrel.sources.connector import scan_connector_table
-from kestrel.sources.tables import read_lines, read_table
+from kestrel.sources.tables import read_table
 
 
 def host_request_totals(lines: DataFrame) -> DataFrame:
@@ -47,20 +47,20 @@ def correlation_moments(lines: DataFrame) -> DataFrame:
 def log_correlation(lines: DataFrame) -> DataFrame:
     """(r, r_squared) between hosts' request counts and byte totals, rounded to 6 places.
 
-    The per-host totals and the five sums are one aggregation each, fused into a
+    The per-host totals and the correlation are one aggregation each, fused into a
     single job over a single scan.
     """
-    return correlation_from_moments(correlation_moments(lines))
+    return correlation(host_request_totals(lines), "requests", "bytes")
 
 
 def table_correlation(records: DataFrame) -> DataFrame:
     """``log_correlation`` over the keyed request table instead of raw lines."""
-    return correlation_from_moments(moments(table_host_totals(records), "requests", "bytes"))
+    return correlation(table_host_totals(records), "requests", "bytes")
 
 
 def host_bytes_regression(lines: DataFrame) -> DataFrame:
     """(n, slope, intercept, r): least-squares line predicting a host's bytes from its requests."""
-    return regression_from_moments(correlation_moments(lines))
+    return regression(host_request_totals(lines), "requests", "bytes")
 
 
 def daily_log_correlation(lines: DataFrame) -> DataFrame:
@@ -71,22 +71,8 @@ def daily_log_correlation(lines: DataFrame) -> DataFrame:
         .groupBy("day", "host")
         .agg(F.count(F.lit(1)).alias("x"), F.sum("bytes").alias("y"))
     )
-    xd, yd = F.col("x").cast("double"), F.col("y").cast("double")
-    m = per_host.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(xd * xd).alias("sxx"),
-        F.sum(yd * yd).alias("syy"),
-        F.sum(xd * yd).alias("sxy"),
-    )
-    r = pearson_r(F.col("n"), F.col("sx"), F.col("sy"), F.col("sxx"), F.col("syy"), F.col("sxy"))
-    return m.select(
-        "day",
-        F.col("n").alias("hosts"),
-        round_half_away(r, 6).alias("r"),
-        round_half_away(r * r, 6).alias("r_squared"),
-    )
+    r = per_host.groupBy("day").agg(F.count(F.lit(1)).alias("hosts"), pearson_r("x", "y").alias("_r"))
+    return r.select("day", "hosts", *rounded_correlation(F.col("_r")))
 
 
 def request_id(line_id) -> F.Column:
@@ -126,36 +112,48 @@ def approx_daily_distinct_hosts(lines: DataFrame, rsd: float = 0.01) -> DataFram
 
 
 def sampled_log_correlation(lines: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFrame:
-    """(fraction, lines, hosts, r, r_squared): the host correlation estimated from a Bernoulli
-    sample of the lines. Request counts and byte totals shrink by the same factor, to
-    which r is insensitive; hosts with few requests may drop out of the sample."""
-    sample = lines.sample(withReplacement=False, fraction=fraction, seed=seed)
-    parsed = parse_access_log(sample, keep=())
-    totals = parsed.groupBy("host").agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes"))
-    m = moments(totals, "requests", "bytes")
-    r = pearson_r(F.col("n"), F.col("sum_x"), F.col("sum_y"), F.col("sum_xx"), F.col("sum_yy"), F.col("sum_xy"))
-    return m.select(
-        F.lit(float(fraction)).alias("fraction"),
-        F.col("sum_x").alias("lines"),
-        F.col("n").alias("hosts"),
-        round_half_away(r, 6).alias("r"),
-        round_half_away(r * r, 6).alias("r_squared"),
+    """(fraction, lines, hosts, r, r_squared): the host correlation estimated from a sample of the lines.
+
+    A hash of ``line_id`` picks the lines, so the sample doesn't depend on how the input is split.
+    Request counts and byte totals shrink by the same factor, to which r is insensitive;
+    hosts with few requests may drop out of the sample."""
+    sample = lines.where(F.pmod(F.xxhash64("line_id", F.lit(seed)), F.lit(1_000_000)) < fraction * 1_000_000)
+    totals = host_request_totals(sample).agg(
+        F.coalesce(F.sum("requests"), F.lit(0)).alias("lines"), F.count(F.lit(1)).alias("hosts"), pearson_r("requests", "bytes").alias("_r")
+    )
+    return totals.select(F.lit(float(fraction)).alias("fraction"), "lines", "hosts", *rounded_correlation(F.col("_r")))
+
+
+def host_path_counts(lines: DataFrame) -> DataFrame:
+    """(host, segment, requests, bytes) per host and top-level path segment over matching lines.
+
+    The segment is what stands between the path's leading '/' and the next '/' or '?'."""
+    segment = F.regexp_extract("path", r"(?s)^/?([^/?]*)", 1)
+    return (
+        parse_access_log(lines, keep=())
+        .groupBy("host", segment.alias("segment"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("bytes"))
     )
 
 
+def host_path_counts_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``host_path_counts`` over the tables in ``folder``."""
+    return host_path_counts(read_table(spark, folder, "access_log_lines"))
+
+
 def parse_access_log_at(spark: SparkSession, folder: str) -> DataFrame:
     """``parse_access_log`` over the tables in ``folder``."""
-    return parse_access_log(read_lines(spark, folder, "access_log_lines"))
+    return parse_access_log(read_table(spark, folder, "access_log_lines"))
 
 
 def parse_access_log_rejects_at(spark: SparkSession, folder: str) -> DataFrame:
     """``parse_access_log_rejects`` over the tables in ``folder``."""
-    return parse_access_log_rejects(read_lines(spark, folder, "access_log_lines"))
+    return parse_access_log_rejects(read_table(spark, folder, "access_log_lines"))
 
 
 def host_request_totals_at(spark: SparkSession, folder: str) -> DataFrame:
     """``host_request_totals`` over the tables in ``folder``."""
-    return host_request_totals(read_lines(spark, folder, "access_log_lines"))
+    return host_request_totals(read_table(spark, folder, "access_log_lines"))
 
 
 def table_host_totals_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,42 +163,42 @@ def table_host_totals_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def correlation_moments_at(spark: SparkSession, folder: str) -> DataFrame:
     """``correlation_moments`` over the tables in ``folder``."""
-    return correlation_moments(read_lines(spark, folder, "access_log_lines"))
+    return correlation_moments(read_table(spark, folder, "access_log_lines"))
 
 
 def log_correlation_at(spark: SparkSession, folder: str) -> DataFrame:
     """``log_correlation`` over the tables in ``folder``."""
-    return log_correlation(read_lines(spark, folder, "access_log_lines"))
+    return log_correlation(read_table(spark, folder, "access_log_lines"))
 
 
 def host_bytes_regression_at(spark: SparkSession, folder: str) -> DataFrame:
     """``host_bytes_regression`` over the tables in ``folder``."""
-    return host_bytes_regression(read_lines(spark, folder, "access_log_lines"))
+    return host_bytes_regression(read_table(spark, folder, "access_log_lines"))
 
 
 def daily_log_correlation_at(spark: SparkSession, folder: str) -> DataFrame:
     """``daily_log_correlation`` over the tables in ``folder``."""
-    return daily_log_correlation(read_lines(spark, folder, "access_log_lines"))
+    return daily_log_correlation(read_table(spark, folder, "access_log_lines"))
 
 
 def load_log_table_at(spark: SparkSession, folder: str) -> DataFrame:
     """``load_log_table`` over the tables in ``folder``."""
-    return log_table_rows(read_lines(spark, folder, "access_log_lines"))
+    return log_table_rows(read_table(spark, folder, "access_log_lines"))
 
 
 def approx_bytes_quantiles_at(spark: SparkSession, folder: str) -> DataFrame:
     """``approx_bytes_quantiles`` over the tables in ``folder``."""
-    return approx_bytes_quantiles(read_lines(spark, folder, "access_log_lines"))
+    return approx_bytes_quantiles(read_table(spark, folder, "access_log_lines"))
 
 
 def approx_daily_distinct_hosts_at(spark: SparkSession, folder: str) -> DataFrame:
     """``approx_daily_distinct_hosts`` over the tables in ``folder``."""
-    return approx_daily_distinct_hosts(read_lines(spark, folder, "access_log_lines"))
+    return approx_daily_distinct_hosts(read_table(spark, folder, "access_log_lines"))
 
 
 def sampled_log_correlation_at(spark: SparkSession, folder: str) -> DataFrame:
     """``sampled_log_correlation`` over the tables in ``folder``."""
-    return sampled_log_correlation(read_lines(spark, folder, "access_log_lines"))
+    return sampled_log_correlation(read_table(spark, folder, "access_log_lines"))
 
 
 def scan_connector_table_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,8 +222,9 @@ def table_correlation_at(spark: SparkSession, folder: str) -> DataFrame:
     return table_correlation(scan_connector_table_at(spark, folder))
 
 
-# The access-log pattern in DuckDB's RE2 dialect, whose \S and \d are ASCII-only like Java's.
-_PATTERN_SQL = """'^(\\S+) - - \\[(\\S+) [+-]\\d+\\] "[A-Z]+ (\\S+) HTTP/\\d\\.\\d" \\d+ (\\d+)$'"""
+# The access-log pattern for DuckDB, whose \s is ASCII-only.
+_TEXT = r"([^\s\pZ\x{85}]+)"
+_PATTERN_SQL = f"""'^{_TEXT} - - \\[{_TEXT} [+-][0-9]+\\] "[A-Z]+ {_TEXT} HTTP/[0-9]\\.[0-9]" [0-9]+ ([0-9]+)$'"""
 
 _PARSED_SQL = f"""
     SELECT line_id, s.h AS host, s.d AS datetime, s.p AS path, CAST(s.b AS BIGINT) AS bytes FROM (
@@ -259,28 +258,23 @@ CORRELATION_MOMENTS_SQL = f"""
 """
 
 
-def _correlation_sql(moments_sql: str) -> str:
-    r = (
-        "CASE WHEN n >= 2 AND n * sum_xx - sum_x::DOUBLE * sum_x > 0 AND n * sum_yy - sum_y::DOUBLE * sum_y > 0 "
-        "THEN (n * sum_xy - sum_x::DOUBLE * sum_y) / (sqrt(n * sum_xx - sum_x::DOUBLE * sum_x) * sqrt(n * sum_yy - sum_y::DOUBLE * sum_y)) END"
-    )
-    return f"SELECT round({r}, 6) AS r, round(({r}) * ({r}), 6) AS r_squared FROM ({moments_sql})"
+# The Pearson correlation of x and y over a group; NULL without variance.
+_R_SQL = "CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) END"
+
+
+def _correlation_sql(totals_sql: str) -> str:
+    points = f"SELECT requests AS x, bytes AS y FROM ({totals_sql})"
+    return f"SELECT round(r, 6) AS r, round(r * r, 6) AS r_squared FROM (SELECT {_R_SQL} AS r FROM ({points}))"
 
 
-LOG_CORRELATION_SQL = _correlation_sql(CORRELATION_MOMENTS_SQL)
+LOG_CORRELATION_SQL = _correlation_sql(HOST_REQUEST_TOTALS_SQL)
 
-TABLE_CORRELATION_SQL = _correlation_sql(
-    CORRELATION_MOMENTS_SQL.replace(f"({HOST_REQUEST_TOTALS_SQL})", f"({TABLE_HOST_TOTALS_SQL})")
-)
+TABLE_CORRELATION_SQL = _correlation_sql(TABLE_HOST_TOTALS_SQL)
 
 HOST_BYTES_REGRESSION_SQL = f"""
-    SELECT n,
-           CASE WHEN n >= 2 AND n * sum_xx - sum_x::DOUBLE * sum_x > 0
-                THEN (n * sum_xy - sum_x::DOUBLE * sum_y) / (n * sum_xx - sum_x::DOUBLE * sum_x) END AS slope,
-           (sum_y - slope * sum_x) / n AS intercept,
-           CASE WHEN n >= 2 AND n * sum_xx - sum_x::DOUBLE * sum_x > 0 AND n * sum_yy - sum_y::DOUBLE * sum_y > 0
-                THEN (n * sum_xy - sum_x::DOUBLE * sum_y) / (sqrt(n * sum_xx - sum_x::DOUBLE * sum_x) * sqrt(n * sum_yy - sum_y::DOUBLE * sum_y)) END AS r
-    FROM ({CORRELATION_MOMENTS_SQL})
+    SELECT count(*)::BIGINT AS n, covar_pop(y, x) / nullif(var_pop(x), 0) AS slope,
+           avg(y) - covar_pop(y, x) / nullif(var_pop(x), 0) * avg(x) AS intercept, {_R_SQL} AS r
+    FROM (SELECT requests AS x, bytes AS y FROM ({HOST_REQUEST_TOTALS_SQL}))
 """
 
 DAILY_LOG_CORRELATION_SQL = f"""
@@ -288,19 +282,15 @@ DAILY_LOG_CORRELATION_SQL = f"""
         SELECT host, bytes, TRY_CAST(try_strptime(split_part(datetime, ':', 1), '%d/%b/%Y') AS DATE) AS day
         FROM ({_PARSED_SQL})
     ),
-    per_host AS (SELECT day, host, count(*) AS x, sum(bytes) AS y FROM d WHERE day IS NOT NULL GROUP BY day, host),
-    m AS (
-        SELECT day, count(*)::BIGINT AS n, sum(x)::DOUBLE AS sum_x, sum(y)::DOUBLE AS sum_y,
-               sum(x::DOUBLE * x) AS sum_xx, sum(y::DOUBLE * y) AS sum_yy, sum(x::DOUBLE * y) AS sum_xy
-        FROM per_host GROUP BY day
-    ),
-    c AS (
-        SELECT day, n,
-               CASE WHEN n >= 2 AND n * sum_xx - sum_x * sum_x > 0 AND n * sum_yy - sum_y * sum_y > 0
-                    THEN (n * sum_xy - sum_x * sum_y) / (sqrt(n * sum_xx - sum_x * sum_x) * sqrt(n * sum_yy - sum_y * sum_y)) END AS r
-        FROM m
-    )
-    SELECT day, n AS hosts, round(r, 6) AS r, round(r * r, 6) AS r_squared FROM c
+    per_host AS (SELECT day, host, count(*) AS x, sum(bytes) AS y FROM d WHERE day IS NOT NULL GROUP BY day, host)
+    SELECT day, hosts, round(r, 6) AS r, round(r * r, 6) AS r_squared
+    FROM (SELECT day, count(*)::BIGINT AS hosts, {_R_SQL} AS r FROM per_host GROUP BY day)
+"""
+
+HOST_PATH_COUNTS_SQL = f"""
+    SELECT host, split_part(regexp_replace(split_part(path, '?', 1), '^/', ''), '/', 1) AS segment,
+           count(*)::BIGINT AS requests, sum(bytes)::BIGINT AS bytes
+    FROM ({_PARSED_SQL}) GROUP BY ALL
 """
 
 LOAD_LOG_TABLE_SQL = f"""

@@ -4,12 +4,14 @@ Words are the lower-cased pieces of a line between runs of ASCII punctuation
 and ASCII white space (see ``kestrel.functions.text``).
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import words
-from kestrel.operators.approx import approx_distinct, frequent_items
-from kestrel.sources.tables import read_lines
+from kestrel.operators.approx import approx_distinct
+from kestrel.sources.tables import read_table
 
 # Word occurrences of corpus_lines in DuckDB's regex dialect; shared by the SQL statements below.
 _WORDS_SQL = """
@@ -87,49 +89,53 @@ def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 def approx_top_words(lines: DataFrame, support: float = 0.002, error: float = 0.0005) -> DataFrame:
     """(word, count_est) for every word occurring in at least ``support`` of all word occurrences.
 
-    Counts come from the combining aggregation of ``word_count`` (partial counts per
-    task, spilling to disk when a task's distinct words exceed memory), so they are
-    exact and well inside the allowed ``error``; no word under ``support`` appears.
+    Each task keeps a sketch of frequent items whose size follows from ``error``, and only the
+    sketches are merged. Estimates are never below the exact count and at most ``error`` of all
+    occurrences above it, so no word below ``support - error`` appears.
     """
-    if not 0 <= error <= support:
-        raise ValueError("need 0 <= error <= support")
-    counts = word_count(lines)
-    return frequent_items(counts, "word", "count", support).select("word", F.col("count").alias("count_est"))
+    if not 0 < error <= support:
+        raise ValueError("need 0 < error <= support")
+    # A sketch of m slots is off by at most 3.5 / m of all occurrences; it fills three quarters of them.
+    tracked = math.ceil(2 * 3.5 / error)
+    found = lines.select(F.explode(words(F.col("value"))).alias("word")).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(word, {math.ceil(1 / support) * 2}, {tracked})").alias("top")
+    )
+    return found.select("n", F.inline("top").alias("word", "count_est")).where(F.col("count_est") >= support * F.col("n")).drop("n")
 
 
 def word_count_at(spark: SparkSession, folder: str) -> DataFrame:
     """``word_count`` over the tables in ``folder``."""
-    return word_count(read_lines(spark, folder, "corpus_lines"))
+    return word_count(read_table(spark, folder, "corpus_lines"))
 
 
 def tokenize_lines_at(spark: SparkSession, folder: str) -> DataFrame:
     """``tokenize_lines`` over the tables in ``folder``."""
-    return tokenize_lines(read_lines(spark, folder, "corpus_lines"))
+    return tokenize_lines(read_table(spark, folder, "corpus_lines"))
 
 
 def word_count_by_file_at(spark: SparkSession, folder: str) -> DataFrame:
     """``word_count_by_file`` over the tables in ``folder``."""
-    return word_count_by_file(read_lines(spark, folder, "corpus_lines"))
+    return word_count_by_file(read_table(spark, folder, "corpus_lines"))
 
 
 def top_words_at(spark: SparkSession, folder: str) -> DataFrame:
     """``top_words`` over the tables in ``folder``."""
-    return top_words(read_lines(spark, folder, "corpus_lines"), k=100)
+    return top_words(read_table(spark, folder, "corpus_lines"), k=100)
 
 
 def corpus_word_totals_at(spark: SparkSession, folder: str) -> DataFrame:
     """``corpus_word_totals`` over the tables in ``folder``."""
-    return corpus_word_totals(read_lines(spark, folder, "corpus_lines"))
+    return corpus_word_totals(read_table(spark, folder, "corpus_lines"))
 
 
 def approx_distinct_words_at(spark: SparkSession, folder: str) -> DataFrame:
     """``approx_distinct_words`` over the tables in ``folder``."""
-    return approx_distinct_words(read_lines(spark, folder, "corpus_lines"))
+    return approx_distinct_words(read_table(spark, folder, "corpus_lines"))
 
 
 def approx_top_words_at(spark: SparkSession, folder: str) -> DataFrame:
     """``approx_top_words`` over the tables in ``folder``."""
-    return approx_top_words(read_lines(spark, folder, "corpus_lines"))
+    return approx_top_words(read_table(spark, folder, "corpus_lines"))
 
 
 WORD_COUNT_SQL = f"SELECT word, count(*)::BIGINT AS count FROM ({_WORDS_SQL}) GROUP BY word"
@@ -152,9 +158,3 @@ CORPUS_WORD_TOTALS_SQL = f"""
            (SELECT count(*) FROM ({_WORDS_SQL}))::BIGINT AS words,
            (SELECT count(DISTINCT word) FROM ({_WORDS_SQL}))::BIGINT AS distinct_words
 """
-
-APPROX_TOP_WORDS_SQL = f"""
-    SELECT word, count AS count_est
-    FROM ({WORD_COUNT_SQL})
-    WHERE count >= 0.002 * (SELECT count(*) FROM ({_WORDS_SQL}))
-"""

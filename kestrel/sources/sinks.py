@@ -9,13 +9,13 @@ from kestrel.operators.ordering import global_sort
 
 
 def sink_tsv(df: DataFrame, path: str, columns: Sequence[str], order: Sequence[Column | str] = ()) -> None:
-    """Write one 'col1 TAB col2 ...' line per row; fails if ``path`` exists.
+    """Write one 'col1 TAB col2 ...' line per row; fails if ``path`` exists. NULL is an empty field.
 
     With ``order`` the lines are globally sorted (range-partitioned) so that part
     files read in name order give the sorted sequence.
     """
     out = global_sort(df, order) if order else df
-    line = F.concat_ws("\t", *[F.col(c).cast("string") for c in columns]).alias("value")
+    line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]).alias("value")
     out.select(line).write.mode("errorifexists").text(path)
 
 
@@ -32,7 +32,7 @@ def sink_sorted_text(
     Without ``order`` the rows are written in the order ``df`` already has (for a
     result sorted with ``kestrel.operators.ordering.global_sort``).
     """
-    line = F.concat_ws(sep, *[F.col(c).cast("string") for c in columns]).alias("value")
+    line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]).alias("value")
     out = global_sort(df, order) if order else df
     out.select(line).write.mode(mode).text(path)
 
@@ -46,10 +46,11 @@ def sink_csv(df: DataFrame, path: str, order: Sequence[Column | str] = ()) -> No
 
 
 def sink_iteration_snapshot(state: DataFrame, path: str, iteration: int) -> None:
-    """Write one search-state snapshot to ``<path>/iter-<iteration>`` as CSV."""
-    state.write.mode("overwrite").option("header", "false").option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(f"{path}/iter-{iteration}")
+    """Write one search-state snapshot to ``<path>/iter-<iteration>`` as CSV; fails if it exists, so that
+    snapshots of two searches never mix."""
+    state.write.mode("errorifexists").option("header", "false").option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(f"{path}/iter-{iteration}")
 
 
 def sink_path(path_rows: DataFrame, path: str) -> None:
-    """Write a path (columns step, node) as one node per line, source first."""
-    path_rows.orderBy("step").select(F.col("node").cast("string").alias("value")).write.mode("overwrite").text(path)
+    """Write a path (columns step, node) as one node per line, source first; fails if ``path`` exists."""
+    path_rows.orderBy("step").select(F.col("node").cast("string").alias("value")).write.mode("errorifexists").text(path)

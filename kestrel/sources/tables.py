@@ -9,25 +9,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``. Column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
-
-# Inputs with at most this many scan splits count as small enough to redistribute.
-SMALL_INPUT_SPLITS = 32
-# A small input is spread over at most this many tasks per original split.
-SPREAD_FACTOR = 16
-
-
-def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table of raw lines for CPU-heavy parsing, spread over the cluster's cores.
-
-    A scan yields one task per Parquet row group. A small table (a few splits,
-    fewer than the cluster has cores) is redistributed round-robin so that
-    parsing uses more cores; the shuffle is cheap at that size. Larger tables
-    already have enough splits and are read as they are, so no job shuffles a
-    large raw input just to parse it.
-    """
-    df = read_table(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits < cores and splits <= SMALL_INPUT_SPLITS:
-        df = df.repartition(min(cores, splits * SPREAD_FACTOR))
-    return df

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.functions.logs import access_log_fields
 from kestrel.functions.text import words
-from kestrel.operators.correlation import correlation_from_moments, moments
+from kestrel.operators.correlation import correlation
 from kestrel.operators.parse import (
     parse_access_log,
     parse_access_log_rejects,
@@ -164,84 +164,16 @@ def read_host_totals(spark: SparkSession, table: str) -> DataFrame:
     return read_latest_single(spark, table, ["host"], ["requests", "bytes"]).select("host", "requests", "bytes")
 
 
-def read_log_correlation(spark: SparkSession, table: str) -> DataFrame:
-    """(r, r_squared) over the current per-host totals kept by ``start_host_totals``."""
-    return correlation_from_moments(moments(read_host_totals(spark, table), "requests", "bytes"))
-
-
-MOMENT_DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("n", T.LongType()),
-        T.StructField("sum_x", T.LongType()),
-        T.StructField("sum_y", T.LongType()),
-        T.StructField("sum_xx", T.DoubleType()),
-        T.StructField("sum_yy", T.DoubleType()),
-        T.StructField("sum_xy", T.DoubleType()),
-    ]
-)
-HOST_STATE_SCHEMA = T.StructType([T.StructField("x", T.LongType()), T.StructField("y", T.LongType())])
-
-
-def _summed_moments():
-    return [F.coalesce(F.sum(f.name), F.lit(0)).cast(f.dataType).alias(f.name) for f in MOMENT_DELTA_SCHEMA.fields]
-
-
 def start_log_correlation(
     spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the host correlation current: per-host (requests, bytes) live in the state store,
-    and each micro-batch appends one row with the change of the five sums it caused.
-
-    The work per micro-batch is proportional to the hosts that received lines, not
-    to all hosts; ``read_stream_correlation`` adds up the rows.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    def moment_deltas(key, batches, state):
-        # For one host: fold this micro-batch's requests into its (x, y) state and emit
-        # how the five sums change. Defined here so that it ships to the Python workers
-        # by value, without the package having to be importable there.
-        import pandas as pd
-
-        x, y = state.get if state.exists else (0, 0)
-        dx, dy = 0, 0
-        for pdf in batches:
-            dx += len(pdf)
-            dy += int(pdf["bytes"].sum())
-        nx, ny = x + dx, y + dy
-        delta = {
-            "n": [0 if state.exists else 1],
-            "sum_x": [dx],
-            "sum_y": [dy],
-            "sum_xx": [float(nx * nx - x * x)],
-            "sum_yy": [float(ny * ny - y * y)],
-            "sum_xy": [float(nx * ny - x * y)],
-        }
-        state.update((nx, ny))
-        yield pd.DataFrame(delta)
-
-    lines = line_stream(spark, source, LINE_SCHEMA, files_per_batch)
-    parsed = parse_access_log(lines, keep=()).select("host", "bytes")
-    deltas = parsed.groupBy("host").applyInPandasWithState(
-        moment_deltas, MOMENT_DELTA_SCHEMA, HOST_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.agg(*_summed_moments())
-        summed.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-
-    return _start(deltas, write, checkpoint, available_now, mode="append")
-
-
-def read_stream_moments(spark: SparkSession, table: str) -> DataFrame:
-    """(n, sum_x, sum_y, sum_xx, sum_yy, sum_xy): the current sums, from the per-batch changes."""
-    versions = T.StructType(MOMENT_DELTA_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(versions).parquet(table).agg(*_summed_moments())
+    """Keep the totals current that the host correlation is computed from (see ``start_host_totals``)."""
+    return start_host_totals(spark, source, table, checkpoint, files_per_batch, available_now)
 
 
 def read_stream_correlation(spark: SparkSession, table: str) -> DataFrame:
-    """(r, r_squared) from the sums kept by ``start_log_correlation``."""
-    return correlation_from_moments(read_stream_moments(spark, table))
+    """(r, r_squared) over the current per-host totals."""
+    return correlation(read_host_totals(spark, table), "requests", "bytes")
 
 
 # --- keyed log table ----------------------------------------------------------------------
@@ -304,16 +236,10 @@ def start_daily_max_range(
     )
 
     def pairs(batch: DataFrame) -> DataFrame:
-        lo = batch.select("station", "date", "tmax", F.explode("tmin").alias("vmin"))
-        both = lo.select("station", "date", "vmin", F.explode("tmax").alias("vmax"))
-        return both.select(
-            "station", "date", F.round(F.col("vmax") / 10 - F.col("vmin") / 10, 1).alias("range")
-        ).unionByName(
-            # A station-day with no pair yet still records a version, so older pairs never linger.
-            batch.where((F.size("tmin") == 0) | (F.size("tmax") == 0)).select(
-                "station", "date", F.lit(None).cast("double").alias("range")
-            )
-        )
+        # A station-day with no pair yet still records a version, so older pairs never linger.
+        lo = batch.select("station", "date", "tmax", F.explode_outer("tmin").alias("vmin"))
+        both = lo.select("station", "date", "vmin", F.explode_outer("tmax").alias("vmax"))
+        return both.select("station", "date", F.round(F.col("vmax") / 10 - F.col("vmin") / 10, 1).alias("range"))
 
     return _start(per_day, upsert_writer(table, pairs), checkpoint, available_now)
 

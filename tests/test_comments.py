@@ -70,7 +70,7 @@ def test_reject_reasons_cover_every_line_once(spark):
     accepted = {i for i, *_ in rows(parse_json_strict(df))}
     assert rejected == {
         0: "not_json", 1: "not_json", 2: "not_json", 3: "not_json", 4: "bad_subreddit",
-        5: "bad_subreddit", 6: "bad_score", 7: "bad_score", 8: "not_json", 10: "not_json",
+        5: "bad_subreddit", 6: "bad_score", 7: "bad_score", 10: "not_json",
     }
     assert accepted == {9}
 
@@ -129,3 +129,13 @@ def test_relative_scores_average_one_per_subreddit(spark):
         by_group.setdefault(g, []).append(s / m)
     for ratios in by_group.values():
         assert abs(sum(ratios) / len(ratios) - 1.0) < 1e-9
+
+
+def test_one_json_object_per_line_and_the_last_of_repeated_keys(spark):
+    from kestrel.operators.parse import parse_json_rejects
+
+    good = '{"subreddit":"a","score":1}'
+    lines = [good, good + " trailing", good + good, good + "," + good, good + "]", '{"subreddit":"a","score":1,"score":2}', "[" + good + "]"]
+    df = lines_df(spark, lines)
+    assert rows(parse_json_strict(df)) == [(0, "a", 1), (5, "a", 2)]
+    assert [(r[0], r[2]) for r in rows(parse_json_rejects(df))] == [(i, "not_json") for i in (1, 2, 3, 4, 6)]

@@ -73,3 +73,15 @@ def test_json_fields_by_name(spark):
             assert sub == obj["subreddit"]
         if isinstance(obj, dict) and isinstance(obj.get("author"), str):
             assert author == obj["author"]
+
+
+def test_frequent_words_within_their_bounds(spark):
+    from collections import Counter
+
+    from kestrel.plans import words
+
+    exact = Counter({r.word: r["count"] for r in words.word_count_at(spark, data_dir("sf0.01")).collect()})
+    total = sum(exact.values())
+    found = {r.word: r.count_est for r in words.approx_top_words_at(spark, data_dir("sf0.01")).collect()}
+    assert {w for w, n in exact.items() if n >= 0.002 * total} <= set(found)
+    assert all(exact[w] >= 0.0015 * total and abs(n - exact[w]) <= 0.0005 * total for w, n in found.items())

@@ -134,3 +134,20 @@ def test_command_line_runs_a_stream_once(spark, workdir):
     )
     assert done.returncode == 0, done.stderr[-2000:]
     assert sorted(rows(streams.read_word_count(spark, table))) == [("a", 1), ("b", 2)]
+
+
+def test_log_table_keeps_earlier_files_and_stores_each_line_once(spark, workdir):
+    line = 'h - - [01/Jan/2024:00:00:0{} -0400] "GET /x HTTP/1.0" 200 1'
+    for name, values in (("a", [line.format(1), line.format(1), "broken"]), ("b", [line.format(2)])):
+        spark.createDataFrame([(v,) for v in values], "value string").coalesce(1).write.text(os.path.join(workdir, name))
+    for name in ("a", "b", "a"):
+        jobs.load_log_table_job(spark, os.path.join(workdir, name), "k", "t", "parquet", {"root": workdir})
+    stored = rows(spark.read.parquet(os.path.join(workdir, "k", "t")).select("id", "datetime"))
+    assert len(stored) == 3 and len({r[0] for r in stored}) == 3
+
+
+def test_text_output_keeps_the_column_of_a_null(spark, workdir):
+    from kestrel.sources.sinks import sink_tsv
+
+    sink_tsv(spark.createDataFrame([("a", None, "c")], "x string, y string, z string"), os.path.join(workdir, "n"), ["x", "y", "z"])
+    assert rows(spark.read.text(os.path.join(workdir, "n"))) == [("a\t\tc",)]

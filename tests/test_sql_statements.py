@@ -12,7 +12,6 @@ CASES = {
     "word_count_by_file": (words.word_count_by_file_at, words.WORD_COUNT_BY_FILE_SQL),
     "top_words": (words.top_words_at, words.TOP_WORDS_SQL),
     "corpus_word_totals": (words.corpus_word_totals_at, words.CORPUS_WORD_TOTALS_SQL),
-    "approx_top_words": (words.approx_top_words_at, words.APPROX_TOP_WORDS_SQL),
     "parse_json_strict": (comments.parse_json_strict_at, comments.PARSE_JSON_STRICT_SQL),
     "parse_json_rejects": (comments.parse_json_rejects_at, comments.PARSE_JSON_REJECTS_SQL),
     "parse_json_coerce": (comments.parse_json_coerce_at, comments.PARSE_JSON_COERCE_SQL),
@@ -36,6 +35,8 @@ CASES = {
     "parse_access_log": (weblogs.parse_access_log_at, weblogs.PARSE_ACCESS_LOG_SQL),
     "parse_access_log_rejects": (weblogs.parse_access_log_rejects_at, weblogs.PARSE_ACCESS_LOG_REJECTS_SQL),
     "host_request_totals": (weblogs.host_request_totals_at, weblogs.HOST_REQUEST_TOTALS_SQL),
+    "host_path_counts": (weblogs.host_path_counts_at, weblogs.HOST_PATH_COUNTS_SQL),
+    "station_range_histogram": (weather.station_range_histogram_at, weather.STATION_RANGE_HISTOGRAM_SQL),
     "table_host_totals": (weblogs.table_host_totals_at, weblogs.TABLE_HOST_TOTALS_SQL),
     "correlation_moments": (weblogs.correlation_moments_at, weblogs.CORRELATION_MOMENTS_SQL),
     "log_correlation": (weblogs.log_correlation_at, weblogs.LOG_CORRELATION_SQL),

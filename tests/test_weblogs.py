@@ -134,3 +134,36 @@ def test_day_and_time_parsing(spark):
         (None, None),
         (None, None),
     ]
+
+
+def test_log_lines_with_other_white_space_or_a_trailing_return_are_rejected(spark):
+    good = 'h - - [01/Jan/2024:00:00:01 -0400] "GET /x HTTP/1.0" 200 100'
+    lines = [good, good.replace("/x", "/a\u00a0b"), good + "\r", good + "\n", good.replace("200", "\u0662\u0660\u0660")]
+    df = lines_df(spark, lines)
+    assert [r[0] for r in rows(parse_access_log(df))] == [0]
+    assert [r[0] for r in rows(parse_access_log_rejects(df))] == [1, 2, 3, 4]
+
+
+def test_equal_byte_totals_have_no_correlation(spark):
+    sizes = [123456789012, 1]
+    lines = []
+    for h in range(7):
+        lines += [f'h{h} - - [01/Jan/2024:00:00:01 -0400] "GET /x HTTP/1.0" 200 {s}' for s in [sizes[0] - h, h]]
+        lines += [f'h{h} - - [01/Jan/2024:00:00:01 -0400] "GET /x HTTP/1.0" 200 0'] * h
+    df = lines_df(spark, lines)
+    assert rows(weblogs.log_correlation(df)) == [(None, None)]
+    assert [r[2:] for r in rows(weblogs.daily_log_correlation(df))] == [(None, None)]
+    assert rows(weblogs.host_bytes_regression(df))[0][3] is None
+
+
+def test_times_need_valid_seconds(spark):
+    stamps = ["01/Feb/2024:23:59:59", "01/feb/2024:00:00:60", "30/Feb/2024:00:00:00", "1/Mar/2024:24:00:00"]
+    df = lines_df(spark, [f'h - - [{s} -0400] "GET /x HTTP/1.0" 200 1' for s in stamps])
+    assert [str(r[2]) for r in rows(weblogs.log_table_rows(df))] == ["2024-02-01 23:59:59", "None", "None", "None"]
+
+
+def test_sample_does_not_depend_on_the_split(spark):
+    lines = [f'h{i % 50} - - [01/Jan/2024:00:00:01 -0400] "GET /x HTTP/1.0" 200 {i * 7 % 100}' for i in range(2000)]
+    df = lines_df(spark, lines)
+    first = rows(weblogs.sampled_log_correlation(df.repartition(2)))
+    assert first == rows(weblogs.sampled_log_correlation(df.repartition(5))) and 100 < first[0][1] < 300
