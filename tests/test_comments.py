@@ -72,7 +72,7 @@ def test_reject_reasons_cover_every_line_once(spark):
         0: "not_json", 1: "not_json", 2: "not_json", 3: "not_json", 4: "bad_subreddit",
         5: "bad_subreddit", 6: "bad_score", 7: "bad_score", 10: "not_json",
     }
-    assert accepted == {9}
+    assert accepted == {8, 9}
 
 
 def test_subreddit_average_keeps_non_positive_means(spark):
