@@ -11,13 +11,17 @@ threshold; a component is everything reachable over links.
 3. Candidates pass when the sketch of their union says they may be similar, and are then
    compared on their full sets.
 
-Short lists yield all their pairs. A long list (thousands of copies with small edits) is
-compared with one leader at a time; see ``_star_round`` for why no link is lost.
+Short lists yield all their pairs. A long list, such as thousands of copies with small edits, is
+first compared with its most typical member only, which connects nearly all of it. Pairs within a
+component need no comparison any more, so only the few documents outside the list's largest
+component are then compared with the others.
 
 NULL texts and texts without words have an empty set and are linked with nothing. Extra columns
 are ignored. Rows that repeat a doc_id count as one document and each get its result.
 """
 
+import math
+
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -71,24 +75,30 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(full, "doc_id long, shingles array<long>")
 
 
-def _rare_lists(sketches: DataFrame) -> DataFrame:
-    """(list, doc_id): each document under the rarest retained hashes that others retain too.
+def _rare_lists(sketches: DataFrame, threshold: float) -> DataFrame:
+    """(list, doc_id, shared): each document under the rarest retained hashes that others retain too.
 
     Documents that share at least s of r retained hashes share one of the first r - s + 1 in any
     common order; here rare hashes come first. Hashes that nobody else retains take up places
     in that order but make no list.
+
+    The sizes of similar sets differ by the threshold at most, so lists are split by classes of
+    size that grow by this factor, and a document is listed in its own class and the next.
     """
-    rows = sketches.select("doc_id", F.size("sketch").alias("kept"), F.explode("sketch").alias("list"))
+    rows = sketches.select("doc_id", "n", F.size("sketch").alias("kept"), F.explode("sketch").alias("list"))
     common = rows.groupBy("list").agg(F.count("*").alias("df")).where("df > 1")
     shared = rows.join(common, "list").groupBy("doc_id").agg(
-        F.first("kept").alias("kept"), F.sort_array(F.collect_list(F.struct("df", "list"))).alias("lists")
+        F.first("n").alias("n"), F.first("kept").alias("kept"), F.sort_array(F.collect_list(F.struct("df", "list"))).alias("lists")
     )
     places = F.expr(f"kept - CAST(ceil(kept * {SHARED}) AS int) + 1 - (kept - size(lists))")
+    size_class = F.floor(F.log("n") / (-math.log(threshold) * 1.000001))
     return (
         shared.withColumn("places", places)
         .where("places > 0")
-        .select("doc_id", F.explode(F.expr("slice(lists, 1, places)")).alias("l"))
-        .select("l.list", "doc_id")
+        .withColumn("class", size_class)
+        .select("doc_id", "class", F.size("lists").alias("shared"), F.explode(F.expr("slice(lists, 1, places)")).alias("l"))
+        .select("doc_id", "shared", "l.list", F.explode(F.array("class", F.col("class") + 1)).alias("class"))
+        .select(F.xxhash64("list", "class").alias("list"), "doc_id", "shared")
     )
 
 
@@ -114,29 +124,23 @@ def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFram
     )
 
 
-def _star_round(lists: DataFrame, compare, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Compares every member of each list with the list's leader; returns links and what is left.
+def _typical_pairs(lists: DataFrame) -> DataFrame:
+    """(a, b): the most typical member of each list, which shares most of its hashes with others, and every other member."""
+    typical = lists.groupBy("list").agg(F.max(F.struct("shared", (-F.col("doc_id")).alias("least"))).alias("t")).select("list", (-F.col("t.least")).alias("t"))
+    pairs = lists.join(typical, "list").where("doc_id <> t")
+    return pairs.select(F.least("doc_id", "t").alias("a"), F.greatest("doc_id", "t").alias("b")).distinct()
 
-    Members linked to the leader (near) are already connected and need no comparison among
-    themselves. Jaccard distance obeys the triangle inequality, so a member more than twice the
-    allowed distance from the leader (far) can't be linked to a near one. What is left are the
-    pairs among the others, and those between near members and members in the ring between.
-    Only members marked ``lead`` may lead, which ends each list once they are used up.
-    """
-    leader = lists.groupBy("list").agg(F.min(F.when(F.col("lead"), F.col("doc_id"))).alias("a")).where("a IS NOT NULL")
-    stars = materialize(lists.join(leader, "list").where("doc_id <> a"), "stars")
-    found = materialize(compare(stars.select("a", F.col("doc_id").alias("b")).distinct()), "compared")
-    ring = 1 - 2 * (1 - threshold)
-    told = stars.join(found, [stars["a"] == found["a"], stars["doc_id"] == found["b"]], "left").select(
-        "list", "doc_id", "lead",
-        F.expr(f"CASE WHEN both >= {threshold} * all THEN 2 WHEN both >= {ring} * all THEN 1 ELSE 0 END").alias("zone"),
-    )
-    apart = told.where("zone < 2").select("list", "doc_id", "lead")
-    ringed = told.where("zone = 1").select("list").distinct()
-    bridge = told.where("zone > 0").join(ringed, "list").select(
-        F.xxhash64("list", F.lit("ring")).alias("list"), "doc_id", (F.col("lead") & (F.col("zone") == 1)).alias("lead")
-    )
-    return found.where(f"both >= {threshold} * all").select("a", "b"), materialize(apart.unionByName(bridge), "lists")
+
+def _outside_pairs(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """(a, b): in each list, the documents outside its largest component with all of other components."""
+    placed = lists.select("list", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = materialize(placed.select("list", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed")
+    sizes = placed.groupBy("list", "component").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("list").agg(F.max(F.struct("n", "component")).alias("m"), F.count("*").alias("parts")).where("parts > 1")
+    split = placed.join(main.select("list", F.col("m.component").alias("main")), "list")
+    outside = split.where("component <> main").select("list", F.col("doc_id").alias("x"), F.col("component").alias("c"))
+    pairs = outside.join(split, "list").where("component <> c")
+    return pairs.select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -144,18 +148,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     sketches = materialize(_sketches(docs, width), "sketches")
     texts = sketches.where("n > 0")
     alike = materialize(
-        texts.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.min_by("sketch", "doc_id").alias("sketch")), "sets"
+        texts.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.min("n").alias("n"), F.min_by("sketch", "doc_id").alias("sketch")), "sets"
     )
-    one = alike.select(F.col("first").alias("doc_id"), "sketch")
-    lists = materialize(_rare_lists(one), "lists")
+    one = alike.select(F.col("first").alias("doc_id"), "n", "sketch")
+    lists = materialize(_rare_lists(one, threshold), "lists")
     long = lists.groupBy("list").agg(F.count("*").alias("members")).where("members > 1")
     lists = materialize(lists.join(long, "list"), "lists")
 
     candidates = lists.select("doc_id").distinct()
     full = materialize(_sets(docs.join(candidates, "doc_id", "left_semi"), width).dropDuplicates(["doc_id"]), "shingles")
 
-    def compare(pairs: DataFrame) -> DataFrame:
-        return _similar(pairs, one, full)
+    def linked(pairs: DataFrame) -> DataFrame:
+        return _similar(pairs, one, full).where(f"both >= {threshold} * all").select("a", "b")
 
     short = lists.where(f"members <= {SHORT_LIST}")
     pairs = (
@@ -165,13 +169,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
         .select("a", "b")
         .distinct()
     )
-    links = materialize(compare(pairs).where(f"both >= {threshold} * all").select("a", "b"), "links")
-    left = lists.where(f"members > {SHORT_LIST}").select("list", "doc_id", F.lit(True).alias("lead"))
-    while not left.isEmpty():
-        more, left = _star_round(left, compare, threshold)
-        links = links.unionByName(more)
-
-    groups = connected_components(links, "a", "b")
+    long = lists.where(f"members > {SHORT_LIST}")
+    links = materialize(linked(pairs.union(_typical_pairs(long)).distinct()), "links")
+    groups = materialize(connected_components(links, "a", "b"), "groups")
+    bridges = materialize(linked(_outside_pairs(long, groups)), "links")
+    if not bridges.isEmpty():
+        groups = connected_components(links.union(bridges), "a", "b")
     named = alike.select("set_id", "first").join(groups, F.col("first") == F.col("node"), "left").select(
         "set_id", F.coalesce("component", "first").alias("component_id")
     )
