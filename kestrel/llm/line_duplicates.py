@@ -9,7 +9,7 @@ distributed union-find, and one line of each, the first by document and position
 Only built-in functions are used. Exact repeats are one line from the signature on, so a line that
 a third of all documents hold costs as much as any other.
 
-Upper and lower case and white space don't distinguish lines. Lines without a word are left
+White space around a line doesn't distinguish it. Lines without a word are left
 alone and never removed. NULL texts have no lines. Repeated rows hold repeated lines; rows with the
 same doc_id are treated as one document, and rows without one take no part. Extra columns pass through.
 """
@@ -28,10 +28,9 @@ SIGNATURE, RUN = 10, 3
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, line): lines with a word, blanks collapsed, in lower case."""
+    """(doc_id, line_no, line): lines with a word, without white space around them."""
     exploded = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    line = F.lower(F.btrim(F.regexp_replace("raw", r"[\x20\x09-\x0D]+", " ")))
-    return exploded.select("doc_id", "line_no", line.alias("line")).where("line <> ''")
+    return exploded.select("doc_id", "line_no", F.btrim("raw", F.lit(" \t\r\x0b\f")).alias("line")).where("line <> ''")
 
 
 def _bands(lines: DataFrame) -> DataFrame:
