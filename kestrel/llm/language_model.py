@@ -138,7 +138,7 @@ class Automaton:
         return total
 
 
-def _totals(key, questions: pd.DataFrame) -> pd.DataFrame:
+def _totals(key: tuple, questions: pd.DataFrame) -> pd.DataFrame:
     """Adds up what all shards counted for the states of one bucket; answers keep the order of the questions."""
 
     def all_of(column: str, kind) -> np.ndarray:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ ROUNDS = 5
 UNLABELLED_ROWS = 10_000
 # A view hands on labels it gives at least this probability, at most so many of each kind a round.
 SURE, HANDED_ON = 0.98, 500
+# Features of a text.
+TEXT_WIDTH = 11
 # Hash buckets of source and language names.
 NAMES = 64
 # Documents below this probability of being good go. Low, since a good document lost costs more.
@@ -134,10 +137,13 @@ def co_train(labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, unlabelled:
     return QualityModel(views, calibrations, Logistic(both, y[aside]))
 
 
+def _table(rows: list, width: int) -> np.ndarray:
+    return np.array(rows, float).reshape(len(rows), width)
+
+
 def _features(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    text = np.array([text_features(t) for t in batch["text"]], float).reshape(len(batch), -1)
     rows = zip(batch["source"], batch["lang"], batch["n_chars"])
-    return text, np.array([metadata_features(*row) for row in rows], float).reshape(len(batch), -1)
+    return _table([text_features(t) for t in batch["text"]], TEXT_WIDTH), _table([metadata_features(*row) for row in rows], NAMES + 3)
 
 
 def _collected(sample: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
@@ -151,12 +157,13 @@ def _collected(sample: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], np.nda
     columns = ["doc_id", "text", "source", "lang", "n_chars", "label"]
     found = sample.select(columns).mapInPandas(features, "doc_id long, label double, t array<double>, m array<double>").toPandas()
     found = found.sort_values("doc_id", key=lambda ids: [xxhash.xxh3_64_intdigest(str(i)) for i in ids], kind="stable")
-    tables = tuple(np.array(found[c].tolist(), float).reshape(len(found), -1) for c in ("t", "m"))
+    tables = (_table(found["t"].tolist(), TEXT_WIDTH), _table(found["m"].tolist(), NAMES + 3))
     return tables, found["label"].to_numpy(float)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS, unlabelled_rows: int = UNLABELLED_ROWS) -> QualityModel:
     """A model from at most ``rows`` labelled and ``unlabelled_rows`` other documents."""
+    docs = docs.select("doc_id", "text", "source", "lang", "n_chars")
     labelled, y = _collected(labelled_sample(docs, labels, "quality", rows).withColumn("label", F.col("label").cast("double")))
     ids = docs.select("doc_id").where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(unlabelled_rows)
     others = docs.join(F.broadcast(ids.distinct()), "doc_id").withColumn("label", F.lit(None).cast("double"))
@@ -186,9 +193,10 @@ def keep_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def keep(batches):
         for batch in batches:
-            yield batch[shared.value.scores(*_features(batch))[:, 0] >= LEAST_QUALITY]
+            features = _features(batch.select(["text", "source", "lang", "n_chars"]).to_pandas())
+            yield batch.filter(pa.array(shared.value.scores(*features)[:, 0] >= LEAST_QUALITY))
 
-    return docs.mapInPandas(keep, docs.schema)
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def quality_scores_at(spark: SparkSession, folder: str) -> DataFrame:
