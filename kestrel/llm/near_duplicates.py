@@ -131,16 +131,31 @@ def _typical_pairs(lists: DataFrame) -> DataFrame:
     return pairs.select(F.least("doc_id", "t").alias("a"), F.greatest("doc_id", "t").alias("b")).distinct()
 
 
-def _outside_pairs(lists: DataFrame, groups: DataFrame) -> DataFrame:
-    """(a, b): in each list, the documents outside its largest component with all of other components."""
+def _outside_pairs(lists: DataFrame, groups: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """(a, b): in each list, the documents outside its largest component with all of other components.
+
+    Pairs that can't be similar are left out by an exact bound. Shingles that only one of these
+    documents has are in no intersection, so two documents have at most m in common, the smaller
+    count of their other shingles, and at least both sizes less m together. Copies with too many edits
+    of their own are ruled out by this without being compared.
+    """
     placed = lists.select("list", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = materialize(placed.select("list", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed")
     sizes = placed.groupBy("list", "component").agg(F.count("*").alias("n"))
     main = sizes.groupBy("list").agg(F.max(F.struct("n", "component")).alias("m"), F.count("*").alias("parts")).where("parts > 1")
-    split = placed.join(main.select("list", F.col("m.component").alias("main")), "list")
-    outside = split.where("component <> main").select("list", F.col("doc_id").alias("x"), F.col("component").alias("c"))
-    pairs = outside.join(split, "list").where("component <> c")
-    return pairs.select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")).distinct()
+    split = materialize(placed.join(main.select("list", F.col("m.component").alias("main")), "list"), "split")
+
+    involved = sets.join(split.select("doc_id").distinct(), "doc_id", "left_semi")
+    holders = involved.select("doc_id", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    own = holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+    shared = involved.select("doc_id", F.size("shingles").alias("n")).join(own, "doc_id", "left").select(
+        "doc_id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared")
+    )
+    split = materialize(split.join(shared.where(f"shared >= {threshold} * n"), "doc_id"), "split")
+    outside = split.where("component <> main").select("list", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "component", "n", "shared")])
+    possible = f"least(shared, x_shared) >= {threshold} * (n + x_n - least(shared, x_shared))"
+    pairs = outside.join(split, "list").where(f"component <> x_component AND {possible}")
+    return pairs.select(F.least("doc_id", "x_doc_id").alias("a"), F.greatest("doc_id", "x_doc_id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -172,7 +187,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     long = lists.where(f"members > {SHORT_LIST}")
     links = materialize(linked(pairs.union(_typical_pairs(long)).distinct()), "links")
     groups = materialize(connected_components(links, "a", "b"), "groups")
-    bridges = materialize(linked(_outside_pairs(long, groups)), "links")
+    bridges = materialize(linked(_outside_pairs(long, groups, full, threshold)), "links")
     if not bridges.isEmpty():
         groups = connected_components(links.union(bridges), "a", "b")
     named = alike.select("set_id", "first").join(groups, F.col("first") == F.col("node"), "left").select(
