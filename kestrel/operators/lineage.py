@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+# Session setting: shuffle files of a query are deleted when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names (``spark.checkpoint.dir``), if any."""
@@ -35,7 +38,8 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     the planner sees its real size (so a small result is broadcast). A plain
     ``checkpoint()`` stores rows without column compression. The copy lives as long
     as the Spark application, since results read from it lazily; the file system
-    deletes it when the application ends. Without a checkpoint folder the rows are
+    deletes it when the application ends. Shuffle files of the job are deleted as soon as the
+    rows are written, so long chains of stages need no more disk than their largest. Without a checkpoint folder the rows are
     persisted to memory and disk instead; a lost block is then recomputed from the
     lineage, which stays correct but costs more.
     """
@@ -43,7 +47,12 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     base = checkpoint_dir(spark)
     if base:
         path = os.path.join(base, f"kestrel-{name}-{uuid.uuid4().hex}")
-        df.write.parquet(path)
+        before = spark.conf.get(SHUFFLE_CLEANUP)
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
         _delete_at_exit(spark, path)
         return spark.read.schema(df.schema).parquet(path)
     log.warning("spark.checkpoint.dir is not set; persisting instead of checkpointing")
