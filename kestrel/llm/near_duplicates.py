@@ -62,8 +62,8 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(sketch, "doc_id long, n long, set_id binary, sketch array<long>")
 
 
-def _sets(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, shingles): the full sets."""
+def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """(doc_id, shingles): the full sets of the documents in ``ids``, which may repeat."""
 
     def full(batches):
         hashes = WordHashes()
@@ -72,7 +72,9 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
                 {"doc_id": batch["doc_id"], "shingles": [shingle_set(hashes.of(text), width) for text in batch["text"]]}
             )
 
-    return docs.select("doc_id", "text").mapInPandas(full, "doc_id long, shingles array<long>")
+    wanted = materialize(ids.distinct(), "ids")
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return materialize(texts.mapInPandas(full, "doc_id long, shingles array<long>"), "shingles")
 
 
 def _rare_lists(sketches: DataFrame, threshold: float) -> DataFrame:
@@ -102,26 +104,22 @@ def _rare_lists(sketches: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b, similarity) of the distinct ``pairs``; those the sketches rule out are left out."""
+def _possible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) that their sketches don't rule out."""
     a = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sa"))
     b = sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sb"))
     union = F.expr(f"slice(sort_array(array_union(sa, sb)), 1, {SKETCH})")
-    possible = (
-        pairs.join(a, "a")
-        .join(b, "b")
-        .withColumn("u", union)
-        .where(F.expr(f"size(array_intersect(array_intersect(u, sa), sb)) >= {LOWEST_ESTIMATE} * size(u)"))
-        .select("a", "b")
-    )
+    estimated = pairs.join(a, "a").join(b, "b").withColumn("u", union)
+    return estimated.where(F.expr(f"size(array_intersect(array_intersect(u, sa), sb)) >= {LOWEST_ESTIMATE} * size(u)")).select("a", "b")
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, width: int, threshold: float) -> DataFrame:
+    """The ``pairs`` (a, b) whose full sets reach the threshold. Only documents in a pair get their set built again."""
+    sets = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), width)
     a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("fa"))
     b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("fb"))
-    return (
-        possible.join(a, "a")
-        .join(b, "b")
-        .withColumn("both", F.size(F.array_intersect("fa", "fb")))
-        .select("a", "b", "both", (F.size("fa") + F.size("fb") - F.col("both")).alias("all"))
-    )
+    compared = pairs.join(a, "a").join(b, "b").withColumn("both", F.size(F.array_intersect("fa", "fb")))
+    return compared.where(f"both >= {threshold} * (size(fa) + size(fb) - both)").select("a", "b")
 
 
 def _typical_pairs(lists: DataFrame) -> DataFrame:
@@ -131,7 +129,7 @@ def _typical_pairs(lists: DataFrame) -> DataFrame:
     return pairs.select(F.least("doc_id", "t").alias("a"), F.greatest("doc_id", "t").alias("b")).distinct()
 
 
-def _outside_pairs(lists: DataFrame, groups: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _outside_pairs(lists: DataFrame, groups: DataFrame, docs: DataFrame, width: int, threshold: float) -> DataFrame:
     """(a, b): in each list, the documents outside its largest component with all of other components.
 
     Pairs that can't be similar are left out by an exact bound. Shingles that only one of these
@@ -145,7 +143,7 @@ def _outside_pairs(lists: DataFrame, groups: DataFrame, sets: DataFrame, thresho
     main = sizes.groupBy("list").agg(F.max(F.struct("n", "component")).alias("m"), F.count("*").alias("parts")).where("parts > 1")
     split = materialize(placed.join(main.select("list", F.col("m.component").alias("main")), "list"), "split")
 
-    involved = sets.join(split.select("doc_id").distinct(), "doc_id", "left_semi")
+    involved = _sets(docs, split.select("doc_id"), width)
     holders = involved.select("doc_id", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
     own = holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
     shared = involved.select("doc_id", F.size("shingles").alias("n")).join(own, "doc_id", "left").select(
@@ -170,12 +168,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     long = lists.groupBy("list").agg(F.count("*").alias("members")).where("members > 1")
     lists = materialize(lists.join(long, "list"), "lists")
 
-    candidates = lists.select("doc_id").distinct()
-    full = materialize(_sets(docs.join(candidates, "doc_id", "left_semi"), width).dropDuplicates(["doc_id"]), "shingles")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        return _similar(pairs, one, full).where(f"both >= {threshold} * all").select("a", "b")
-
     short = lists.where(f"members <= {SHORT_LIST}")
     pairs = (
         short.select("list", F.col("doc_id").alias("a"))
@@ -185,11 +177,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
         .distinct()
     )
     long = lists.where(f"members > {SHORT_LIST}")
-    links = materialize(linked(pairs.union(_typical_pairs(long)).distinct()), "links")
+    pairs = materialize(_possible(pairs.union(_typical_pairs(long)).distinct(), one), "pairs")
+    links = materialize(_linked(pairs, docs, width, threshold), "links")
     groups = materialize(connected_components(links, "a", "b"), "groups")
-    bridges = materialize(linked(_outside_pairs(long, groups, full, threshold)), "links")
-    if not bridges.isEmpty():
-        groups = connected_components(links.union(bridges), "a", "b")
+    pairs = materialize(_possible(_outside_pairs(long, groups, docs, width, threshold), one), "pairs")
+    if not pairs.isEmpty():
+        groups = connected_components(links.union(_linked(pairs, docs, width, threshold)), "a", "b")
     named = alike.select("set_id", "first").join(groups, F.col("first") == F.col("node"), "left").select(
         "set_id", F.coalesce("component", "first").alias("component_id")
     )
