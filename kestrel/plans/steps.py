@@ -195,11 +195,20 @@ def seed_distances_at(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def explode_neighbors_at(spark: SparkSession, folder: str) -> DataFrame:
+def edge_list_at(spark: SparkSession, folder: str) -> DataFrame:
     """(src, dst): one row per neighbour entry of every adjacency line (the edge list)."""
     return _adjacency(spark, folder).select(F.col("node").alias("src"), F.explode("neighbors").alias("dst"))
 
 
+def explode_neighbors_at(spark: SparkSession, folder: str) -> DataFrame:
+    """(node, predecessor, distance): one candidate per out-edge of every reached node, one hop farther than it."""
+    adj = _adjacency(spark, folder)
+    reached = graph.bfs_distances(adj, graph.DEFAULT_SOURCE).select("node", "distance")
+    return adj.join(reached, "node").select(
+        F.explode("neighbors").alias("node"), F.col("node").alias("predecessor"), (F.col("distance") + 1).alias("distance")
+    )
+
+
 def bfs_early_stop_at(spark: SparkSession, folder: str) -> DataFrame:
     """(node, predecessor, distance): the nodes reached when the search stops after the round
     that reaches the destination."""
@@ -318,7 +327,12 @@ SEED_DISTANCES_SQL = f"""
     FROM ({graph.PARSE_ADJACENCY_SQL})
 """
 
-EXPLODE_NEIGHBORS_SQL = f"SELECT node AS src, unnest(neighbors) AS dst FROM ({graph.PARSE_ADJACENCY_SQL})"
+EDGE_LIST_SQL = f"SELECT node AS src, unnest(neighbors) AS dst FROM ({graph.PARSE_ADJACENCY_SQL})"
+
+EXPLODE_NEIGHBORS_SQL = f"""
+    SELECT unnest(a.neighbors) AS node, a.node AS predecessor, d.distance + 1 AS distance
+    FROM ({graph.PARSE_ADJACENCY_SQL}) AS a JOIN ({graph.BFS_DISTANCES_SQL}) AS d ON a.node = d.node
+"""
 
 JOIN_STATE_ADJACENCY_SQL = f"""
     SELECT a.node, d.predecessor, d.distance, a.neighbors

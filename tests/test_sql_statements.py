@@ -57,7 +57,7 @@ CASES = {
 # The single steps of the jobs.
 for _name in (
     "project_columns", "derive_columns", "filter_quality_flag", "filter_observation_type", "filter_content_pages",
-    "filter_positive_average", "seed_distances", "explode_neighbors", "join_state_adjacency", "lookup_by_key",
+    "filter_positive_average", "seed_distances", "edge_list", "explode_neighbors", "join_state_adjacency", "lookup_by_key",
     "sum_by_key", "argmin_by_key", "global_count", "sort_by_key", "union_all", "fn_lower", "fn_split_whitespace",
     "fn_split_regex", "fn_regex_capture", "fn_startswith", "fn_replace", "fn_format", "fn_cast", "fn_arithmetic",
     "fn_power", "fn_round", "fn_array_access", "fn_array_build", "fn_struct", "bfs_early_stop",
