@@ -11,7 +11,8 @@ threshold; a component is everything reachable over links.
 3. Candidates pass when the sketch of their union says they may be similar, and are then
    compared on their full sets.
 
-Short lists yield all their pairs. A long list, such as thousands of copies with small edits, is
+Short lists yield all their pairs but those whose sketches differ too much, as the parity maps that
+the lists carry show. A long list, such as thousands of copies with small edits, is
 first compared with its most typical member only, which connects nearly all of it. Pairs within a
 component need no comparison any more, so only the few documents outside the list's largest
 component are then compared with the others.
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
-from kestrel.llm.shingles import WordHashes, shingle_set
+from kestrel.llm.shingles import WordHashes, parity_map, places_apart, shingle_set
 from kestrel.operators.lineage import materialize
 from kestrel.sources.tables import read_table
 
@@ -44,7 +45,10 @@ LOWEST_ESTIMATE = 0.5
 
 
 def _sketches(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, n, set_id, sketch) per document; ``set_id`` is a 128-bit hash of the whole set."""
+    """(doc_id, n, set_id, sketch, parity) per document.
+
+    ``set_id`` is a 128-bit hash of the whole set, ``parity`` the parity map of the sketch.
+    """
 
     def sketch(batches):
         hashes = WordHashes()
@@ -56,25 +60,25 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
                     "n": [len(s) for s in sets],
                     "set_id": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
                     "sketch": [s[:SKETCH] for s in sets],
+                    "parity": [parity_map(s[:SKETCH]) for s in sets],
                 }
             )
 
-    return docs.select("doc_id", "text").mapInPandas(sketch, "doc_id long, n long, set_id binary, sketch array<long>")
+    return docs.select("doc_id", "text").mapInPandas(sketch, "doc_id long, n long, set_id binary, sketch array<long>, parity array<long>")
 
 
 def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """(doc_id, shingles): the full sets of the documents in ``ids``, which may repeat."""
+    """(doc_id, shingles, parity): the full sets of the documents in ``ids``, which may repeat, and their parity maps."""
 
     def full(batches):
         hashes = WordHashes()
         for batch in batches:
-            yield pd.DataFrame(
-                {"doc_id": batch["doc_id"], "shingles": [shingle_set(hashes.of(text), width) for text in batch["text"]]}
-            )
+            sets = [shingle_set(hashes.of(text), width) for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": sets, "parity": [parity_map(s) for s in sets]})
 
     wanted = materialize(ids.distinct(), "ids")
     texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return materialize(texts.mapInPandas(full, "doc_id long, shingles array<long>"), "shingles")
+    return materialize(texts.mapInPandas(full, "doc_id long, shingles array<long>, parity array<long>"), "shingles")
 
 
 def _rare_lists(sketches: DataFrame, threshold: float) -> DataFrame:
@@ -122,6 +126,20 @@ def _linked(pairs: DataFrame, docs: DataFrame, width: int, threshold: float) ->
     return compared.where(f"both >= {threshold} * (size(fa) + size(fb) - both)").select("a", "b")
 
 
+def _short_pairs(short: DataFrame, sketches: DataFrame) -> DataFrame:
+    """(a, b): the pairs within each of the ``short`` lists whose sketches may share enough.
+
+    Most documents that meet here merely have a rare shingle in common. Similar ones share the
+    part ``SHARED`` of their retained hashes, so that the maps of their sketches can't differ in more
+    places than the other hashes of both.
+    """
+    members = short.join(sketches.select("doc_id", F.size("sketch").alias("kept"), "parity"), "doc_id")
+    x, y = (members.select("list", *[F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "kept", "parity")]) for side in "xy")
+    near = f"{places_apart('x_parity', 'y_parity')} <= (1 - {SHARED}) * (x_kept + y_kept)"
+    met = x.join(y, (x["list"] == y["list"]) & F.expr(f"x_doc_id < y_doc_id AND {near}"))
+    return met.select(F.col("x_doc_id").alias("a"), F.col("y_doc_id").alias("b")).distinct()
+
+
 def _typical_pairs(lists: DataFrame) -> DataFrame:
     """(a, b): the most typical member of each list, which shares most of its hashes with others, and every other member."""
     typical = lists.groupBy("list").agg(F.max(F.struct("shared", (-F.col("doc_id")).alias("least"))).alias("t")).select("list", (-F.col("t.least")).alias("t"))
@@ -134,8 +152,10 @@ def _outside_pairs(lists: DataFrame, groups: DataFrame, docs: DataFrame, width:
 
     Pairs that can't be similar are left out by an exact bound. Shingles that only one of these
     documents has are in no intersection, so two documents have at most m in common, the smaller
-    count of their other shingles, and at least both sizes less m together. Copies with too many edits
-    of their own are ruled out by this without being compared.
+    count of their other shingles, and at least both sizes less m together. The parity maps of two
+    sets bound from below how many shingles only one of them has, which is at most the part
+    (1 - threshold) / (1 + threshold) of both sizes for similar ones. Copies with too many edits of
+    their own are ruled out by this without being compared.
     """
     placed = lists.select("list", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = materialize(placed.select("list", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed")
@@ -146,13 +166,14 @@ def _outside_pairs(lists: DataFrame, groups: DataFrame, docs: DataFrame, width:
     involved = _sets(docs, split.select("doc_id"), width)
     holders = involved.select("doc_id", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
     own = holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
-    shared = involved.select("doc_id", F.size("shingles").alias("n")).join(own, "doc_id", "left").select(
-        "doc_id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared")
+    shared = involved.select("doc_id", "parity", F.size("shingles").alias("n")).join(own, "doc_id", "left").select(
+        "doc_id", "parity", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared")
     )
     split = materialize(split.join(shared.where(f"shared >= {threshold} * n"), "doc_id"), "split")
-    outside = split.where("component <> main").select("list", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "component", "n", "shared")])
+    outside = split.where("component <> main").select("list", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "component", "n", "shared", "parity")])
     possible = f"least(shared, x_shared) >= {threshold} * (n + x_n - least(shared, x_shared))"
-    pairs = outside.join(split, "list").where(f"component <> x_component AND {possible}")
+    near = f"(1 + {threshold}) * {places_apart('parity', 'x_parity')} <= (1 - {threshold}) * (n + x_n)"
+    pairs = outside.join(split, "list").where(f"component <> x_component AND {possible} AND {near}")
     return pairs.select(F.least("doc_id", "x_doc_id").alias("a"), F.greatest("doc_id", "x_doc_id").alias("b")).distinct()
 
 
@@ -161,21 +182,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     sketches = materialize(_sketches(docs, width), "sketches")
     texts = sketches.where("n > 0")
     alike = materialize(
-        texts.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.min("n").alias("n"), F.min_by("sketch", "doc_id").alias("sketch")), "sets"
+        texts.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.min("n").alias("n"), F.min_by("sketch", "doc_id").alias("sketch"), F.min_by("parity", "doc_id").alias("parity")),
+        "sets",
     )
-    one = alike.select(F.col("first").alias("doc_id"), "n", "sketch")
+    one = alike.select(F.col("first").alias("doc_id"), "n", "sketch", "parity")
     lists = materialize(_rare_lists(one, threshold), "lists")
     long = lists.groupBy("list").agg(F.count("*").alias("members")).where("members > 1")
     lists = materialize(lists.join(long, "list"), "lists")
 
-    short = lists.where(f"members <= {SHORT_LIST}")
-    pairs = (
-        short.select("list", F.col("doc_id").alias("a"))
-        .join(short.select("list", F.col("doc_id").alias("b")), "list")
-        .where("a < b")
-        .select("a", "b")
-        .distinct()
-    )
+    pairs = _short_pairs(lists.where(f"members <= {SHORT_LIST}"), one)
     long = lists.where(f"members > {SHORT_LIST}")
     pairs = materialize(_possible(pairs.union(_typical_pairs(long)).distinct(), one), "pairs")
     links = materialize(_linked(pairs, docs, width, threshold), "links")

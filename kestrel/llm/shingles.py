@@ -41,3 +41,22 @@ def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
     for i in range(min(width, len(words))):
         found = mix(found + words[i : i + runs] + np.uint64(0x9E3779B97F4A7C15))
     return np.unique((found >> np.uint64(1)).astype(np.int64))
+
+
+# Bits of a parity map.
+PARITY_BITS = 512
+
+
+def parity_map(hashes: np.ndarray) -> np.ndarray:
+    """Whether an odd number of ``hashes`` falls on each of 512 places, packed into 64-bit integers.
+
+    Each hash that only one of two sets holds turns one place over, so the maps of two sets
+    differ in no more places than the sets differ in hashes.
+    """
+    odd = np.bincount(hashes & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def places_apart(left: str, right: str) -> str:
+    """SQL for the number of places in which two parity maps differ."""
+    return "(" + " + ".join(f"bit_count({left}[{i}] ^ {right}[{i}])" for i in range(PARITY_BITS // 64)) + ")"

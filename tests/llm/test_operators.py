@@ -19,6 +19,7 @@ from kestrel.llm.near_duplicates import keep_one_of_each, near_duplicates
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.quality_classifier import fit_quality, keep_quality, score_quality
 from kestrel.llm.quality_rules import BASE_RULES, STYLE_RULES, cascade, keep_good, quality_measures
+from kestrel.llm.shingles import parity_map
 from kestrel.llm.toxicity import ToxicityModel, fit_toxicity, maximal_segments, score_toxicity
 from kestrel.llm.top_k import top_k, whole_vectors
 from kestrel.llm.url_filters import judge, page_links
@@ -79,6 +80,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert rows(near_duplicates(documents(spark, []))) == []
 
 
+def test_parity_maps_differ_in_no_more_places_than_the_sets():
+    r = np.random.default_rng(1)
+    for size, changed in ((0, 0), (0, 3), (5, 1), (200, 30), (200, 0), (5000, 900)):
+        a = r.integers(0, 2**63 - 1, size)
+        b = np.concatenate([a[changed:], r.integers(0, 2**63 - 1, changed)])
+        apart = int(np.bitwise_count(parity_map(a) ^ parity_map(b)).sum())
+        assert apart <= len({*a.tolist()} ^ {*b.tolist()}) and (apart > 0 or changed == 0)
+
+
 def test_repeated_lines_exact_and_edited(spark):
     line = prose(3, 40)
     texts = [f"{line}\n\nown {prose(4, 20)}", f"other {prose(5, 20)}\n {line} ", line, line.replace(" ", " x", 1), None, "", "\n \n"]
