@@ -85,7 +85,7 @@ def test_parity_maps_differ_in_no_more_places_than_the_sets():
     for size, changed in ((0, 0), (0, 3), (5, 1), (200, 30), (200, 0), (5000, 900)):
         a = r.integers(0, 2**63 - 1, size)
         b = np.concatenate([a[changed:], r.integers(0, 2**63 - 1, changed)])
-        apart = int(np.bitwise_count(parity_map(a) ^ parity_map(b)).sum())
+        apart = int(np.bitwise_count((parity_map(a) ^ parity_map(b)).view(np.uint64)).sum())
         assert apart <= len({*a.tolist()} ^ {*b.tolist()}) and (apart > 0 or changed == 0)
 
 
