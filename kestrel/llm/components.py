@@ -19,11 +19,11 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     Repeated links and self-links are allowed; links with a NULL end are ignored. No links give
     an empty table.
     """
-    found = links.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    ends = links.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    # Written once with the self-links, which are read again at the end.
+    found = materialize(ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     alone = found.where("a = b").select(F.col("a").alias("node"))
-    down = materialize(
-        found.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
-    )
+    down = found.where("a <> b")
     before = None
     while True:
         both = down.unionByName(down.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -2,9 +2,10 @@
 
 Each line gets a signature from its character shingles: eight characters from the start of every
 word on, hashed. Lines that are alike share runs of neighbours among their smallest hashes, so
-each such run is a band, and lines of one band are candidates. Candidates are compared with the
-band's first line on all their shingles of five characters. Similar lines form components by
-distributed union-find, and one line of each, the first by document and position, stays.
+each such run is a band, and lines of one band are candidates. In short bands all lines are compared
+with each other, in long ones with two of the band's lines, on all their shingles of five characters.
+Similar lines form components by distributed union-find, and one line of each, the first by document
+and position, stays.
 
 Only built-in functions are used. Exact repeats are one line from the signature on, so a line that
 a third of all documents hold costs as much as any other.
@@ -25,6 +26,8 @@ from kestrel.sources.tables import read_table
 ANCHORED, COMPARED = 8, 5
 # Smallest hashes that make bands, and the length of a band's run.
 SIGNATURE, RUN = 10, 3
+# Bands up to this number of distinct lines yield all their pairs.
+SHORT_BAND = 12
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -43,6 +46,18 @@ def _bands(lines: DataFrame) -> DataFrame:
     return bound.select("doc_id", "line_no", "node", F.expr(runs).alias("bands"))
 
 
+def _candidates(signed: DataFrame) -> DataFrame:
+    """(a, b): pairs of different lines, by their hashes, that share a band."""
+    members = signed.select("node", "bands").distinct().select("node", F.explode("bands").alias("band"))
+    bands = members.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("n")).where("n > 1")
+    shared = materialize(members.join(bands, "band"), "bands")
+    short = shared.where(f"n <= {SHORT_BAND}")
+    pairs = short.select("band", F.col("node").alias("a")).join(short.select("band", F.col("node").alias("b")), "band").where("a < b")
+    long = shared.where(f"n > {SHORT_BAND}").select("node", F.explode(F.array("first", "last")).alias("end")).where("node <> end")
+    ends = long.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b"))
+    return pairs.select("a", "b").union(ends).distinct()
+
+
 def _shingles(line: str) -> str:
     return f"regexp_extract_all({line}, '(?s)(?=(.{{{COMPARED}}}))', 1)"
 
@@ -59,19 +74,17 @@ def _similar(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
     possible = pairs.join(a, "a").join(b, "b").where(
         f"least(length(line_a), length(line_b)) + {COMPARED} >= {threshold} * greatest(length(line_a), length(line_b)) - {COMPARED}"
     )
-    sets = possible.select("a", "b", F.expr(_shingles("line_a")).alias("x"), F.expr(_shingles("line_b")).alias("y"))
-    sets = sets.select("a", "b", F.explode(F.array(F.struct("x", "y"))).alias("s"))
-    common = sets.select("a", "b", F.size(F.array_intersect("s.x", "s.y")).alias("both"), F.size(F.array_union("s.x", "s.y")).alias("all"))
-    return common.where(f"all > 0 AND both >= {threshold} * all").select("a", "b")
+    # Each step is bound by a generator, so that the filter doesn't compute it again for each of its terms.
+    sets = possible.select("a", "b", F.expr(f"explode(array(struct({_shingles('line_a')} AS x, {_shingles('line_b')} AS y)))").alias("s"))
+    sizes = sets.select("a", "b", F.expr("explode(array(struct(size(array_intersect(s.x, s.y)) AS both, size(array_union(s.x, s.y)) AS all)))").alias("n"))
+    return sizes.where(f"n.all > 0 AND n.both >= {threshold} * n.all").select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(doc_id, line_no, first_doc_id, first_line_no): every line to remove and the line that stays for it."""
     lines = lines_of(docs)
     signed = materialize(_bands(lines), "signatures")
-    members = signed.select("node", F.explode("bands").alias("band"))
-    bands = members.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("band", "a")
-    pairs = materialize(members.join(bands, "band").where("node <> a").select("a", F.col("node").alias("b")).distinct(), "pairs")
+    pairs = materialize(_candidates(signed), "pairs")
     groups = connected_components(_similar(pairs, lines, threshold), "a", "b")
     placed = signed.select("doc_id", "line_no", "node").join(groups, "node", "left").select(
         "doc_id", "line_no", F.coalesce("component", "node").alias("component")
