@@ -2,10 +2,11 @@
 
 Each line gets a signature from its character shingles: eight characters from the start of every
 word on, hashed. Lines that are alike share runs of neighbours among their smallest hashes, so
-each such run is a band, and lines of one band are candidates. In short bands all lines are compared
-with each other, in long ones with two of the band's lines, on all their shingles of five characters.
-Similar lines form components by distributed union-find, and one line of each, the first by document
-and position, stays.
+each such run is a band, and lines of one band are candidates, compared on all their shingles of
+five characters. In short bands all lines are compared with each other, in long ones with the band's most
+typical line, which connects most of them. Where a long band still has lines of several components, an
+exact join on their rarest shingles finds every similar pair that is left. Similar lines form components by
+distributed union-find, and one line of each, the first by document and position, stays.
 
 Only built-in functions are used. Exact repeats are one line from the signature on, so a line that
 a third of all documents hold costs as much as any other.
@@ -46,29 +47,67 @@ def _bands(lines: DataFrame) -> DataFrame:
     return bound.select("doc_id", "line_no", "node", F.expr(runs).alias("bands"))
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
-    """(a, b): pairs of different lines, by their hashes, that share a band."""
-    members = signed.select("node", "bands").distinct().select("node", F.explode("bands").alias("band"))
-    bands = members.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("n")).where("n > 1")
-    shared = materialize(members.join(bands, "band"), "bands")
-    short = shared.where(f"n <= {SHORT_BAND}")
+def _shared_bands(signed: DataFrame) -> DataFrame:
+    """(band, node, n): the different lines of each band with more than one, and their number."""
+    members = signed.select("node", "bands").distinct().select("node", F.explode("bands").alias("band")).distinct()
+    return members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
+
+
+def _candidates(shared: DataFrame) -> DataFrame:
+    """(a, b): all pairs of lines in short bands; in long ones the line that is in most long bands with every other."""
+    short, long = shared.where(f"n <= {SHORT_BAND}"), shared.where(f"n > {SHORT_BAND}")
     pairs = short.select("band", F.col("node").alias("a")).join(short.select("band", F.col("node").alias("b")), "band").where("a < b")
-    long = shared.where(f"n > {SHORT_BAND}").select("node", F.explode(F.array("first", "last")).alias("end")).where("node <> end")
-    ends = long.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b"))
-    return pairs.select("a", "b").union(ends).distinct()
+    often = long.join(long.groupBy("node").agg(F.count("*").alias("often")), "node")
+    typical = often.groupBy("band").agg(F.max(F.struct("often", "node")).alias("t")).select("band", F.col("t.node").alias("t"))
+    spokes = long.join(typical, "band").where("node <> t").select(F.least("node", "t").alias("a"), F.greatest("node", "t").alias("b"))
+    return pairs.select("a", "b").union(spokes).distinct()
+
+
+def _split(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """(node): the lines of long bands that hold lines of several components."""
+    long = shared.where(f"n > {SHORT_BAND}").join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+    split = long.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return long.join(split, "band", "left_semi").select("node").distinct()
+
+
+def _rest(nodes: DataFrame, groups: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+    """(a, b): pairs among ``nodes`` of different components, with all those that reach the threshold.
+
+    In any common order of shingles, here the rarest first, the first one that two lines share has all
+    their common ones from there on. So it stands early enough in both for the rest to reach the threshold,
+    and lines need to be listed under their first shingles only.
+    """
+    texts = _texts(lines, nodes)
+    sets = texts.select("node", F.explode(F.expr(f"array_distinct({_shingles('line')})")).alias("s")).select("node", F.xxhash64("s").alias("s"))
+    sets = materialize(sets, "sets")
+    common = sets.groupBy("s").agg(F.count("*").alias("df")).where("df > 1")
+    sizes = sets.groupBy("node").agg(F.count("*").alias("size"))
+    ordered = sets.join(common, "s").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("df", "s"))).alias("order")).join(sizes, "node")
+    # Shingles of one line only come first; ``rest`` counts the shingles from the listed one on.
+    first = ordered.select("node", "size", F.size("order").alias("shared"), F.posexplode("order").alias("place", "o")).select(
+        "node", "size", "o.s", (F.col("shared") - F.col("place")).alias("rest")
+    )
+    placed = first.where(f"rest >= {threshold} * size").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    listed = materialize(placed, "listed")
+    a, b = (listed.select("s", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "rest", "component")]) for x in "ab")
+    reach = f"(1 + {threshold}) * least(rest_a, rest_b) >= {threshold} * (size_a + size_b)"
+    met = a.join(b, (a["s"] == b["s"]) & F.expr(f"node_a < node_b AND component_a <> component_b AND {reach}"))
+    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def _shingles(line: str) -> str:
     return f"regexp_extract_all({line}, '(?s)(?=(.{{{COMPARED}}}))', 1)"
 
 
+def _texts(lines: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, line): the different lines whose hashes are in ``nodes``."""
+    found = lines.select(F.xxhash64("line").alias("node"), "line").join(nodes, "node", "left_semi")
+    return materialize(found.groupBy("node").agg(F.min("line").alias("line")), "lines")
+
+
 def _similar(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
     """The ``pairs`` (a, b) of line hashes whose lines reach the threshold on their full shingle sets."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = materialize(
-        lines.select(F.xxhash64("line").alias("node"), "line").join(nodes, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line")),
-        "lines",
-    )
+    texts = _texts(lines, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     a, b = (texts.select(F.col("node").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
     # Similar lines have similar lengths, which most candidates that merely share common words don't.
     possible = pairs.join(a, "a").join(b, "b").where(
@@ -84,8 +123,14 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(doc_id, line_no, first_doc_id, first_line_no): every line to remove and the line that stays for it."""
     lines = lines_of(docs)
     signed = materialize(_bands(lines), "signatures")
-    pairs = materialize(_candidates(signed), "pairs")
-    groups = connected_components(_similar(pairs, lines, threshold), "a", "b")
+    shared = materialize(_shared_bands(signed), "bands")
+    pairs = materialize(_candidates(shared), "pairs")
+    links = materialize(_similar(pairs, lines, threshold), "links")
+    groups = materialize(connected_components(links, "a", "b"), "groups")
+    split = materialize(_split(shared, groups), "split")
+    if not split.isEmpty():
+        pairs = materialize(_rest(split, groups, lines, threshold), "pairs")
+        groups = connected_components(links.union(_similar(pairs, lines, threshold)), "a", "b")
     placed = signed.select("doc_id", "line_no", "node").join(groups, "node", "left").select(
         "doc_id", "line_no", F.coalesce("component", "node").alias("component")
     )

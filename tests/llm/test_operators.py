@@ -99,6 +99,35 @@ def test_repeated_lines_exact_and_edited(spark):
     assert rows(repeated_lines(documents(spark, []))) == []
 
 
+def lines_left(lines: list[str]) -> int:
+    """Components of different lines by brute force."""
+    sets = [{x[i : i + 5] for i in range(len(x) - 4)} for x in lines]
+    parent = list(range(len(lines)))
+
+    def root(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if len(a & b) >= 0.8 * len(a | b) > 0:
+                parent[root(i)] = root(j)
+    return sum(parent[i] == i for i in range(len(lines)))
+
+
+def test_lines_of_long_bands_equal_brute_force(spark):
+    r, notice = random.Random(4), prose(8, 16).split(" ")
+    lines = set()
+    for _ in range(250):
+        words = list(notice)
+        for place in (5, 11):
+            words[place] = "".join(r.choices("abcdefgh", k=3))
+        lines.add(" ".join(words))
+    lines = sorted(lines)
+    assert len(lines) - repeated_lines(documents(spark, lines)).count() == lines_left(lines) == 2
+
+
 def test_quality_measures_and_order_free_cascade(spark):
     texts = [*ODD, prose(1, 50), "a b c d e " * 10, "x### " * 40 + prose(2, 40), "a\nb\na\n\n" + prose(3, 20)]
     found = {r.doc_id: r for r in quality_measures(documents(spark, texts)).collect()}
