@@ -2,11 +2,14 @@
 
 Each line gets a signature from its character shingles: eight characters from the start of every
 word on, hashed. Lines that are alike share runs of neighbours among their smallest hashes, so
-each such run is a band, and lines of one band are candidates, compared on all their shingles of
-five characters. In short bands all lines are compared with each other, in long ones with the band's most
-typical line, which connects most of them. Where a long band still has lines of several components, an
-exact join on their rarest shingles finds every similar pair that is left. Similar lines form components by
-distributed union-find, and one line of each, the first by document and position, stays.
+each such run is a band. Lines of few words, such as headings, URLs and scripts without blanks, have
+too few of these shingles; they get further bands from the shingles at every character.
+
+Lines of one band are candidates, compared on all their shingles of five characters. In short bands
+all lines are compared with each other, in long ones with the band's most typical line, which connects
+most of them. For lines of few words, and where a long band still has lines of several components, an
+exact join on their rarest shingles finds every similar pair that is left. Similar lines form
+components by distributed union-find, and one line of each, the first by document and position, stays.
 
 Only built-in functions are used. Exact repeats are one line from the signature on, so a line that
 a third of all documents hold costs as much as any other.
@@ -27,8 +30,12 @@ from kestrel.sources.tables import read_table
 ANCHORED, COMPARED = 8, 5
 # Smallest hashes that make bands, and the length of a band's run.
 SIGNATURE, RUN = 10, 3
+# The same for the shingles at every character of a line of few words.
+SHORT_RUN = 2
 # Bands up to this number of distinct lines yield all their pairs.
 SHORT_BAND = 12
+# Lines with fewer blanks than this have few words.
+FEW_BLANKS = 12
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -37,14 +44,26 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return exploded.select("doc_id", "line_no", F.btrim("raw", F.lit(" \t\r\x0b\f")).alias("line")).where("line <> ''")
 
 
+def _few_words(line: str) -> str:
+    return f"length({line}) - length(replace({line}, ' ', '')) < {FEW_BLANKS}"
+
+
 def _bands(lines: DataFrame) -> DataFrame:
-    """(doc_id, line_no, node, bands): the line's hash and the hashes of its bands."""
+    """(doc_id, line_no, node, few, bands): the line's hash, whether it has few words, and the hashes of its bands."""
+
+    def smallest(shingles):
+        return F.slice(F.sort_array(F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))), 1, SIGNATURE)
+
+    def runs(of: str, length: int) -> str:
+        return f"transform(sequence(1, greatest(1, size({of}) - {length} + 1)), i -> xxhash64(slice({of}, i, {length})))"
+
     anchored = F.regexp_extract_all("line", F.lit(f"(?s)(?:^| )(?=(.{{1,{ANCHORED}}}))"), F.lit(1))
-    smallest = F.slice(F.sort_array(F.array_distinct(F.transform(anchored, lambda s: F.xxhash64(s)))), 1, SIGNATURE)
-    runs = f"transform(sequence(1, greatest(1, size(s) - {RUN} + 1)), i -> xxhash64(slice(s, i, {RUN})))"
-    # Bound by a generator, so that the signature is computed once.
-    bound = lines.select("doc_id", "line_no", F.xxhash64("line").alias("node"), F.explode(F.array(smallest)).alias("s"))
-    return bound.select("doc_id", "line_no", "node", F.expr(runs).alias("bands"))
+    every = F.when(F.expr(_few_words("line")), smallest(F.expr(_shingles("line"))))
+    # Bound by a generator, so that the signatures are computed once.
+    signatures = F.explode(F.array(F.struct(smallest(anchored).alias("s"), every.alias("e")))).alias("x")
+    bound = lines.select("doc_id", "line_no", F.xxhash64("line").alias("node"), signatures)
+    further = f"CASE WHEN size(x.e) > 0 THEN {runs('x.e', SHORT_RUN)} ELSE array() END"
+    return bound.select("doc_id", "line_no", "node", F.expr("x.e IS NOT NULL").alias("few"), F.expr(f"concat({runs('x.s', RUN)}, {further})").alias("bands"))
 
 
 def _shared_bands(signed: DataFrame) -> DataFrame:
@@ -127,9 +146,10 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     pairs = materialize(_candidates(shared), "pairs")
     links = materialize(_similar(pairs, lines, threshold), "links")
     groups = materialize(connected_components(links, "a", "b"), "groups")
-    split = materialize(_split(shared, groups), "split")
-    if not split.isEmpty():
-        pairs = materialize(_rest(split, groups, lines, threshold), "pairs")
+    few = signed.where("few").select("node")
+    apart = materialize(_split(shared, groups).union(few).distinct(), "apart")
+    if not apart.isEmpty():
+        pairs = materialize(_rest(apart, groups, lines, threshold), "pairs")
         groups = connected_components(links.union(_similar(pairs, lines, threshold)), "a", "b")
     placed = signed.select("doc_id", "line_no", "node").join(groups, "node", "left").select(
         "doc_id", "line_no", F.coalesce("component", "node").alias("component")

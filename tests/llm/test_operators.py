@@ -128,6 +128,18 @@ def test_lines_of_long_bands_equal_brute_force(spark):
     assert len(lines) - repeated_lines(documents(spark, lines)).count() == lines_left(lines) == 2
 
 
+def test_short_lines_and_lines_without_blanks_equal_brute_force(spark):
+    r, lines = random.Random(6), {"Terms of service", "Terms of service."}
+    for i in range(60):
+        line = prose(100 + i, r.randint(1, 6))
+        lines |= {line, line + ".", "X" + line[1:]}
+    for i in range(20):
+        line = "".join(chr(r.randint(0x4E00, 0x9FA5)) for _ in range(60))
+        lines |= {line, line[:20] + "日" + line[21:], "https://example.org/" + prose(i, 9).replace(" ", "/")}
+    lines = sorted(lines)
+    assert len(lines) - repeated_lines(documents(spark, lines)).count() == lines_left(lines)
+
+
 def test_quality_measures_and_order_free_cascade(spark):
     texts = [*ODD, prose(1, 50), "a b c d e " * 10, "x### " * 40 + prose(2, 40), "a\nb\na\n\n" + prose(3, 20)]
     found = {r.doc_id: r for r in quality_measures(documents(spark, texts)).collect()}
