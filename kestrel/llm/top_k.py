@@ -9,6 +9,7 @@ block, and the partial answers are merged.
 Components are turned into integers first, so scores are exact and ties are real ties, which go to
 the smaller id. Vectors that are NULL, or hold NULL or non-finite components, take no part, nor do
 those whose length differs from the first usable one's. Rows that repeat an id are candidates of their own.
+Queries that repeat id and vector are one query; different vectors under one id are each answered in full.
 """
 
 import numpy as np
@@ -67,7 +68,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     width = len(drawn["v"][0])
     drawn = drawn[[len(v) == width for v in drawn["v"]]]
-    vectors, queries = vectors.where(F.size("v") == width), queries.where(F.size("v") == width)
+    vectors = vectors.where(F.size("v") == width)
+    queries = queries.where(F.size("v") == width).select("id", "v").distinct().withColumn("key", F.xxhash64("v"))
     pivots = context.broadcast((drawn["id"].to_numpy(np.int64), _matrix(drawn["v"])))
 
     def assign(batches):
@@ -92,7 +94,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), QUERY_BLOCK):
                 block = batch.iloc[start : start + QUERY_BLOCK]
-                q, own = _matrix(block["v"]), block["id"].to_numpy()
+                q, own, keys = _matrix(block["v"]), block["id"].to_numpy(), block["key"].to_numpy()
                 products = q @ centers.T
                 # The k-th best score among the pivots, which are vectors too, is a score to beat.
                 known = np.where(pivot_ids[None, :] == own[:, None], WORST, products)
@@ -100,30 +102,30 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 highest = products[:, cell] + np.sqrt((q.astype(float) ** 2).sum(1))[:, None] * radius * (1 + 1e-9) + 1
                 for c, needs in zip(cell, (highest >= bar[:, None]).T):
                     if needs.any():
-                        ids, flat = own[needs], q[needs].ravel()
+                        ids, key, flat = own[needs], keys[needs], q[needs].ravel()
                         for part in range(blocks.value[int(c)]):
-                            yield pd.DataFrame({"cell": [c], "part": [part], "ids": [ids], "queries": [flat]})
+                            yield pd.DataFrame({"cell": [c], "part": [part], "ids": [ids], "keys": [key], "queries": [flat]})
 
-    asked = queries.mapInPandas(visits, "cell int, part int, ids array<long>, queries array<long>")
+    asked = queries.mapInPandas(visits, "cell int, part int, ids array<long>, keys array<long>, queries array<long>")
     split = F.element_at(F.create_map(*[F.lit(x) for pair in parts.items() for x in pair]), F.col("cell"))
     dealt = cells.select("cell", F.pmod(F.xxhash64("id"), split).cast("int").alias("part"), "id", "v")
 
     def answer(key, data, questions):
         if not len(data) or not len(questions):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
+            return pd.DataFrame({"query_id": [], "key": [], "vec_id": [], "score": []}).astype("int64")
         x, ids, found = _matrix(data["v"]), data["id"].to_numpy(), []
-        for own, flat in zip(questions["ids"], questions["queries"]):
+        for own, keys, flat in zip(questions["ids"], questions["keys"], questions["queries"]):
             q = np.asarray(flat, np.int64).reshape(-1, width)
             row, vec, score = _best(_products(q, x), ids, np.asarray(own), k)
-            found.append(pd.DataFrame({"query_id": np.asarray(own)[row], "vec_id": vec, "score": score}))
+            found.append(pd.DataFrame({"query_id": np.asarray(own)[row], "key": np.asarray(keys)[row], "vec_id": vec, "score": score}))
         return pd.concat(found)
 
     partial = (
         dealt.groupBy("cell", "part")
         .cogroup(asked.groupBy("cell", "part"))
-        .applyInPandas(answer, "query_id long, vec_id long, score long")
+        .applyInPandas(answer, "query_id long, key long, vec_id long, score long")
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "vec_id")
     return partial.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

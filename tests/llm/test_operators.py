@@ -258,6 +258,16 @@ def test_blocks_reach_aliases_and_allows_take_precedence(spark):
     assert found[1] == found[2] == (None, "block")
 
 
+def test_repeated_query_ids_are_answered_in_full(spark):
+    table = [(i, [float(i), 1.0]) for i in range(30)]
+    vectors = whole_vectors(spark.createDataFrame(table, "id long, e array<double>"), "id", "e")
+    asked = [(100, [1.0, 0.0]), (100, [1.0, 0.0]), (200, [1.0, 0.0]), (200, [-1.0, 0.0])]
+    queries = whole_vectors(spark.createDataFrame(asked, "id long, e array<double>"), "id", "e")
+    found = [(q, rank, v) for q, rank, v, _ in rows(top_k(vectors, queries))]
+    best, worst = [(k + 1, 29 - k) for k in range(10)], [(k + 1, k) for k in range(10)]
+    assert sorted(found) == sorted([(100, *x) for x in best] + [(200, *x) for x in best + worst])
+
+
 def test_search_equals_brute_force_with_ties_and_unusable_vectors(spark):
     r = np.random.default_rng(3)
     x = np.repeat(r.normal(size=(150, 6)), 4, axis=0)[:500].round(2)
