@@ -69,18 +69,42 @@ def address(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(full, host(url), rest))
 
 
+def _without_dots(path: Column) -> Column:
+    """``path`` with its segments ``.`` and ``..`` carried out."""
+    parts = F.split(path, "/")
+
+    def step(kept: Column, part: Column) -> Column:
+        up = F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(part == "..", up).when(part == ".", kept).otherwise(F.concat(kept, F.array(part)))
+
+    # A path that ends in dots names a folder, so an empty last segment follows.
+    ended = F.when(path.rlike(r"/\.\.?$"), F.concat(parts, F.array(F.lit("")))).otherwise(parts)
+    kept = F.aggregate(F.slice(ended, F.lit(2), F.size(ended)), F.array().cast("array<string>"), step)
+    return F.concat(F.lit("/"), F.array_join(kept, "/"))
+
+
+def resolve(target: Column, url: Column) -> Column:
+    """The address that ``target`` names on the page ``url``."""
+    scheme, origin = F.regexp_extract(url, r"(?s)^(.*?:)//", 1), F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    way, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)", 1)
+    folder = F.concat(F.regexp_extract(path(url), r"(?s)^(.*)/", 1), F.lit("/"))
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), target)
+        .when(target.startswith("//"), F.concat(scheme, target))
+        .when(target.startswith("/"), F.concat(origin, _without_dots(way), rest))
+        .when(target.startswith("?"), F.concat(origin, path(url), target))
+        .when(target.startswith("#"), url)
+        .otherwise(F.concat(origin, _without_dots(F.concat(folder, way)), rest))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(url, target): where a page's markup redirects to or names its canonical address."""
     found = pages.where(F.col("html").rlike("(?i)canonical|refresh")).select(
         "url", F.explode(F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))).alias("to")
     )
-    scheme = F.regexp_extract("url", r"(?s)^(.*?:)//", 1)
-    target = (
-        F.when(F.col("to").startswith("//"), F.concat(scheme, "to"))
-        .when(F.col("to").startswith("/"), F.concat(scheme, F.lit("//"), host(F.col("url")), "to"))
-        .otherwise(F.col("to"))
-    )
-    return found.where("to <> ''").select("url", target.alias("target"))
+    target = F.regexp_replace("to", "(?i)&(amp|#38|#x26);", "&")
+    return found.where("to <> ''").select("url", resolve(target, F.col("url")).alias("target"))
 
 
 def judge(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:

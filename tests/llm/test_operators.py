@@ -258,6 +258,17 @@ def test_blocks_reach_aliases_and_allows_take_precedence(spark):
     assert found[1] == found[2] == (None, "block")
 
 
+def test_relative_targets_and_escaped_ampersands_are_resolved(spark):
+    page = "http://a.org/x/y/z.html?q=1#f"
+    want = {
+        "page.html": "http://a.org/x/y/page.html", "../w": "http://a.org/x/w", "../../../w?a=/../b": "http://a.org/w?a=/../b", "./": "http://a.org/x/y/",
+        "..": "http://a.org/x/", "?p=2&amp;r=3": "http://a.org/x/y/z.html?p=2&r=3", "/v/./u": "http://a.org/v/u", "//b.org/c": "http://b.org/c",
+        "https://b.org/?a&amp;b": "https://b.org/?a&b", "go?to=http://b.org": "http://a.org/x/y/go?to=http://b.org",
+    }
+    pages = spark.createDataFrame([(page, f'<link rel="canonical" href="{t}">') for t in want], "url string, html string")
+    assert sorted(r.target for r in page_links(pages).collect()) == sorted(want.values())
+
+
 def test_repeated_query_ids_are_answered_in_full(spark):
     table = [(i, [float(i), 1.0]) for i in range(30)]
     vectors = whole_vectors(spark.createDataFrame(table, "id long, e array<double>"), "id", "e")
