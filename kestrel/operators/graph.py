@@ -1,7 +1,8 @@
 """Breadth-first search over a directed graph held as an edge table.
 
-The search keeps one materialized DataFrame per distance layer. Each round joins
-only the newest layer (the frontier) to the edges, then one combining
+The edges are dealt out and sorted by source node once and kept that way, so that each
+round moves only the newest layer (the frontier) to the edges it needs. The search keeps
+one materialized DataFrame per distance layer. After the join one combining
 aggregation over the candidates and the earlier layers keeps, per node, the
 smallest distance and the smallest predecessor at that distance; nodes whose
 smallest distance is the current one form the new layer. Layers are written
@@ -9,10 +10,12 @@ under the checkpoint folder, so the plan does not grow from round to round and
 a lost executor costs at most one round.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +39,30 @@ def edges_from_adjacency(adjacency: DataFrame) -> DataFrame:
     return adjacency.select(F.col("node").alias("src"), F.explode("neighbors").alias("dst"))
 
 
+@contextmanager
+def kept_by_source(edges: DataFrame) -> Iterator[DataFrame]:
+    """The distinct (src, dst) edges, dealt out and sorted by ``src``, for as long as the block runs.
+
+    They are moved once. A join on ``src`` inside the block finds them in place and in order, so
+    Spark shuffles or broadcasts only the other side. Blocks lost with an executor are computed again.
+    """
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = edges.select(F.col("src").cast("long").alias("src"), F.col("dst").cast("long").alias("dst"))
+    kept = pairs.repartition(parts, "src").dropDuplicates(["src", "dst"]).sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept.count()  # Spark knows where the rows lie only once they are there
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+def expand(frontier: DataFrame, edges: DataFrame, distance: int) -> DataFrame:
+    """(node, predecessor, distance): one candidate per out-edge of the nodes in ``frontier``."""
+    return frontier.select(F.col("node").alias("src")).join(edges, "src").select(
+        F.col("dst").alias("node"), F.col("src").alias("predecessor"), F.lit(distance).alias("distance")
+    )
+
+
 @dataclass
 class SearchResult:
     """Outcome of a breadth-first search.
@@ -75,7 +102,11 @@ def bfs(
     if max_hops < 0:
         raise ValueError("max_hops must be non-negative")
     targets = None if dest is None else sorted({int(d) for d in ([dest] if isinstance(dest, int) else dest)})
-    edges = edges.select(F.col("src").cast("long"), F.col("dst").cast("long"))
+    with kept_by_source(edges) as kept:
+        return _search(spark, kept, source, max_hops, targets, on_round)
+
+
+def _search(spark, edges, source, max_hops, targets, on_round) -> SearchResult:
     seed = spark.createDataFrame([(int(source), None, 0)], STATE_SCHEMA)
     layers = [seed]
     reached_targets = 1 if targets and int(source) in targets else 0
@@ -84,10 +115,7 @@ def bfs(
     rounds = 0
     for i in range(max_hops):
         if not frontier_empty:
-            frontier = layers[-1].select(F.col("node").alias("src"))
-            candidates = frontier.join(edges, "src").select(
-                F.col("dst").alias("node"), F.col("src").alias("predecessor"), F.lit(i + 1).alias("distance")
-            )
+            candidates = expand(layers[-1], edges, i + 1)
             seen = reduce(
                 DataFrame.unionByName,
                 [layer.select("node", F.lit(None).cast("long").alias("predecessor"), F.col("distance")) for layer in layers],

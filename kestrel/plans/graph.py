@@ -5,7 +5,7 @@ kept, so distances, predecessors and paths are deterministic. Nodes without a
 line of their own have no out-edges but can still be reached.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.graph import (
@@ -18,6 +18,7 @@ from kestrel.operators.graph import (
     snapshots,
 )
 from kestrel.operators.lineage import materialize
+from kestrel.operators.page_rank import page_rank as rank_nodes
 from kestrel.operators.parse import parse_adjacency, parse_adjacency_rejects
 from kestrel.sources.tables import read_table
 
@@ -26,17 +27,14 @@ from kestrel.sources.tables import read_table
 DEFAULT_SOURCE = 1
 DEFAULT_DEST = 40
 DEFAULT_DESTS = tuple(range(1, 41))
-
-
-def graph_edges(adjacency: DataFrame) -> DataFrame:
-    """Checkpointed (src, dst) edges, read by every search round."""
-    return materialize(edges_from_adjacency(adjacency), name="graph-edges")
+DEFAULT_SOURCE_TITLE = "Amber_Bridge"
+DEFAULT_DEST_TITLE = "Silver_Windmill"
 
 
 def bfs_distances(adjacency: DataFrame, source: int, max_hops: int = DEFAULT_MAX_HOPS) -> DataFrame:
     """(node, predecessor, distance) for every node within ``max_hops`` of ``source``."""
     spark = adjacency.sparkSession
-    return bfs(spark, graph_edges(adjacency), source, max_hops).reached
+    return bfs(spark, edges_from_adjacency(adjacency), source, max_hops).reached
 
 
 def reachable_by_distance(adjacency: DataFrame, source: int, max_hops: int = DEFAULT_MAX_HOPS) -> DataFrame:
@@ -48,7 +46,7 @@ def reachable_by_distance(adjacency: DataFrame, source: int, max_hops: int = DEF
 def search_to(adjacency: DataFrame, source: int, dest: int, max_hops: int = DEFAULT_MAX_HOPS, on_round=None) -> SearchResult:
     """Search from ``source`` until the round that reaches ``dest``, at most ``max_hops`` rounds."""
     spark = adjacency.sparkSession
-    return bfs(spark, graph_edges(adjacency), source, max_hops, dest=dest, on_round=on_round)
+    return bfs(spark, edges_from_adjacency(adjacency), source, max_hops, dest=dest, on_round=on_round)
 
 
 def shortest_path(adjacency: DataFrame, source: int, dest: int, max_hops: int = DEFAULT_MAX_HOPS) -> DataFrame:
@@ -67,7 +65,7 @@ def multi_target_paths(
     """(dest, step, node): a shortest path to each destination, from one search that stops
     once every destination is reached."""
     spark = adjacency.sparkSession
-    layers = bfs(spark, graph_edges(adjacency), source, max_hops, dest=list(dests)).layers
+    layers = bfs(spark, edges_from_adjacency(adjacency), source, max_hops, dest=list(dests)).layers
     return backtrack_paths(layers, destinations(spark, dests))
 
 
@@ -91,6 +89,51 @@ def dangling_link_targets(adjacency: DataFrame) -> DataFrame:
     return per_node.join(adjacency.select("node"), "node", "left_anti")
 
 
+def page_rank(adjacency: DataFrame, titles: DataFrame) -> DataFrame:
+    """(node, title, rank): every node's importance, with its title from (node, title) rows, NULL if it has none."""
+    ranks = rank_nodes(edges_from_adjacency(adjacency), adjacency.select("node"))
+    return ranks.join(titles.select("node", "title"), "node", "left").select("node", "title", "rank")
+
+
+def title_path(adjacency: DataFrame, titles: DataFrame, source: str, dest: str, max_hops: int = DEFAULT_MAX_HOPS) -> DataFrame:
+    """(step, node, title): a shortest path between the pages titled ``source`` and ``dest``.
+
+    A title that several nodes have means the smallest of them. An unknown title gives no rows.
+    """
+    found = titles.where(F.col("title").isin(source, dest)).groupBy("title").agg(F.min("node").alias("node"))
+    ends = {r["title"]: r["node"] for r in found.collect()}  # two rows at most
+    if source not in ends or dest not in ends:
+        return titles.where(F.lit(False)).select(F.lit(0).alias("step"), "node", "title")
+    path = shortest_path(adjacency, ends[source], ends[dest], max_hops)
+    return path.join(titles.select("node", "title"), "node", "left").select("step", "node", "title")
+
+
+def degrees_of_separation(adjacency: DataFrame, max_hops: int = DEFAULT_MAX_HOPS, sketch_bits: int = 12) -> DataFrame:
+    """(hops, pairs): the estimated number of node pairs joined by a path of at most 0, 1, ... ``max_hops`` links.
+
+    Every node keeps a HyperLogLog sketch of the nodes it reaches, of fixed size. A round merges
+    into it those of the nodes it links to, so a path longer by one link costs one join and no pair is
+    ever written out. Sketches of 12 bits are off by about 2% (standard error).
+    """
+    spark = adjacency.sparkSession
+    edges = materialize(edges_from_adjacency(adjacency).where(F.col("src") != F.col("dst")).distinct(), name="edges")
+    nodes = adjacency.select("node").union(edges.select("dst")).distinct()
+    own = nodes.groupBy("node").agg(F.hll_sketch_agg("node", F.lit(sketch_bits)).alias("reached"))
+    pairs: list[float] = []
+    for hops in range(max_hops + 1):
+        seen = Observation(f"pairs within {hops} hops")
+        state = materialize(own.observe(seen, F.sum(F.hll_sketch_estimate("reached")).alias("pairs")), name="reached")
+        pairs.append(max(float(seen.get["pairs"] or 0), *pairs[-1:], 0.0))
+        passed = edges.join(state.withColumnRenamed("node", "dst"), "dst").select(F.col("src").alias("node"), "reached")
+        own = state.unionByName(passed).groupBy("node").agg(F.hll_union_agg("reached").alias("reached"))
+    return spark.createDataFrame(list(enumerate(pairs)), "hops int, pairs double")
+
+
+def degrees_of_separation_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``degrees_of_separation`` over the tables in ``folder``."""
+    return degrees_of_separation(parse_adjacency(_links(spark, folder)))
+
+
 def _links(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "link_lines")
 
@@ -135,6 +178,17 @@ def dangling_link_targets_at(spark: SparkSession, folder: str) -> DataFrame:
     return dangling_link_targets(parse_adjacency(_links(spark, folder), keep=("line_id",)))
 
 
+def page_rank_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``page_rank`` over the tables in ``folder``."""
+    return page_rank(parse_adjacency(_links(spark, folder)), read_table(spark, folder, "node_titles"))
+
+
+def title_path_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``title_path`` over the tables in ``folder``."""
+    titles = read_table(spark, folder, "node_titles")
+    return title_path(parse_adjacency(_links(spark, folder)), titles, DEFAULT_SOURCE_TITLE, DEFAULT_DEST_TITLE)
+
+
 # Adjacency lines as an edge table in DuckDB.
 _ADJ_SQL = """
     SELECT line_id, CAST(replace(f[1], ':', '') AS BIGINT) AS node,
@@ -196,6 +250,12 @@ SHORTEST_PATH_SQL = f"SELECT step, node FROM ({_PATHS_SQL.format(dests='40')})"
 
 MULTI_TARGET_PATHS_SQL = _PATHS_SQL.format(dests=", ".join(str(d) for d in range(1, 41)))
 
+TITLE_PATH_SQL = f"""
+    SELECT p.step, p.node, t.title
+    FROM ({_PATHS_SQL.format(dests="(SELECT min(node) FROM node_titles WHERE title = 'Silver_Windmill')")}) AS p
+    LEFT JOIN node_titles AS t USING (node)
+"""
+
 # Snapshots: rounds run until the destination (40) is within i + 1 hops, at most six.
 BFS_SNAPSHOTS_SQL = f"""
     WITH dist AS ({BFS_DISTANCES_SQL}),

@@ -2,6 +2,7 @@ import os
 import random
 
 from kestrel.jobs import shortest_path_job
+from kestrel.operators.graph import expand, kept_by_source
 from kestrel.operators.parse import parse_adjacency, parse_adjacency_rejects
 from kestrel.plans import graph
 from tests.conftest import lines_df, rows
@@ -95,6 +96,71 @@ def test_distances_match_brute_force_on_random_graphs(spark, seed):
     assert by_dist == counts
 
 
+def test_only_the_frontier_moves_to_the_edges(spark):
+    edges = spark.createDataFrame([(i % 50, i) for i in range(500)], "src long, dst long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with kept_by_source(edges) as kept:
+            frontier = spark.createDataFrame([(3,)], "node long")
+            plan = expand(frontier, kept, 1)._jdf.queryExecution().executedPlan().toString()
+            shown = plan.split("InMemoryRelation")[0]
+            assert "SortMergeJoin" in shown and shown.count("Exchange") == 1 and shown.count("Sort [") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _solved_ranks(lines, damping=0.85):
+    links, nodes = set(), set()
+    for line in lines:
+        u, *vs = [int(x.replace(":", "")) for x in line.split()]
+        nodes |= {u, *vs}
+        links |= {(u, v) for v in vs if v != u}
+    out = {u: sum(a == u for a, _ in links) for u in nodes}
+    rank = {u: 1 / len(nodes) for u in nodes}
+    for _ in range(400):
+        free = (1 - damping + damping * sum(r for u, r in rank.items() if not out[u])) / len(nodes)
+        new = dict.fromkeys(nodes, free)
+        for u, v in links:
+            new[v] += damping * rank[u] / out[u]
+        rank = new
+    return rank
+
+
+def test_page_ranks_are_within_the_stated_error(spark):
+    rnd = random.Random(4)
+    # A chain into a circle mixes slowly; 99 has only a link to itself, 98 none.
+    lines = [f"{i}: {i + 1} {i + 1}" for i in range(1, 12)] + ["12: 10", "99: 99", "98:"]
+    lines += [f"{u}: " + " ".join(str(rnd.randint(1, 60)) for _ in range(4)) for u in range(20, 50)]
+    titles = spark.createDataFrame([(1, "One"), (77, "Nowhere")], "node long, title string")
+    got = {r.node: r for r in graph.page_rank(adjacency(spark, lines), titles).collect()}
+    want = _solved_ranks(lines)
+    assert set(got) == set(want) and got[1].title == "One" and got[2].title is None
+    assert all(abs(got[u]["rank"] / r - 1) < 1e-3 for u, r in want.items())
+    assert abs(sum(r["rank"] for r in got.values()) - 1) < 1e-3
+    assert rows(graph.page_rank(adjacency(spark, []), titles)) == []
+
+
+def test_title_path_takes_the_smallest_node_of_a_title(spark):
+    titles = spark.createDataFrame([(1, "A"), (4, "D"), (5, "D"), (3, "C")], "node long, title string")
+    adj = adjacency(spark, SMALL)
+    assert sorted(rows(graph.title_path(adj, titles, "A", "D"))) == [(0, 1, "A"), (1, 3, "C"), (2, 2, None), (3, 4, "D")]
+    assert rows(graph.title_path(adj, titles, "A", "A")) == [(0, 1, "A")]
+    assert rows(graph.title_path(adj, titles, "A", "d")) == []
+
+
+def test_pairs_within_hops_match_brute_force(spark):
+    rnd = random.Random(8)
+    lines = [f"{u}: " + " ".join(str(rnd.randint(1, 150)) for _ in range(rnd.randint(0, 4))) for u in range(1, 130)]
+    nodes = {int(x.replace(":", "")) for line in lines for x in line.split()}
+    got = rows(graph.degrees_of_separation(adjacency(spark, lines)))
+    assert [h for h, _ in got] == list(range(7)) and got == sorted(got, key=lambda r: r[1])
+    reached = [brute_bfs(lines, u) for u in nodes]
+    for hops, pairs in got:
+        want = sum(d <= hops for state in reached for _, d in state.values())
+        assert abs(pairs / want - 1) < 0.1
+
+
 def test_snapshots_per_round(spark):
     snaps = rows(graph.bfs_snapshots(adjacency(spark, SMALL), 1, 4))
     assert {r[0] for r in snaps} == {0, 1, 2}
