@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     s = sub.add_parser("stream", help="run a streaming job over a folder of appended files")
     s.add_argument(
         "name",
-        choices=["word_count", "subreddit_average", "hourly_top_page", "host_totals", "log_correlation", "log_table", "daily_max_range"],
+        choices=["word_count", "subreddit_average", "hourly_top_page", "host_totals", "log_correlation", "log_sessions", "log_table", "daily_max_range"],
     )
     s.add_argument("source", help="folder the input files are appended to")
     s.add_argument("table", help="output table folder")
@@ -107,6 +107,8 @@ def _start_stream(spark, a):
         return [streams.start_host_totals(spark, a.source, a.table, a.checkpoint, **common)]
     if a.name == "log_correlation":
         return [streams.start_log_correlation(spark, a.source, a.table, a.checkpoint, **common)]
+    if a.name == "log_sessions":
+        return [streams.start_log_sessions(spark, a.source, a.table, a.checkpoint, **common)]
     if a.name == "log_table":
         return [streams.start_log_table_upsert(spark, a.source, a.table, a.quarantine, a.checkpoint, **common)]
     return [streams.start_daily_max_range(spark, a.source, a.table, a.checkpoint, **common)]

@@ -9,7 +9,7 @@ from kestrel.functions.json import (
     json_fields,
     strict_score_ok,
 )
-from kestrel.functions.logs import ACCESS_LOG_PATTERN, access_log_fields, log_day, log_timestamp
+from kestrel.functions.logs import ACCESS_LOG_PATTERN, log_day, log_timestamp
 from kestrel.functions.fields import INTEGER_TEXT, is_integer_text, whitespace_fields
 from kestrel.functions.stats import pearson_r, round_half_away
 
@@ -23,7 +23,6 @@ __all__ = [
     "json_fields",
     "strict_score_ok",
     "ACCESS_LOG_PATTERN",
-    "access_log_fields",
     "log_day",
     "log_timestamp",
     "INTEGER_TEXT",

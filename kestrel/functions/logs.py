@@ -9,18 +9,6 @@ from pyspark.sql import functions as F
 ACCESS_LOG_PATTERN = r'(?U)^(\S+) - - \[(\S+) [+-][0-9]+\] "[A-Z]+ (\S+) HTTP/[0-9]\.[0-9]" [0-9]+ ([0-9]+)\z'
 
 
-def access_log_fields(line: Column) -> Column:
-    """Array [host, datetime, path, bytes] of a matching line, NULL for any other line.
-
-    The four captured groups never contain white space, so a single regex
-    replacement that joins them with single spaces extracts all of them; because
-    the pattern is anchored at both ends, the line changes exactly when it
-    matches. One pass of the pattern per line, instead of one per group.
-    """
-    joined = F.regexp_replace(line, ACCESS_LOG_PATTERN, "$1 $2 $3 $4")
-    return F.when(joined != line, F.split(joined, " "))
-
-
 _STAMP = r"^[0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 

@@ -8,6 +8,7 @@ files here and Parquet tables elsewhere.
 
 import logging
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -127,6 +128,18 @@ def append_new_requests(rows: DataFrame, path: str, source_format: str = "parque
     rows.write.format(source_format).options(**opts).mode("append").save(path)
 
 
+def store_log_lines(lines: DataFrame, store: Callable[[DataFrame], None]) -> int:
+    """Hand the request rows of (line_id, value) access-log lines to ``store``; returns and logs how many lines were dropped.
+
+    Both counts are taken by the job that stores the rows."""
+    lines, total = _counted(lines, "access-log lines")
+    rows, kept = _counted(weblogs.log_table_rows(lines), "stored requests")
+    store(rows)
+    dropped = total.get["rows"] - kept.get["rows"]
+    log.warning("dropped %d access-log lines that do not match the log format", dropped)
+    return dropped
+
+
 def load_log_table_job(
     spark: SparkSession,
     inputs: str,
@@ -141,21 +154,17 @@ def load_log_table_job(
     same files writes the same keys: a keyed store overwrites them, and a file
     table only gains the requests it doesn't hold yet. Requests of other files stay.
     """
-    text = spark.read.text(inputs).select("value", F.col("_metadata.file_path").alias("file"))
-    lines, total = _counted(text, "access-log lines")
-    rows, kept = _counted(weblogs.log_table_rows(_identified(lines)), "stored requests")
+    # Lines end at LF alone, so a carriage return before it belongs to the line, which then doesn't match.
+    text = spark.read.text(inputs, lineSep="\n").select("value", F.col("_metadata.file_path").alias("file"))
     opts = dict(options or {})
     if source_format.lower() in FILE_FORMATS:
         pattern = opts.pop("path_pattern", "{root}/{keyspace}/{table}")
         path = pattern.format(root=opts.pop("root", ""), keyspace=keyspace, table=table)
-        append_new_requests(rows, path, source_format, opts)
-    else:
-        rows.write.format(source_format).options(**opts).option("keyspace", keyspace).option("table", table).mode(
-            "append"
-        ).save()
-    dropped = total.get["rows"] - kept.get["rows"]
-    log.warning("dropped %d access-log lines that do not match the log format", dropped)
-    return dropped
+        return store_log_lines(_identified(text), lambda rows: append_new_requests(rows, path, source_format, opts))
+    return store_log_lines(
+        _identified(text),
+        lambda rows: rows.write.format(source_format).options(**opts).option("keyspace", keyspace).option("table", table).mode("append").save(),
+    )
 
 
 def shortest_path_job(

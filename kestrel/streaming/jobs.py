@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from kestrel.functions.logs import access_log_fields
+from kestrel.functions.logs import ACCESS_LOG_PATTERN
 from kestrel.functions.text import words
 from kestrel.operators.correlation import correlation
 from kestrel.operators.parse import (
@@ -25,6 +25,7 @@ from kestrel.operators.parse import (
 )
 from kestrel.operators.topk import rows_at_group_max
 from kestrel.plans.pageviews import content_pages
+from kestrel.plans.visits import DEFAULT_GAP, joined_sessions, requests_by_slot, timed_requests
 from kestrel.plans.weather import usable_readings
 from kestrel.plans.weblogs import log_table_rows
 from kestrel.sources.csv import OBSERVATION_SCHEMA
@@ -150,7 +151,7 @@ def start_host_totals(
     observed = lines.observe(
         "access_log_lines",
         F.count(F.lit(1)).alias("lines"),
-        F.sum(F.when(access_log_fields(F.col("value")).isNull(), 1).otherwise(0)).alias("dropped"),
+        F.count_if(~F.coalesce(F.col("value").rlike(ACCESS_LOG_PATTERN), F.lit(False))).alias("dropped"),
     )
     totals = (
         parse_access_log(observed, keep=())
@@ -176,6 +177,38 @@ def read_stream_correlation(spark: SparkSession, table: str) -> DataFrame:
     return correlation(read_host_totals(spark, table), "requests", "bytes")
 
 
+# --- visits ---------------------------------------------------------------------------------
+
+
+def start_log_sessions(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    gap: int = DEFAULT_GAP,
+    delay: str = "31 days",
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Each host's requests per slot of ``gap`` seconds, kept current as access-log lines arrive.
+
+    A slot's sums stay in memory until the newest request is ``delay`` past its end, after which
+    no line that counts can change them. Lines later than that may be dropped. ``read_log_sessions``
+    joins the slots into visits, so a late request can also close the gap between two of them.
+    """
+    lines = line_stream(spark, source, LINE_SCHEMA, files_per_batch)
+    # Watermarks need a point in time, so the clock of the log is read as UTC.
+    utc = F.concat(F.col("time").cast("string"), F.lit("Z")).cast("timestamp")
+    requests = timed_requests(lines).withColumn("clock", utc).withWatermark("clock", delay)
+    return _start(requests_by_slot(requests, gap, clock="clock"), upsert_writer(table), checkpoint, available_now)
+
+
+def read_log_sessions(spark: SparkSession, table: str, gap: int = DEFAULT_GAP) -> DataFrame:
+    """(host, started, ended, requests, bytes): all visits so far, unfinished ones too."""
+    slots = read_latest_single(spark, table, ["host", "slot"], ["started", "ended", "requests", "bytes"])
+    return joined_sessions(slots, gap)
+
+
 # --- keyed log table ----------------------------------------------------------------------
 
 

@@ -4,8 +4,7 @@ Every micro-batch writes its changed rows into its own folder
 ``<table>/batch_id=<n>``, replacing that folder if the batch is replayed after a
 failure, so each batch lands exactly once. Readers keep, per key, the rows of
 the newest batch that wrote the key. This gives upsert semantics on plain file
-storage without rewriting the whole table per batch; ``compact`` folds the
-versions into one when the folder count grows.
+storage without rewriting the whole table per batch.
 """
 
 from collections.abc import Callable, Sequence
@@ -55,9 +54,3 @@ def read_latest_single(spark: SparkSession, table: str, key: Sequence[str], valu
     return versions.groupBy(*key).agg(
         *[F.max_by(c, BATCH_COLUMN).alias(c) for c in value_cols]
     )
-
-
-def compact(spark: SparkSession, table: str, key: Sequence[str], target: str) -> None:
-    """Write the newest version of every key of ``table`` to ``target`` as a single version 0."""
-    latest = read_latest(spark, table, key)
-    latest.write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}=0")

@@ -151,3 +151,12 @@ def test_text_output_keeps_the_column_of_a_null(spark, workdir):
 
     sink_tsv(spark.createDataFrame([("a", None, "c")], "x string, y string, z string"), os.path.join(workdir, "n"), ["x", "y", "z"])
     assert rows(spark.read.text(os.path.join(workdir, "n"))) == [("a\t\tc",)]
+
+
+def test_log_lines_that_end_in_a_carriage_return_are_dropped(spark, workdir):
+    line = b'h - - [01/Jan/2024:00:00:01 -0400] "GET /x HTTP/1.0" 200 1'
+    os.makedirs(os.path.join(workdir, "cr"))
+    with open(os.path.join(workdir, "cr", "log"), "wb") as f:
+        f.write(line + b"\r\n" + line + b"\n")
+    assert jobs.load_log_table_job(spark, os.path.join(workdir, "cr"), "k", "t", "parquet", {"root": workdir}) == 1
+    assert spark.read.parquet(os.path.join(workdir, "k", "t")).count() == 1

@@ -1,6 +1,6 @@
 import os
 
-from kestrel.plans import comments, pageviews, weather, weblogs, words
+from kestrel.plans import comments, pageviews, visits, weather, weblogs, words
 from kestrel.sources.csv import OBSERVATION_SCHEMA
 from kestrel.streaming import jobs
 from tests.conftest import lines_df, rows
@@ -130,8 +130,8 @@ def test_incremental_correlation_equals_batch_and_survives_restart(spark, workdi
     assert rows(jobs.read_stream_correlation(spark, table)) == rows(weblogs.log_correlation(df))
 
 
-def test_compaction_keeps_the_newest_version_of_every_key(spark, workdir):
-    from kestrel.streaming.versioned import compact, read_latest, write_version
+def test_readers_take_the_newest_version_of_every_key(spark, workdir):
+    from kestrel.streaming.versioned import read_latest, write_version
 
     table = os.path.join(workdir, "v", "t")
     write_version(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), table, 0)
@@ -139,8 +139,32 @@ def test_compaction_keeps_the_newest_version_of_every_key(spark, workdir):
     write_version(spark.createDataFrame([("c", 5), ("a", 9)], "k string, v long"), table, 2)
     # A replay of batch 2 replaces its first attempt entirely.
     write_version(spark.createDataFrame([("a", 3)], "k string, v long"), table, 2)
-    latest = sorted(rows(read_latest(spark, table, ["k"])))
-    assert latest == [("a", 3), ("b", 1)]
-    target = os.path.join(workdir, "v", "compacted")
-    compact(spark, table, ["k"], target)
-    assert sorted(rows(read_latest(spark, target, ["k"]))) == latest
+    assert sorted(rows(read_latest(spark, table, ["k"]))) == [("a", 3), ("b", 1)]
+
+
+def test_visits_stay_current_with_late_lines_and_restarts(spark, workdir):
+    src, table, ckpt = (os.path.join(workdir, "s", x) for x in ("in", "t", "k"))
+
+    def log_line(host, day, time):
+        return f'{host} - - [{day:02d}/Mar/2023:{time} -0500] "GET /p HTTP/1.0" 200 10'
+
+    first = [log_line("a", 20, "10:00:00"), log_line("a", 20, "11:00:00"), log_line("b", 20, "10:59:59"), "broken"]
+    # A request between two visits of one host joins them.
+    late = [log_line("a", 20, "10:30:00"), log_line("b", 20, "11:29:59"), log_line("b", 20, "12:00:00")]
+    _write_chunk(spark, lines_df(spark, first), src, 0)
+    _drain(jobs.start_log_sessions(spark, src, table, ckpt, delay="5 days", files_per_batch=1))
+    assert len(rows(jobs.read_log_sessions(spark, table))) == 3
+    _write_chunk(spark, lines_df(spark, late), src, 1)
+    _drain(jobs.start_log_sessions(spark, src, table, ckpt, delay="5 days", files_per_batch=1))
+    got = sorted(rows(jobs.read_log_sessions(spark, table)))
+    assert got == sorted(rows(visits.log_sessions(lines_df(spark, first + late))))
+    assert [(r[0], r[3]) for r in got] == [("a", 3), ("b", 2), ("b", 1)]
+
+    # Once the newest request is more than the delay ahead, old slots are forgotten and such lines may be dropped.
+    for i, line in enumerate([log_line("c", 30, "00:00:00"), log_line("c", 30, "00:00:01"), log_line("a", 20, "10:45:00")]):
+        _write_chunk(spark, lines_df(spark, [line]), src, 2 + i)
+    q = jobs.start_log_sessions(spark, src, table, ckpt, delay="5 days", files_per_batch=1)
+    _drain(q)
+    assert q.recentProgress[-1]["stateOperators"][0]["numRowsTotal"] == 1
+    again = sorted(rows(jobs.read_log_sessions(spark, table)))
+    assert again[:3] == got and again[3][3] == 2
