@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.fields import is_integer_text, whitespace_fields
-from kestrel.functions.json import json_fields
+from kestrel.functions.json import field_type, is_object, json_fields
 from kestrel.functions.logs import ACCESS_LOG_PATTERN
 
 ON_BAD = ("fail", "drop")
@@ -48,14 +48,23 @@ def _bind(lines: DataFrame, keep: Sequence[str], **exprs: Column) -> DataFrame:
 # --- JSON comment lines -------------------------------------------------------------------
 
 
-def _json_stage(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Parses each line once. A line holds one JSON value and nothing after it: it is read as the
-    first entry of a list whose second and last entry must follow. Of a repeated key the last value
-    counts, which the variant parser does only with this session option."""
+def parse_json_lines(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
+    """(keep..., value, _v): the one JSON value of each line as a VARIANT, parsed once; NULL for other lines.
+
+    Nothing may follow the value. It is read as the first entry of a list whose second and last
+    entry must be the hash of the whole line, which a line can't hold itself. Of a repeated key the last value counts; the
+    variant parser does that only with a session option, which this function sets and leaves set,
+    since the parser reads it when the query runs.
+    """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = _bind(lines, keep, _w=F.try_parse_json(F.concat(F.lit("["), "value", F.lit(',"end"]'))))
-    alone = (F.try_variant_get("_w", "$[1]", "string") == "end") & F.try_variant_get("_w", "$[2]", "variant").isNull()
-    parsed = _bind(wrapped, keep, _v=F.when(alone, F.try_variant_get("_w", "$[0]", "variant")))
+    mark = F.xxhash64("value")
+    wrapped = _bind(lines, keep, _w=F.try_parse_json(F.concat(F.lit("["), "value", F.lit(","), mark.cast("string"), F.lit("]"))))
+    alone = (F.try_variant_get("_w", "$[1]", "bigint") == mark) & F.try_variant_get("_w", "$[2]", "variant").isNull()
+    return _bind(wrapped, keep, _v=F.when(alone, F.try_variant_get("_w", "$[0]", "variant")))
+
+
+def _json_stage(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
+    parsed = parse_json_lines(lines, keep)
     j = json_fields(F.col("_v"), F.col("value"))
     return parsed.select(
         *keep,
@@ -71,6 +80,19 @@ def _json_stage(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
+def parse_json_strings(
+    lines: DataFrame, fields: Sequence[str], keep: Sequence[str] = ("line_id",), optional: Sequence[str] = ()
+) -> DataFrame:
+    """(keep..., <field>..., <optional>...): top-level fields of JSON objects that are JSON strings.
+
+    Lines that lack one of ``fields`` are skipped; an ``optional`` one is NULL where it is no string.
+    """
+    v = F.col("_v")
+    text = {n: F.when(field_type(v, n) == "STRING", F.try_variant_get(v, f"$.{n}", "string")) for n in (*fields, *optional)}
+    objects = parse_json_lines(lines, keep).where(is_object(v, F.col("value")))
+    return objects.select(*keep, *[c.alias(n) for n, c in text.items()]).dropna(subset=list(fields))
+
+
 def _strict_reason() -> Column:
     return (
         F.when(~F.col("_is_object"), F.lit("not_json"))

@@ -5,10 +5,12 @@ candidates, not one summed count. Comparisons are exact and case-sensitive and
 titles are never decoded.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.parse import parse_pagecount_rejects, parse_pagecounts
+from kestrel.operators.graph import edges_from_adjacency
+from kestrel.operators.lineage import materialize
+from kestrel.operators.parse import parse_adjacency, parse_pagecount_rejects, parse_pagecounts
 from kestrel.operators.topk import top_per_group
 from kestrel.sources.tables import read_table
 
@@ -63,6 +65,64 @@ def page_view_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def trending_pages(lines: DataFrame, k: int = 20, lang: str = "en") -> DataFrame:
+    """(day, rank, title, views, gain): for each day the ``k`` content pages of ``lang`` whose views grew most since the day before.
+
+    A page without views the day before gains all it has; ties go to the smallest title. Days
+    whose calendar day before has no views at all give no rows.
+    """
+    pages = content_pages(parse_pagecounts(lines, on_bad="fail", keep=()).where(F.col("lang") == lang))
+    digits = F.substring("hour", 1, 8)
+    dated = pages.withColumn("day", F.when(digits.rlike("^[0-9]{8}$"), F.try_to_date(digits, "yyyyMMdd"))).where("day IS NOT NULL")
+    daily = materialize(dated.groupBy("day", "title").agg(F.sum("views").alias("views")), name="daily-views")
+    day_after = F.date_add("day", 1).alias("day")
+    former = daily.select(day_after, "title", F.col("views").alias("_former"))
+    comparable = daily.join(daily.select(day_after).distinct(), "day", "left_semi")
+    gains = comparable.join(former, ["day", "title"], "left").withColumn("gain", F.col("views") - F.coalesce("_former", F.lit(0)))
+    ranked = top_per_group(gains, ["day"], [F.col("gain").desc(), F.col("title").asc()], k=k, rank_col="rank")
+    return ranked.select("day", F.col("rank").cast("int"), "title", "views", "gain")
+
+
+def decoded_title(title: Column) -> Column:
+    """``title`` with every %XX read as UTF-8 and blanks as '_'; unchanged if that gives no valid text."""
+    escaped = F.regexp_replace(F.replace(title, F.lit("+"), F.lit("%2B")), "%(?![0-9A-Fa-f]{2})", "%25")
+    text = F.try_url_decode(escaped)
+    # What isn't UTF-8 is decoded to U+FFFD, so a title counts as broken if that appears where it isn't written.
+    written = F.regexp_replace(escaped, "(?i)%EF%BF%BD|\ufffd", "_")
+    broken = F.try_url_decode(written).contains("\ufffd")
+    return F.when(text.isNull() | broken, title).otherwise(F.replace(text, F.lit(" "), F.lit("_")))
+
+
+def underlinked_pages(lines: DataFrame, edges: DataFrame, titles: DataFrame, lang: str = "en") -> DataFrame:
+    """(title, views, links): each page's views beside the number of pages that link to it.
+
+    Pages are those with both a view count in ``lang`` and a row in ``titles`` (node, title). A page that several nodes stand for
+    counts as one, and its links to itself don't count. Titles of the counts are decoded first.
+    """
+    counts = parse_pagecounts(lines, on_bad="fail", keep=()).where(F.col("lang") == lang)
+    pages = content_pages(counts.select(decoded_title(F.col("title")).alias("title"), "views"))
+    views = pages.groupBy("title").agg(F.sum("views").alias("views"))
+    named = materialize(views.join(titles.select("node", "title"), "title"), name="named-pages")
+    sources = titles.select(F.col("node").alias("src"), F.col("title").alias("_from"))
+    linked = edges.join(named.select(F.col("node").alias("dst"), "title"), "dst").select("src", "title").distinct()
+    others = linked.join(sources, "src", "left").where(~F.col("_from").eqNullSafe(F.col("title")))
+    links = others.groupBy("title").agg(F.count(F.lit(1)).alias("links"))
+    return named.select("title", "views").distinct().join(links, "title", "left").select(
+        "title", "views", F.coalesce("links", F.lit(0)).alias("links")
+    )
+
+
+def underlinked_pages_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``underlinked_pages`` over the tables in ``folder``."""
+    edges = edges_from_adjacency(parse_adjacency(read_table(spark, folder, "link_lines")))
+    return underlinked_pages(read_table(spark, folder, "pagecount_lines"), edges, read_table(spark, folder, "node_titles"))
+
+
+def trending_pages_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``trending_pages`` over the tables in ``folder``."""
+    return trending_pages(read_table(spark, folder, "pagecount_lines"))
+
+
 def parse_pagecounts_at(spark: SparkSession, folder: str) -> DataFrame:
     """``parse_pagecounts`` over the tables in ``folder``."""
     return parse_pagecounts(read_table(spark, folder, "pagecount_lines"), on_bad="fail")
@@ -138,3 +198,18 @@ PAGE_VIEW_TOTALS_SQL = f"""
     SELECT lang, title, sum(views)::BIGINT AS views, count(DISTINCT hour)::BIGINT AS hours
     FROM ({PARSE_PAGECOUNTS_SQL}) GROUP BY lang, title
 """
+
+TRENDING_PAGES_SQL = f"""
+    WITH daily AS (
+        SELECT day, title, sum(views)::BIGINT AS views
+        FROM (SELECT TRY_CAST(try_strptime(left(hour, 8), '%Y%m%d') AS DATE) AS day, * FROM ({_CONTENT_SQL}) WHERE lang = 'en')
+        WHERE day IS NOT NULL GROUP BY ALL
+    ),
+    gains AS (
+        SELECT d.day, d.title, d.views, d.views - coalesce(f.views, 0) AS gain
+        FROM daily AS d LEFT JOIN daily AS f ON f.day + 1 = d.day AND f.title = d.title
+        WHERE d.day IN (SELECT day + 1 FROM daily)
+    )
+    SELECT day, rank, title, views, gain
+    FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY gain DESC, title)::INTEGER AS rank FROM gains) WHERE rank <= 20
+"""

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.fields import whitespace_fields
-from kestrel.functions.json import json_fields
 from kestrel.functions.logs import ACCESS_LOG_PATTERN
 from kestrel.functions.text import WORD_BREAK
-from kestrel.operators.parse import parse_access_log, parse_adjacency, parse_pagecounts
+from kestrel.operators.parse import parse_access_log, parse_adjacency, parse_json_lines, parse_pagecounts
 from kestrel.plans import comments, graph, pageviews, weather, weblogs, words
 from kestrel.sources.tables import read_table
 
@@ -163,12 +162,8 @@ def fn_array_build_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def fn_json_field_at(spark: SparkSession, folder: str) -> DataFrame:
     """(line_id, subreddit, author, score): top-level fields of comment lines read by name (NULL when absent)."""
-    lines = read_table(spark, folder, "comment_lines")
-    parsed = lines.select("line_id", F.try_parse_json("value").alias("v"))
-    j = json_fields(F.col("v"))
-    return parsed.select(
-        "line_id", j.subreddit.alias("subreddit"), j.author.alias("author"), F.try_variant_get("v", "$.score", "string").alias("score")
-    )
+    parsed = parse_json_lines(read_table(spark, folder, "comment_lines"))
+    return parsed.select("line_id", *[F.try_variant_get("_v", f"$.{n}", "string").alias(n) for n in ("subreddit", "author", "score")])
 
 
 def fn_struct_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,12 @@ and ASCII white space (see ``kestrel.functions.text``).
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import words
 from kestrel.operators.approx import approx_distinct
+from kestrel.operators.lineage import materialize
 from kestrel.sources.tables import read_table
 
 # Word occurrences of corpus_lines in DuckDB's regex dialect; shared by the SQL statements below.
@@ -103,6 +104,59 @@ def approx_top_words(lines: DataFrame, support: float = 0.002, error: float = 0.
     return found.select("n", F.inline("top").alias("word", "count_est")).where(F.col("count_est") >= support * F.col("n")).drop("n")
 
 
+def tf_idf(lines: DataFrame) -> DataFrame:
+    """(file_name, word, tf_idf): how characteristic each word is of each file it occurs in.
+
+    The word's share of the file's words, times the natural logarithm of all files over the files that hold the word.
+    Files without words count as files; a word that every file holds has weight 0.
+    The lines are read once; what follows works on the counts per file and word.
+    """
+    tokens = lines.select("file_name", F.explode_outer(words(F.col("value"))).alias("word"))
+    counts = materialize(tokens.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("n")), name="file-words")
+    seen = Observation("files")
+    totals = counts.groupBy("file_name").agg(F.sum(F.when(F.col("word").isNotNull(), F.col("n"))).alias("_all"))
+    totals = materialize(totals.observe(seen, F.count(F.lit(1)).alias("files")), name="file-totals")
+    found = counts.where(F.col("word").isNotNull())
+    holders = found.groupBy("word").agg(F.count(F.lit(1)).alias("_files"))
+    weight = F.col("n") / F.col("_all") * F.log(F.lit(seen.get["files"]) / F.col("_files"))
+    return found.join(totals, "file_name").join(holders, "word").select("file_name", "word", weight.alias("tf_idf"))
+
+
+def collocations(lines: DataFrame) -> DataFrame:
+    """(first, second, count, score): pairs of neighbouring words that occur more often than chance explains.
+
+    ``score`` is the log-likelihood ratio of the pair's two-by-two table of counts. Pairs don't reach across lines.
+    """
+    w = words(F.col("value"))
+    pairs = lines.select(F.explode(F.array(w)).alias("w")).select(
+        F.explode(F.expr("transform(slice(w, 2, size(w)), (x, i) -> struct(w[i] AS first, x AS second))")).alias("p")
+    )
+    seen = Observation("word pairs")
+    counts = pairs.groupBy("p.first", "p.second").agg(F.count(F.lit(1)).alias("count"))
+    counts = materialize(counts.observe(seen, F.sum("count").alias("n")), name="word-pairs")
+    n = float(seen.get["n"] or 0)
+    left = counts.groupBy("first").agg(F.sum("count").alias("_a"))
+    right = counts.groupBy("second").agg(F.sum("count").alias("_b"))
+    exact = "decimal(19,0)"
+    frequent = counts.join(left, "first").join(right, "second").where(
+        F.col("count").cast(exact) * F.lit(int(n)).cast(exact) > F.col("_a").cast(exact) * F.col("_b").cast(exact)
+    )
+    c, a, b = (F.col(x).cast("double") for x in ("count", "_a", "_b"))
+    cells = [(c, a * b), (a - c, a * (n - b)), (b - c, (n - a) * b), (n - a - b + c, (n - a) * (n - b))]
+    terms = [F.when(o > 0, o * F.log(o * n / e)).otherwise(0.0) for o, e in cells]
+    return frequent.select("first", "second", "count", (2 * sum(terms[1:], terms[0])).alias("score"))
+
+
+def tf_idf_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``tf_idf`` over the tables in ``folder``."""
+    return tf_idf(read_table(spark, folder, "corpus_lines"))
+
+
+def collocations_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``collocations`` over the tables in ``folder``."""
+    return collocations(read_table(spark, folder, "corpus_lines"))
+
+
 def word_count_at(spark: SparkSession, folder: str) -> DataFrame:
     """``word_count`` over the tables in ``folder``."""
     return word_count(read_table(spark, folder, "corpus_lines"))
@@ -158,3 +212,27 @@ CORPUS_WORD_TOTALS_SQL = f"""
            (SELECT count(*) FROM ({_WORDS_SQL}))::BIGINT AS words,
            (SELECT count(DISTINCT word) FROM ({_WORDS_SQL}))::BIGINT AS distinct_words
 """
+
+TF_IDF_SQL = f"""
+    WITH counts AS ({WORD_COUNT_BY_FILE_SQL})
+    SELECT file_name, word,
+           count / sum(count) OVER (PARTITION BY file_name)
+               * ln((SELECT count(DISTINCT file_name) FROM corpus_lines) / count(*) OVER (PARTITION BY word)) AS tf_idf
+    FROM counts
+"""
+
+COLLOCATIONS_SQL = f"""
+    WITH pairs AS (
+        SELECT a.word AS first, b.word AS second, count(*)::DOUBLE AS c
+        FROM ({_WORDS_SQL}) AS a JOIN ({_WORDS_SQL}) AS b ON a.line_id = b.line_id AND b.position = a.position + 1 GROUP BY ALL
+    ),
+    margins AS (
+        SELECT *, sum(c) OVER (PARTITION BY first) AS a, sum(c) OVER (PARTITION BY second) AS b, sum(c) OVER () AS n FROM pairs
+    ),
+    cells AS (
+        SELECT first, second, c, unnest([c, a - c, b - c, n - a - b + c]) AS o,
+               unnest([a * b / n, a * (n - b) / n, (n - a) * b / n, (n - a) * (n - b) / n]) AS e
+        FROM margins WHERE c * n > a * b
+    )
+    SELECT first, second, c::BIGINT AS count, 2 * sum(CASE WHEN o > 0 THEN o * ln(o / e) ELSE 0 END) AS score FROM cells GROUP BY ALL
+"""

@@ -14,6 +14,7 @@ TABLES = (
     "access_log_lines",
     "log_records",
     "link_lines",
+    "node_titles",
 )
 
 

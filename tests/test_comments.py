@@ -139,3 +139,10 @@ def test_one_json_object_per_line_and_the_last_of_repeated_keys(spark):
     df = lines_df(spark, lines)
     assert rows(parse_json_strict(df)) == [(0, "a", 1), (5, "a", 2)]
     assert [(r[0], r[2]) for r in rows(parse_json_rejects(df))] == [(i, "not_json") for i in (1, 2, 3, 4, 6)]
+
+
+def test_text_after_the_object_makes_a_line_bad(spark):
+    # Malformed records invented for the test.
+    good = '{"subreddit":"b","score":1}'
+    lines = [good + end for end in ("", " ", ',"end"] x', ",1]", "] x", ", 5", " {}")]
+    assert [r[0] for r in rows(parse_json_strict(lines_df(spark, lines)))] == [0, 1]

@@ -60,3 +60,22 @@ def test_rejects_and_drop_mode(spark):
     kept = rows(parse_pagecounts(df, on_bad="drop"))
     assert len(kept) == len(LINES) + 1
     assert kept[-1][1:] == ("a", "b", "c", 7, "e")
+
+
+def test_underlinked_pages_decode_titles_and_ignore_their_own_links(spark):
+    counts = ["h en a%20b 2 1", "h en a_b 3 1", "h en %C3%A9 1 1", "h en x+y 1 1", "h en %C3 9 1", "h en 50% 4 1", "h de a_b 50 1"]
+    counts += ["h en Special%3AX 5 1", "h en Main%5FPage 5 1", "h en unlisted 1 1"]
+    titles = [(1, "a_b"), (2, "a_b"), (3, "é"), (4, "x+y"), (5, "%C3"), (6, "50%"), (7, "Special:X"), (8, "Main_Page"), (9, "unread")]
+    edges = [(1, 2), (3, 1), (3, 2), (4, 2), (3, 3), (77, 3), (77, 3), (9, 7)]
+    got = pageviews.underlinked_pages(
+        lines_df(spark, counts),
+        spark.createDataFrame(edges, "src long, dst long"),
+        spark.createDataFrame(titles, "node long, title string"),
+    )
+    assert sorted(rows(got)) == sorted([("a_b", 5, 2), ("é", 1, 1), ("x+y", 1, 0), ("%C3", 9, 0), ("50%", 4, 0)])
+
+
+def test_trending_pages_need_the_calendar_day_before(spark):
+    lines = ["20240229-00 en A 5 1", "20240301-00 en A 6 1", "20240301-01 en A 1 1", "20240301-00 en B 2 1", "20240303-00 en A 9 1", "2024x301 en C 9 1"]
+    got = [(str(d), *r) for d, *r in rows(pageviews.trending_pages(lines_df(spark, lines)))]
+    assert got == [("2024-03-01", 1, "A", 7, 2), ("2024-03-01", 2, "B", 2, 2)]

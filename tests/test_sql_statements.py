@@ -2,7 +2,7 @@
 
 import pytest
 
-from kestrel.plans import comments, graph, pageviews, steps, weather, weblogs, words
+from kestrel.plans import comments, communities, graph, pageviews, steps, visits, weather, weblogs, words
 from tests.compare import diff, duckdb_rows
 from tests.conftest import data_dir
 
@@ -51,6 +51,16 @@ CASES = {
     "shortest_path": (graph.shortest_path_at, graph.SHORTEST_PATH_SQL),
     "multi_target_paths": (graph.multi_target_paths_at, graph.MULTI_TARGET_PATHS_SQL),
     "bfs_snapshots": (graph.bfs_snapshots_at, graph.BFS_SNAPSHOTS_SQL),
+    "related_subreddits": (communities.related_subreddits_at, communities.RELATED_SUBREDDITS_SQL),
+    "comment_threads": (communities.comment_threads_at, communities.COMMENT_THREADS_SQL),
+    "title_path": (graph.title_path_at, graph.TITLE_PATH_SQL),
+    "trending_pages": (pageviews.trending_pages_at, pageviews.TRENDING_PAGES_SQL),
+    "log_sessions": (visits.log_sessions_at, visits.LOG_SESSIONS_SQL),
+    "page_transitions": (visits.page_transitions_at, visits.PAGE_TRANSITIONS_SQL),
+    "station_monthly_climate": (weather.station_monthly_climate_at, weather.STATION_MONTHLY_CLIMATE_SQL),
+    "heat_waves": (weather.heat_waves_at, weather.HEAT_WAVES_SQL),
+    "tf_idf": (words.tf_idf_at, words.TF_IDF_SQL),
+    "collocations": (words.collocations_at, words.COLLOCATIONS_SQL),
     "scan_connector_table": (weblogs.scan_connector_table_at, weblogs.SCAN_CONNECTOR_TABLE_SQL),
 }
 

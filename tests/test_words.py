@@ -1,6 +1,10 @@
 from collections import Counter
+import math
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from kestrel.plans import words
 from tests.conftest import lines_df, rows
 
@@ -89,3 +93,13 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = sorted(rows(words.word_count(df.repartition(1))))
     b = sorted(rows(words.word_count(df.repartition(13))))
     assert a == b
+
+
+def test_weights_of_words_by_file(spark):
+    rows_in = [(0, "a", "x x y"), (1, "b", "x z"), (2, "c", ""), (3, "b", "!!")]
+    df = spark.createDataFrame(rows_in, "line_id long, file_name string, value string")
+    got = {(f, w): v for f, w, v in rows(words.tf_idf(df))}
+    want = {("a", "x"): 2 / 3 * math.log(3 / 2), ("a", "y"): 1 / 3 * math.log(3), ("b", "x"): 1 / 2 * math.log(3 / 2), ("b", "z"): 1 / 2 * math.log(3)}
+    assert got == pytest.approx(want)
+    everywhere = words.tf_idf(df.where("line_id < 2").withColumn("value", F.lit("x")))
+    assert sorted(rows(everywhere)) == [("a", "x", 0.0), ("b", "x", 0.0)]
