@@ -25,11 +25,10 @@ from pyspark.sql import types as T
 from kestrel.operators.lineage import materialize
 
 # Nodes of up to this many letters are numbered by them; 21 bits hold any letter.
-NEAR_ROOT = 2
+NEAR_ROOT = 3
 LETTER_BITS = 21
-# Bits for the nodes of one task, and the bit that tells them from nodes near the root.
+# Bits for the number of a node within its task. Such numbers are negative, those near the root are not.
 TASK_BITS = 38
-DEEP = 1 << 62
 
 # Latin letters U+00C0 to U+00FF and a-z stay, A-Z becomes a-z, and everything else parts words.
 _LETTERS = bytes(b if b >= 0xC0 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
@@ -49,10 +48,11 @@ def count_words(docs: DataFrame, shortest: int = 1, fewest: int = 1) -> DataFram
     def count(batches):
         for batch in batches:
             seen = Counter()
-            for text in batch.column(0).to_pylist():
-                seen.update(letter_runs(text))
-            found = [(w.decode("latin-1"), n) for w, n in seen.items() if len(w) >= shortest]
-            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())], ["word", "n"])
+            for text in batch.column(0):
+                seen.update(letter_runs(text.as_py()))
+            found = [w for w in seen if len(w) >= shortest]
+            words = pa.array([w.decode("latin-1") for w in found], pa.string())
+            yield pa.RecordBatch.from_arrays([words, pa.array([seen[w] for w in found], pa.int64())], ["word", "n"])
 
     partial = docs.select("text").mapInArrow(count, "word string, n long")
     return partial.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= fewest)
@@ -63,7 +63,7 @@ def _with_nodes(words: DataFrame, name: str, reverse: bool) -> DataFrame:
     kept = words.columns
 
     def number(batches):
-        task = DEEP | TaskContext.get().partitionId() << TASK_BITS
+        task = TaskContext.get().partitionId() << TASK_BITS
         made, last, way = 0, "", [0]
         for batch in batches:
             ways = []
@@ -74,17 +74,18 @@ def _with_nodes(words: DataFrame, name: str, reverse: bool) -> DataFrame:
                 del way[same + 1 :]
                 for i in range(same, len(word)):
                     if i < NEAR_ROOT:
-                        way.append(way[-1] << LETTER_BITS | ord(word[i]))
+                        way.append(way[-1] << LETTER_BITS | ord(word[i]) + 1)
                     else:
                         made += 1
-                        way.append(task | made)
+                        way.append(-(task | made))
                 last = word
                 ways.append(way[:])
             columns = [batch.column(c) for c in kept] + [pa.array(ways, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, [*kept, name])
 
     way = F.reverse("word") if reverse else F.col("word")
-    dealt = words.withColumn("_way", way).repartition(F.substring("_way", 1, NEAR_ROOT + 2)).sortWithinPartitions("_way")
+    # Words that share a node numbered by a task must meet in it.
+    dealt = words.withColumn("_way", way).repartition(F.substring("_way", 1, NEAR_ROOT + 1)).sortWithinPartitions("_way")
     return dealt.mapInArrow(number, T.StructType([*words.schema.fields, T.StructField(name, T.ArrayType(T.LongType()))]))
 
 

@@ -24,10 +24,19 @@ def _near(a: str, b: str) -> bool:
     return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
 
 
-def test_neighbours_forms_and_roots_equal_all_pairs(spark):
+@pytest.fixture
+def many_tasks(spark):
+    """Every shuffle partition, however small, gets a task of its own."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_neighbours_forms_and_roots_equal_all_pairs(spark, many_tasks):
     r = random.Random(3)
     words = {"".join(r.choices("abé", k=r.randint(1, 7))): r.choice([1, 2, 30, 400, 5000]) for _ in range(250)}
     words |= {"aab": 7, "ab": 7, "aaab": 70, "𝒳a": 2, "𝒳b": 2, "𝒳": 20, "x" * 3000: 5, "x" * 2999: 60}
+    words |= {f"{start}{i}ending": i + 1 for start in ("abc", "abcd", "abcde") for i in range(40)}
     near = {w: [x for x in words if _near(w, x)] for w in words}
     form = {}
     for w, found in near.items():
