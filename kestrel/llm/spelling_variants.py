@@ -30,6 +30,9 @@ LETTER_BITS = 21
 # Bits for the number of a node within its task. Such numbers are negative, those near the root are not.
 TASK_BITS = 38
 
+# Texts whose words a task adds up at a time.
+COUNTED = 2500
+
 # Latin letters U+00C0 to U+00FF and a-z stay, A-Z becomes a-z, and everything else parts words.
 _LETTERS = bytes(b if b >= 0xC0 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 
@@ -42,11 +45,11 @@ def letter_runs(text: str | None) -> list[bytes]:
 def count_words(docs: DataFrame, shortest: int = 1, fewest: int = 1) -> DataFrame:
     """(word, n): the letter runs of all texts with at least ``shortest`` letters, and how often each occurs, if ``fewest`` times or more.
 
-    NULL texts have no words. Each task adds up the words of a batch before they are moved.
+    NULL texts have no words. Each task adds up the words of some thousand texts before they are moved.
     """
 
     def count(batches):
-        for batch in batches:
+        for batch in (b.slice(i, COUNTED) for b in batches for i in range(0, b.num_rows, COUNTED)):
             seen = Counter()
             for text in batch.column(0):
                 seen.update(letter_runs(text.as_py()))
