@@ -42,6 +42,8 @@ SHARED = 20 / 48
 SHORT_LIST = 12
 # A sketch estimate below this rules a similarity of 0.8 out (five standard errors).
 LOWEST_ESTIMATE = 0.5
+# Places of the parity maps of full sets, which differ in far more hashes than sketches.
+SET_BITS = 2048
 
 
 def _sketches(docs: DataFrame, width: int) -> DataFrame:
@@ -74,7 +76,7 @@ def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
         hashes = WordHashes()
         for batch in batches:
             sets = [shingle_set(hashes.of(text), width) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": sets, "parity": [parity_map(s) for s in sets]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": sets, "parity": [parity_map(s, SET_BITS) for s in sets]})
 
     wanted = materialize(ids.distinct(), "ids")
     texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -172,7 +174,7 @@ def _outside_pairs(lists: DataFrame, groups: DataFrame, docs: DataFrame, width:
     split = materialize(split.join(shared.where(f"shared >= {threshold} * n"), "doc_id"), "split")
     outside = split.where("component <> main").select("list", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "component", "n", "shared", "parity")])
     possible = f"least(shared, x_shared) >= {threshold} * (n + x_n - least(shared, x_shared))"
-    near = f"(1 + {threshold}) * {places_apart('parity', 'x_parity')} <= (1 - {threshold}) * (n + x_n)"
+    near = f"(1 + {threshold}) * {places_apart('parity', 'x_parity', SET_BITS)} <= (1 - {threshold}) * (n + x_n)"
     pairs = outside.join(split, "list").where(f"component <> x_component AND {possible} AND {near}")
     return pairs.select(F.least("doc_id", "x_doc_id").alias("a"), F.greatest("doc_id", "x_doc_id").alias("b")).distinct()
 

@@ -2,6 +2,8 @@
 
 import numpy as np
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Distinct words whose hash a task remembers; beyond it the memory starts anew.
 REMEMBERED_WORDS = 200_000
@@ -43,20 +45,26 @@ def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
     return np.unique((found >> np.uint64(1)).astype(np.int64))
 
 
-# Bits of a parity map.
+# Places of a parity map, unless a caller needs more: maps tell sets apart that differ in up to about as many hashes.
 PARITY_BITS = 512
 
 
-def parity_map(hashes: np.ndarray) -> np.ndarray:
-    """Whether an odd number of ``hashes`` falls on each of 512 places, packed into 64-bit integers.
+def parity_map(hashes: np.ndarray, bits: int = PARITY_BITS) -> np.ndarray:
+    """Whether an odd number of ``hashes`` falls on each of ``bits`` places (a power of two), packed into 64-bit integers.
 
     Each hash that only one of two sets holds turns one place over, so the maps of two sets
     differ in no more places than the sets differ in hashes.
     """
-    odd = np.bincount(hashes & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1
+    odd = np.bincount(hashes & (bits - 1), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def places_apart(left: str, right: str) -> str:
+def parity_map_of(column: str) -> Column:
+    """The same as an aggregate over a column of distinct hashes, from built-in functions."""
+    bit = f"shiftleft(1L, CAST({column} & 63 AS int))"
+    return F.array(*[F.expr(f"bit_xor(IF((shiftright({column}, 6) & {PARITY_BITS // 64 - 1}) = {i}, {bit}, 0L))") for i in range(PARITY_BITS // 64)])
+
+
+def places_apart(left: str, right: str, bits: int = PARITY_BITS) -> str:
     """SQL for the number of places in which two parity maps differ."""
-    return "(" + " + ".join(f"bit_count({left}[{i}] ^ {right}[{i}])" for i in range(PARITY_BITS // 64)) + ")"
+    return "(" + " + ".join(f"bit_count({left}[{i}] ^ {right}[{i}])" for i in range(bits // 64)) + ")"
