@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
+from kestrel.llm.shingles import parity_map_of, places_apart
 from kestrel.operators.lineage import materialize
 from kestrel.sources.tables import read_table
 
@@ -95,22 +96,27 @@ def _rest(nodes: DataFrame, groups: DataFrame, lines: DataFrame, threshold: floa
     In any common order of shingles, here the rarest first, the first one that two lines share has all
     their common ones from there on. So it stands early enough in both for the rest to reach the threshold,
     and lines need to be listed under their first shingles only.
+
+    Most lines that meet there share little else. The parity maps they carry bound from below how many
+    shingles only one of two lines has. For similar ones that is at most the part (1 - threshold) /
+    (1 + threshold) of both, so the others are ruled out where they meet.
     """
     texts = _texts(lines, nodes)
     sets = texts.select("node", F.explode(F.expr(f"array_distinct({_shingles('line')})")).alias("s")).select("node", F.xxhash64("s").alias("s"))
     sets = materialize(sets, "sets")
     common = sets.groupBy("s").agg(F.count("*").alias("df")).where("df > 1")
-    sizes = sets.groupBy("node").agg(F.count("*").alias("size"))
+    sizes = sets.groupBy("node").agg(F.count("*").alias("size"), parity_map_of("s").alias("parity"))
     ordered = sets.join(common, "s").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("df", "s"))).alias("order")).join(sizes, "node")
     # Shingles of one line only come first; ``rest`` counts the shingles from the listed one on.
-    first = ordered.select("node", "size", F.size("order").alias("shared"), F.posexplode("order").alias("place", "o")).select(
-        "node", "size", "o.s", (F.col("shared") - F.col("place")).alias("rest")
+    first = ordered.select("node", "size", "parity", F.size("order").alias("shared"), F.posexplode("order").alias("place", "o")).select(
+        "node", "size", "parity", "o.s", (F.col("shared") - F.col("place")).alias("rest")
     )
     placed = first.where(f"rest >= {threshold} * size").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     listed = materialize(placed, "listed")
-    a, b = (listed.select("s", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "rest", "component")]) for x in "ab")
+    a, b = (listed.select("s", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "rest", "component", "parity")]) for x in "ab")
+    near = f"(1 + {threshold}) * {places_apart('parity_a', 'parity_b')} <= (1 - {threshold}) * (size_a + size_b)"
     reach = f"(1 + {threshold}) * least(rest_a, rest_b) >= {threshold} * (size_a + size_b)"
-    met = a.join(b, (a["s"] == b["s"]) & F.expr(f"node_a < node_b AND component_a <> component_b AND {reach}"))
+    met = a.join(b, (a["s"] == b["s"]) & F.expr(f"node_a < node_b AND component_a <> component_b AND {reach} AND {near}"))
     return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
