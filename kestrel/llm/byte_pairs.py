@@ -23,6 +23,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
+from kestrel.llm.mapping import map_documents
 from kestrel.sources.tables import read_table
 
 # Contractions, then letters, numbers or other signs with at most one leading blank, then white space.
@@ -173,7 +174,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTER
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [coder.value.encode(t or "") for t in batch["text"]]})
 
-    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids array<int>")
+    return map_documents(docs.select("doc_id", "text"), encode, "ids array<int>")
 
 
 def round_trip_digests(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
@@ -190,8 +191,7 @@ def round_trip_digests(docs: DataFrame, ranks: dict[bytes, int], pattern: str =
                 rows.append((doc_id, len(ids), hashlib.sha256(digits).hexdigest(), hashlib.sha256(pairs.decode(ids)).hexdigest()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return docs.select("doc_id", "text").mapInPandas(digest, schema)
+    return map_documents(docs.select("doc_id", "text"), digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def round_trip_digests_at(spark: SparkSession, folder: str) -> DataFrame:

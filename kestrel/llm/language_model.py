@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.labelled import fold
+from kestrel.llm.mapping import id_as_number
 from kestrel.llm.shingles import mix
 from kestrel.operators.lineage import materialize
 from kestrel.sources.tables import read_table
@@ -189,7 +190,7 @@ def score_texts(docs: DataFrame, training: str) -> DataFrame:
     shards = int(size // SHARD_BYTES) + 1
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs))
     dealt = docs.select(
-        "doc_id", "text", F.coalesce(F.expr(training), F.lit(False)).alias("training"),
+        F.col("doc_id").cast("string"), "text", F.coalesce(F.expr(training), F.lit(False)).alias("training"),
         F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"),
     )
 
@@ -221,9 +222,9 @@ def score_texts(docs: DataFrame, training: str) -> DataFrame:
         ]
         return pd.DataFrame(rows, columns=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    schema = "doc_id string, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     parts = answers.select("shard", "bucket", "seen", "followers", "counts")
-    return dealt.groupBy("shard").cogroup(parts.groupBy("shard")).applyInPandas(score, schema)
+    return id_as_number(dealt.groupBy("shard").cogroup(parts.groupBy("shard")).applyInPandas(score, schema))
 
 
 def text_scores_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
+from kestrel.llm.mapping import map_documents
 from kestrel.llm.shingles import WordHashes, parity_map, places_apart, shingle_set
 from kestrel.operators.lineage import materialize
 from kestrel.sources.tables import read_table
@@ -66,7 +67,7 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
                 }
             )
 
-    return docs.select("doc_id", "text").mapInPandas(sketch, "doc_id long, n long, set_id binary, sketch array<long>, parity array<long>")
+    return map_documents(docs.select("doc_id", "text"), sketch, "n long, set_id binary, sketch array<long>, parity array<long>")
 
 
 def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.llm.byte_pairs import PATTERN, read_ranks
+from kestrel.llm.mapping import map_documents
 from kestrel.sources.tables import read_table
 
 WINDOW = 2048
@@ -152,8 +153,8 @@ def pack(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                     waiting = 0
         yield packed(last=True)
 
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return docs.select("doc_id", "text").mapInPandas(rows, schema)
+    columns = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    return map_documents(docs.select("doc_id", "text"), rows, columns)
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.labelled import LABELLED_ROWS, fold, labelled_sample
+from kestrel.llm.mapping import map_documents
 from kestrel.sources.tables import read_table
 
 ROUNDS = 5
@@ -183,8 +184,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             found["kept"] = found["score"] >= LEAST_QUALITY
             yield found
 
-    schema = "doc_id long, score double, text_score double, metadata_score double, kept boolean"
-    return docs.select("doc_id", "text", "source", "lang", "n_chars").mapInPandas(score, schema)
+    columns = "score double, text_score double, metadata_score double, kept boolean"
+    return map_documents(docs.select("doc_id", "text", "source", "lang", "n_chars"), score, columns)
 
 
 def keep_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

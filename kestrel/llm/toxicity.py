@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.labelled import LABELLED_ROWS, fold, labelled_sample
+from kestrel.llm.mapping import map_documents
 from kestrel.sources.tables import read_table
 
 LETTERS = re.compile(r"[^\W\d_]+").findall
@@ -208,8 +209,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 }
             )
 
-    schema = "doc_id long, score double, passages array<struct<first: long, end: long, score: double, chance: double>>"
-    return docs.select("doc_id", "text").mapInPandas(score, schema)
+    columns = "score double, passages array<struct<first: long, end: long, score: double, chance: double>>"
+    return map_documents(docs.select("doc_id", "text"), score, columns)
 
 
 def toxicity_scores_at(spark: SparkSession, folder: str) -> DataFrame:
