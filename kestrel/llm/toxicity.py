@@ -32,8 +32,6 @@ BEGINNINGS = (6, 5, 4)
 PRIOR = 4.0
 # Terms need this much evidence (documents, or distinct words of a beginning) and log-odds.
 LEAST_COUNT, LEAST_LOG_ODDS = 5, 2.5
-# Terms in the model at most: the strongest.
-TERMS = 20_000
 # Expected part of listed terms among the words of a toxic passage.
 DENSITY = 0.1
 # Passages more likely than this by chance don't count.
@@ -85,25 +83,23 @@ class ToxicityModel:
 
 def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
     """All disjoint runs (first, end, sum) that no extension and no part of them outscores, in linear time."""
-    # Each candidate: first, end, sum of all scores before it, sum of all scores up to its end.
-    runs: list[tuple[int, int, float, float]] = []
+    # Each candidate: first, end, sum of all scores before it, sum up to its end, and the place of the
+    # nearest earlier candidate that starts from a lower sum. Those between can't matter to later runs either.
+    runs: list[tuple[int, int, float, float, int]] = []
     total = 0.0
     for i, score in enumerate(scores):
-        before, total = total, total + score
+        first, before, total = i, total, total + score
         if score <= 0:
             continue
-        run = (i, i + 1, before, total)
-        while runs:
-            # The nearest earlier candidate that starts from a lower sum; those between can't matter to this run.
-            j = len(runs) - 1
-            while j >= 0 and runs[j][2] >= run[2]:
-                j -= 1
-            if j < 0 or runs[j][3] >= run[3]:
-                break
-            run = (runs[j][0], run[1], runs[j][2], run[3])
-            del runs[j:]
-        runs.append(run)
-    return [(first, end, upto - before) for first, end, before, upto in runs]
+        lower = len(runs) - 1
+        while lower >= 0 and runs[lower][2] >= before:
+            lower = runs[lower][4]
+        while lower >= 0 and runs[lower][3] < total:
+            joined = runs[lower]
+            del runs[lower:]
+            first, before, lower = joined[0], joined[2], joined[4]
+        runs.append((first, i + 1, before, total, lower))
+    return [(first, end, upto - before) for first, end, before, upto, _ in runs]
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
@@ -125,7 +121,8 @@ def _terms(counts: DataFrame, base: float) -> dict[str, float]:
     """Log-odds of the words and beginnings that point to toxic texts.
 
     A beginning counts distinct words, each by its toxic part, so that one frequent word doesn't
-    speak for all others that begin like it.
+    speak for all others that begin like it. The labelled sample is bounded, and so is the number of
+    terms with enough evidence.
     """
     part = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     keys = F.array(*[F.when(F.length("word") >= n, F.substring("word", 1, n)) for n in BEGINNINGS])
@@ -136,8 +133,7 @@ def _terms(counts: DataFrame, base: float) -> dict[str, float]:
     scored = words.unionByName(types).where(f"a >= {LEAST_COUNT}").select(
         "term", (F.log(posterior / (1 - posterior)) - _logit(base)).alias("score")
     )
-    best = scored.where(f"score >= {LEAST_LOG_ODDS}").orderBy(F.desc("score"), "term").limit(TERMS)
-    return {row.term: row.score for row in best.collect()}
+    return {row.term: row.score for row in scored.where(f"score >= {LEAST_LOG_ODDS}").collect()}
 
 
 def _decay(words: int, hits: dict[float, int]) -> float:
