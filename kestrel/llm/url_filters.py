@@ -3,7 +3,8 @@
 A page reached under several addresses must not escape a block because one of them is not on
 the list. Addresses joined by redirects or canonical links form a component, and a block of one
 of them reaches all of its aliases. An explicit allow takes precedence: an address that a rule
-allows stays allowed, and a component with an explicitly allowed address hands on no block.
+allows stays allowed whatever it is joined with. It takes no part in a component, so it neither hands on a
+block nor frees the other aliases from one.
 
 Addresses: the host runs from the first ``://`` to the next ``/``, ``?``, ``#`` or the end; the path
 follows up to ``?``, ``#`` or the end. NULL and addresses without ``://`` have neither, fit no rule and
@@ -110,12 +111,14 @@ def page_links(pages: DataFrame) -> DataFrame:
 def judge(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """(page_id, host, path, rule, verdict) per page; ``links`` are (url, target) aliases."""
     ends = links.select(address(F.col("url")).alias("a"), address(F.col("target")).alias("b"))
+    for end in ("a", "b"):
+        ends = with_rule(ends.withColumn("url", F.col(end)), rules).where("coalesce(ruled, '') <> 'allow'").select("a", "b")
     members = connected_components(ends, "a", "b")
     blocked = (
         with_rule(members.withColumnRenamed("node", "url"), rules)
-        .groupBy("component")
-        .agg(F.max(F.col("ruled") == "block").alias("block"), F.max(F.col("ruled") == "allow").alias("allow"))
-        .where("block AND NOT allow")
+        .where("ruled = 'block'")
+        .select("component")
+        .distinct()
     )
     aliases = members.join(blocked, "component").select(F.col("node").alias("_address"), F.lit("block").alias("_alias"))
     return (
