@@ -8,7 +8,7 @@ block, and the partial answers are merged.
 
 Components are turned into integers first, so scores are exact and ties are real ties, which go to
 the smaller id. Vectors that are NULL, or hold NULL or non-finite components, take no part, nor do
-those whose length differs from the first usable one's. Rows that repeat an id are candidates of their own.
+those whose length is not the most common one (of equally common ones, the largest). Rows that repeat an id are candidates of their own.
 Queries that repeat id and vector are one query; different vectors under one id are each answered in full.
 """
 
@@ -63,12 +63,11 @@ def _best(scores: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int):
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` best of ``vectors`` (id, v) for each of ``queries`` (id, v)."""
     context = vectors.sparkSession.sparkContext
-    drawn = vectors.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).toPandas()
-    if drawn.empty:
+    width = vectors.groupBy(F.size("v").alias("width")).count().agg(F.max(F.struct("count", "width"))["width"]).first()[0]
+    if width is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    width = len(drawn["v"][0])
-    drawn = drawn[[len(v) == width for v in drawn["v"]]]
     vectors = vectors.where(F.size("v") == width)
+    drawn = vectors.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).toPandas()
     queries = queries.where(F.size("v") == width).select("id", "v").distinct().withColumn("key", F.xxhash64("v"))
     pivots = context.broadcast((drawn["id"].to_numpy(np.int64), _matrix(drawn["v"])))
 

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -11,13 +12,13 @@ import pytest
 import tiktoken
 
 import corpus_pipeline
-from kestrel.llm.byte_pairs import PATTERN, BytePairs, read_ranks, round_trip_digests
+from kestrel.llm.byte_pairs import PATTERN, BytePairs, encode_texts, read_ranks, round_trip_digests
 from kestrel.llm.components import connected_components
 from kestrel.llm.language_model import score_texts, words_of
 from kestrel.llm.line_duplicates import drop_repeated_lines, repeated_lines
 from kestrel.llm.near_duplicates import keep_one_of_each, near_duplicates
 from kestrel.llm.packing import pack_documents
-from kestrel.llm.quality_classifier import fit_quality, keep_quality, score_quality
+from kestrel.llm.quality_classifier import QualityModel, fit_quality, keep_quality, score_quality
 from kestrel.llm.quality_rules import BASE_RULES, STYLE_RULES, cascade, keep_good, quality_measures
 from kestrel.llm.shingles import parity_map
 from kestrel.llm.toxicity import ToxicityModel, fit_toxicity, maximal_segments, score_toxicity
@@ -198,6 +199,19 @@ def test_language_model_equals_its_definition(spark):
     assert rows(score_texts(documents(spark, []), "true")) == []
 
 
+def test_ids_beside_a_missing_one_keep_their_value(spark):
+    large = 2**60 + 1
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = spark.createDataFrame([(large, prose(1, 30), None, None, None), (None, prose(2, 30), None, None, None)], schema).coalesce(1)
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    results = (
+        score_texts(docs, "true"), encode_texts(docs, ranks), round_trip_digests(docs, ranks), score_toxicity(docs, ToxicityModel({})),
+        pack_documents(docs), score_quality(docs, QualityModel()), near_duplicates(docs),
+    )
+    for found in results:
+        assert {r.doc_id for r in found.collect()} == {large, None}
+
+
 def test_maximal_segments_equal_their_definition():
     def best_first(scores, at=0):
         sums = [(sum(scores[i:j]), i - j, i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
@@ -210,6 +224,13 @@ def test_maximal_segments_equal_their_definition():
         assert [(a, b) for a, b, _ in maximal_segments(scores)] == best_first(scores)
 
 
+def test_segments_of_long_texts_take_linear_time():
+    # One toxic word in 40 leaves as many candidates; a scan of them all would take minutes.
+    began = time.process_time()
+    assert len(maximal_segments(([3.0] + [-0.1] * 39) * 50_000)) == 50_000
+    assert time.process_time() - began < 30
+
+
 def test_toxic_passages_are_found_in_held_out_texts(spark):
     def text(i):
         words = prose(i, 80).split()
@@ -251,11 +272,11 @@ def test_blocks_reach_aliases_and_allows_take_precedence(spark):
     found = {r.page_id: (r.rule, r.verdict) for r in judge(pages, page_links(pages)).collect()}
     assert found[3] == ("www.example.com/en/", "allow") and found[4] == ("net/es/", "block") and found[8] == ("net/fr/", "block")
     assert found[5] == found[6] == found[7] == (None, "allow")
-    # The component of 1 and 2 holds an allowed address, so they inherit no block; without it they do.
-    assert found[1] == found[2] == (None, "allow")
-    pages = pages.where("page_id <> 3")
-    found = {r.page_id: (r.rule, r.verdict) for r in judge(pages, page_links(pages)).collect()}
+    # 3 is allowed and links to the same blocked address as 1, which frees neither 1 nor its alias 2.
     assert found[1] == found[2] == (None, "block")
+    links = spark.createDataFrame([("http://c.org/", allowed), (allowed, blocked)], "url string, target string")
+    found = judge(spark.createDataFrame([(1, "http://c.org/")], "page_id long, url string"), links).collect()
+    assert found[0].verdict == "allow"
 
 
 def test_relative_targets_and_escaped_ampersands_are_resolved(spark):
@@ -284,6 +305,7 @@ def test_search_equals_brute_force_with_ties_and_unusable_vectors(spark):
     x = np.repeat(r.normal(size=(150, 6)), 4, axis=0)[:500].round(2)
     table = [(i, [float(c) for c in v]) for i, v in enumerate(x)]
     table += [(1000, None), (1100, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (1200, [float("nan")] * 6), (1300, [float("inf")] * 6), (1400, [])]
+    table += [(-i, [9.0] * 7) for i in range(1, 40)]
     vectors = whole_vectors(spark.createDataFrame(table, "id long, e array<double>"), "id", "e")
     found = sorted(rows(top_k(vectors, vectors.where("id % 100 = 0"))))
     whole = np.floor(x * 1024).astype(int)
@@ -293,7 +315,7 @@ def test_search_equals_brute_force_with_ties_and_unusable_vectors(spark):
         want += [(q, k + 1, i, -s) for k, (s, i) in enumerate(best)]
     assert found == want
     assert rows(top_k(vectors.where("false"), vectors)) == []
-    assert [r[2] for r in sorted(rows(top_k(vectors.where("id < 3"), vectors.where("id = 0"))))] == [1, 2]
+    assert [r[2] for r in sorted(rows(top_k(vectors.where("id BETWEEN 0 AND 2"), vectors.where("id = 0"))))] == [1, 2]
 
 
 def test_packing_covers_every_token_once_without_padding(spark):
