@@ -35,6 +35,8 @@ SIGNATURE, RUN = 10, 3
 SHORT_RUN = 2
 # Bands up to this number of distinct lines yield all their pairs.
 SHORT_BAND = 12
+# Places of a line's parity map; fewer don't tell lines of a thousand characters apart.
+LINE_BITS = 1024
 # Lines with fewer blanks than this have few words.
 FEW_BLANKS = 12
 
@@ -105,7 +107,7 @@ def _rest(nodes: DataFrame, groups: DataFrame, lines: DataFrame, threshold: floa
     sets = texts.select("node", F.explode(F.expr(f"array_distinct({_shingles('line')})")).alias("s")).select("node", F.xxhash64("s").alias("s"))
     sets = materialize(sets, "sets")
     common = sets.groupBy("s").agg(F.count("*").alias("df")).where("df > 1")
-    sizes = sets.groupBy("node").agg(F.count("*").alias("size"), parity_map_of("s").alias("parity"))
+    sizes = sets.groupBy("node").agg(F.count("*").alias("size"), parity_map_of("s", LINE_BITS).alias("parity"))
     ordered = sets.join(common, "s").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("df", "s"))).alias("order")).join(sizes, "node")
     # Shingles of one line only come first; ``rest`` counts the shingles from the listed one on.
     first = ordered.select("node", "size", "parity", F.size("order").alias("shared"), F.posexplode("order").alias("place", "o")).select(
@@ -114,7 +116,7 @@ def _rest(nodes: DataFrame, groups: DataFrame, lines: DataFrame, threshold: floa
     placed = first.where(f"rest >= {threshold} * size").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     listed = materialize(placed, "listed")
     a, b = (listed.select("s", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "rest", "component", "parity")]) for x in "ab")
-    near = f"(1 + {threshold}) * {places_apart('parity_a', 'parity_b')} <= (1 - {threshold}) * (size_a + size_b)"
+    near = f"(1 + {threshold}) * {places_apart('parity_a', 'parity_b', LINE_BITS)} <= (1 - {threshold}) * (size_a + size_b)"
     reach = f"(1 + {threshold}) * least(rest_a, rest_b) >= {threshold} * (size_a + size_b)"
     met = a.join(b, (a["s"] == b["s"]) & F.expr(f"node_a < node_b AND component_a <> component_b AND {reach} AND {near}"))
     return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()

@@ -59,10 +59,10 @@ def parity_map(hashes: np.ndarray, bits: int = PARITY_BITS) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def parity_map_of(column: str) -> Column:
+def parity_map_of(column: str, bits: int = PARITY_BITS) -> Column:
     """The same as an aggregate over a column of distinct hashes, from built-in functions."""
     bit = f"shiftleft(1L, CAST({column} & 63 AS int))"
-    return F.array(*[F.expr(f"bit_xor(IF((shiftright({column}, 6) & {PARITY_BITS // 64 - 1}) = {i}, {bit}, 0L))") for i in range(PARITY_BITS // 64)])
+    return F.array(*[F.expr(f"bit_xor(IF((shiftright({column}, 6) & {bits // 64 - 1}) = {i}, {bit}, 0L))") for i in range(bits // 64)])
 
 
 def places_apart(left: str, right: str, bits: int = PARITY_BITS) -> str:

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kestrel.llm.byte_pairs import PATTERN, BytePairs, encode_texts, read_ranks, round_trip_digests
@@ -20,7 +21,7 @@ from kestrel.llm.near_duplicates import keep_one_of_each, near_duplicates
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.quality_classifier import QualityModel, fit_quality, keep_quality, score_quality
 from kestrel.llm.quality_rules import BASE_RULES, STYLE_RULES, cascade, keep_good, quality_measures
-from kestrel.llm.shingles import parity_map
+from kestrel.llm.shingles import parity_map, parity_map_of, places_apart
 from kestrel.llm.toxicity import ToxicityModel, fit_toxicity, maximal_segments, score_toxicity
 from kestrel.llm.top_k import top_k, whole_vectors
 from kestrel.llm.url_filters import judge, page_links
@@ -90,6 +91,18 @@ def test_parity_maps_differ_in_no_more_places_than_the_sets():
         assert apart <= len({*a.tolist()} ^ {*b.tolist()}) and (apart > 0 or changed == 0)
 
 
+def test_aggregated_parity_maps_differ_in_no_more_places_than_the_sets(spark):
+    r = random.Random(2)
+    sets = [{r.getrandbits(64) - 2**63 for _ in range(300)}]
+    sets += [set(sorted(sets[0])[changed:]) | {r.getrandbits(64) - 2**63 for _ in range(changed)} for changed in (0, 1, 30, 300)]
+    table = spark.createDataFrame([(i, h) for i, hashes in enumerate(sets) for h in hashes], "node long, s long")
+    maps = table.groupBy("node").agg(parity_map_of("s", 1024).alias("m"))
+    x, y = (maps.select(F.col("node").alias(n), F.col("m").alias(f"m{n}")) for n in "xy")
+    apart = {r.y: r.apart for r in x.where("x = 0").join(y).select("y", F.expr(places_apart("mx", "my", 1024)).alias("apart")).collect()}
+    assert apart[0] == apart[1] == 0
+    assert all(0 < apart[i] <= len(sets[0] ^ sets[i]) for i in (2, 3, 4)) and apart[4] > 300
+
+
 def test_repeated_lines_exact_and_edited(spark):
     line = prose(3, 40)
     texts = [f"{line}\n\nown {prose(4, 20)}", f"other {prose(5, 20)}\n {line} ", line, line.replace(" ", " x", 1), None, "", "\n \n"]
