@@ -163,10 +163,11 @@ def _collected(sample: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], np.nda
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS, unlabelled_rows: int = UNLABELLED_ROWS) -> QualityModel:
-    """A model from at most ``rows`` labelled and ``unlabelled_rows`` other documents."""
+    """A model from at most ``rows`` labelled and ``unlabelled_rows`` documents without a label."""
     docs = docs.select("doc_id", "text", "source", "lang", "n_chars")
     labelled, y = _collected(labelled_sample(docs, labels, "quality", rows).withColumn("label", F.col("label").cast("double")))
-    ids = docs.select("doc_id").where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(unlabelled_rows)
+    known = labels.where("quality IS NOT NULL").select("doc_id")
+    ids = docs.select("doc_id").where("doc_id IS NOT NULL").join(known, "doc_id", "left_anti").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(unlabelled_rows)
     others = docs.join(F.broadcast(ids.distinct()), "doc_id").withColumn("label", F.lit(None).cast("double"))
     if not len(y):
         return QualityModel()

@@ -271,6 +271,8 @@ def test_quality_views_agree_on_held_out_texts(spark):
     assert len(rows(score_quality(documents(spark, ODD), model))) == len(ODD)
     assert keep_quality(documents(spark, ODD), fit_quality(docs, labels.where("false"))).count() == len(ODD)
     assert fit_quality(documents(spark, []), labels).views is None
+    # With a label for every document, no view has anything to hand on.
+    assert fit_quality(docs.join(labels, "doc_id", "left_semi"), labels).views is not None
 
 
 def test_blocks_reach_aliases_and_allows_take_precedence(spark):
