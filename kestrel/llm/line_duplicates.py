@@ -31,12 +31,15 @@ from kestrel.sources.tables import read_table
 ANCHORED, COMPARED = 8, 5
 # Smallest hashes that make bands, and the length of a band's run.
 SIGNATURE, RUN = 10, 3
-# The same for the shingles at every character of a line of few words.
-SHORT_RUN = 2
+# The same for the shingles at every character of a line of few words. Shorter runs bring many unlike lines together,
+# and what these miss the exact join finds.
+SHORT_RUN = 4
 # Bands up to this number of distinct lines yield all their pairs.
 SHORT_BAND = 12
 # Places of a line's parity map; fewer don't tell lines of a thousand characters apart.
 LINE_BITS = 1024
+# Listed shingles before its own that an entry of a line carries.
+BEFORE = 4
 # Lines with fewer blanks than this have few words.
 FEW_BLANKS = 12
 
@@ -71,7 +74,9 @@ def _bands(lines: DataFrame) -> DataFrame:
 
 def _shared_bands(signed: DataFrame) -> DataFrame:
     """(band, node, n): the different lines of each band with more than one, and their number."""
-    members = signed.select("node", "bands").distinct().select("node", F.explode("bands").alias("band")).distinct()
+    members = signed.select("node", "bands").distinct().select("node", F.explode(F.array_distinct("bands")).alias("band"))
+    # Dealt out once, for the count as well as for the join.
+    members = members.repartition("band")
     return members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
 
 
@@ -103,23 +108,41 @@ def _rest(nodes: DataFrame, groups: DataFrame, lines: DataFrame, threshold: floa
     shingles only one of two lines has. For similar ones that is at most the part (1 - threshold) /
     (1 + threshold) of both, so the others are ruled out where they meet.
     """
-    texts = _texts(lines, nodes)
+    met = _met(materialize(_listed(_texts(lines, nodes), groups, threshold), "listed"), threshold)
+    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
+def _listed(texts: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """(node, size, parity, s, before, rest, component): the lines of ``texts`` under each of their first shingles.
+
+    ``before`` holds the shingles just before ``s``, ``rest`` counts those from ``s`` on.
+    """
     sets = texts.select("node", F.explode(F.expr(f"array_distinct({_shingles('line')})")).alias("s")).select("node", F.xxhash64("s").alias("s"))
     sets = materialize(sets, "sets")
     common = sets.groupBy("s").agg(F.count("*").alias("df")).where("df > 1")
     sizes = sets.groupBy("node").agg(F.count("*").alias("size"), parity_map_of("s", LINE_BITS).alias("parity"))
     ordered = sets.join(common, "s").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("df", "s"))).alias("order")).join(sizes, "node")
-    # Shingles of one line only come first; ``rest`` counts the shingles from the listed one on.
-    first = ordered.select("node", "size", "parity", F.size("order").alias("shared"), F.posexplode("order").alias("place", "o")).select(
-        "node", "size", "parity", "o.s", (F.col("shared") - F.col("place")).alias("rest")
+    # Shingles of one line only come first of all and are left out.
+    before = f"slice(order, greatest(place - {BEFORE - 1}, 1), least(place, {BEFORE})).s"
+    first = ordered.select("node", "size", "parity", "order", F.size("order").alias("shared"), F.posexplode("order").alias("place", "o")).select(
+        "node", "size", "parity", "o.s", F.expr(before).alias("before"), (F.col("shared") - F.col("place")).alias("rest")
     )
-    placed = first.where(f"rest >= {threshold} * size").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    listed = materialize(placed, "listed")
-    a, b = (listed.select("s", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "rest", "component", "parity")]) for x in "ab")
+    placed = first.where(f"rest >= {threshold} * size").join(groups, "node", "left")
+    return placed.withColumn("component", F.coalesce("component", "node"))
+
+
+def _met(listed: DataFrame, threshold: float) -> DataFrame:
+    """(node_a, node_b, ...): lines of different components that meet under a shingle and may reach the threshold.
+
+    Similar lines share most of their shingles. They are joined where they first meet, and again only after
+    a stretch without a common shingle: if both carry a common one from just before, they have met there.
+    """
+    columns = ("node", "size", "rest", "component", "parity", "before")
+    a, b = (listed.select("s", *[F.col(c).alias(f"{c}_{x}") for c in columns]) for x in "ab")
     near = f"(1 + {threshold}) * {places_apart('parity_a', 'parity_b', LINE_BITS)} <= (1 - {threshold}) * (size_a + size_b)"
     reach = f"(1 + {threshold}) * least(rest_a, rest_b) >= {threshold} * (size_a + size_b)"
-    met = a.join(b, (a["s"] == b["s"]) & F.expr(f"node_a < node_b AND component_a <> component_b AND {reach} AND {near}"))
-    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    new = f"node_a < node_b AND component_a <> component_b AND {reach} AND {near} AND NOT arrays_overlap(before_a, before_b)"
+    return a.join(b, (a["s"] == b["s"]) & F.expr(new))
 
 
 def _shingles(line: str) -> str:

@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from kestrel.llm import line_duplicates
 from kestrel.llm.byte_pairs import PATTERN, BytePairs, encode_texts, read_ranks, round_trip_digests
 from kestrel.llm.components import connected_components
 from kestrel.llm.language_model import score_texts, words_of
@@ -142,6 +143,16 @@ def test_lines_of_long_bands_equal_brute_force(spark):
     assert len(lines) - repeated_lines(documents(spark, lines)).count() == lines_left(lines) == 2
 
 
+def test_lines_that_share_most_shingles_meet_once(spark):
+    words = prose(21, 60).split()
+    # Every line has words of its own in three places.
+    lines = [" ".join(prose(99 * i + j, 1) if j % 20 == i else w for j, w in enumerate(words)) for i in range(8)]
+    texts = spark.createDataFrame(list(enumerate(lines)), "node long, line string")
+    groups = spark.createDataFrame([], "node long, component long")
+    met = rows(line_duplicates._met(line_duplicates._listed(texts, groups, 0.7), 0.7).select("node_a", "node_b"))
+    assert len(set(met)) == 28 and len(met) < 2 * 28
+
+
 def test_short_lines_and_lines_without_blanks_equal_brute_force(spark):
     r, lines = random.Random(6), {"Terms of service", "Terms of service."}
     for i in range(60):
