@@ -54,8 +54,20 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
         finally:
             spark.conf.set(SHUFFLE_CLEANUP, before)
         _delete_at_exit(spark, path)
-        return spark.read.schema(df.schema).parquet(path)
+        copy = spark.read.schema(df.schema).parquet(path)
+        copy.materialized_at = path
+        return copy
     log.warning("spark.checkpoint.dir is not set; persisting instead of checkpointing")
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
+
+
+def discard(kept: DataFrame) -> None:
+    """Free the copy behind a result of ``materialize`` that nothing reads any more, before the application ends."""
+    path = getattr(kept, "materialized_at", None)
+    if path is None:
+        kept.unpersist()
+        return
+    target = kept.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(kept.sparkSession._jsc.hadoopConfiguration()).delete(target, True)

@@ -17,7 +17,7 @@ from kestrel.operators.graph import (
     edges_from_adjacency,
     snapshots,
 )
-from kestrel.operators.lineage import materialize
+from kestrel.operators.lineage import discard, materialize
 from kestrel.operators.page_rank import page_rank as rank_nodes
 from kestrel.operators.parse import parse_adjacency, parse_adjacency_rejects
 from kestrel.sources.tables import read_table
@@ -30,6 +30,10 @@ DEFAULT_DESTS = tuple(range(1, 41))
 DEFAULT_SOURCE_TITLE = "Amber_Bridge"
 DEFAULT_DEST_TITLE = "Silver_Windmill"
 
+# Sketches that a round of ``degrees_of_separation`` moves at once, in bytes, and the fewest bits of one.
+SKETCH_BYTES = 2 << 30
+SMALLEST_SKETCH = 8
+
 
 def bfs_distances(adjacency: DataFrame, source: int, max_hops: int = DEFAULT_MAX_HOPS) -> DataFrame:
     """(node, predecessor, distance) for every node within ``max_hops`` of ``source``."""
@@ -114,19 +118,42 @@ def degrees_of_separation(adjacency: DataFrame, max_hops: int = DEFAULT_MAX_HOPS
     Every node keeps a HyperLogLog sketch of the nodes it reaches, of fixed size. A round merges
     into it those of the nodes it links to, so a path longer by one link costs one join and no pair is
     ever written out. Sketches of 12 bits are off by about 2% (standard error).
+
+    A round moves a sketch over every link. For large graphs the reached nodes are dealt into 2, 4, 8 or 16 classes that
+    are counted one after the other, with sketches smaller by that factor. Their errors are independent, so the sum is as exact as one
+    large sketch, while the disk holds the sketches of one class at a time.
     """
     spark = adjacency.sparkSession
     edges = materialize(edges_from_adjacency(adjacency).where(F.col("src") != F.col("dst")).distinct(), name="edges")
-    nodes = adjacency.select("node").union(edges.select("dst")).distinct()
-    own = nodes.groupBy("node").agg(F.hll_sketch_agg("node", F.lit(sketch_bits)).alias("reached"))
+    nodes = materialize(adjacency.select("node").union(edges.select("dst")).distinct(), name="nodes")
+    moved, bits = edges.count() << sketch_bits, sketch_bits
+    while moved > SKETCH_BYTES and bits > SMALLEST_SKETCH:
+        moved, bits = moved >> 1, bits - 1
+    classes = 1 << (sketch_bits - bits)
+    pairs = [0.0] * (max_hops + 1)
+    for number in range(classes):
+        some = nodes.where(F.pmod(F.xxhash64("node"), F.lit(classes)) == number)
+        for hops, found in enumerate(_pairs_by_hops(some, edges, max_hops, bits)):
+            pairs[hops] += found
+    return spark.createDataFrame(list(enumerate(pairs)), "hops int, pairs double")
+
+
+def _pairs_by_hops(targets: DataFrame, edges: DataFrame, max_hops: int, sketch_bits: int) -> list[float]:
+    """The estimated number of pairs whose second node is in ``targets``, within 0, 1, ... ``max_hops`` links."""
+    own = targets.groupBy("node").agg(F.hll_sketch_agg("node", F.lit(sketch_bits)).alias("reached"))
     pairs: list[float] = []
+    before = None
     for hops in range(max_hops + 1):
         seen = Observation(f"pairs within {hops} hops")
         state = materialize(own.observe(seen, F.sum(F.hll_sketch_estimate("reached")).alias("pairs")), name="reached")
+        if before is not None:
+            discard(before)
+        before = state
         pairs.append(max(float(seen.get["pairs"] or 0), *pairs[-1:], 0.0))
         passed = edges.join(state.withColumnRenamed("node", "dst"), "dst").select(F.col("src").alias("node"), "reached")
         own = state.unionByName(passed).groupBy("node").agg(F.hll_union_agg("reached").alias("reached"))
-    return spark.createDataFrame(list(enumerate(pairs)), "hops int, pairs double")
+    discard(before)
+    return pairs
 
 
 def degrees_of_separation_at(spark: SparkSession, folder: str) -> DataFrame:

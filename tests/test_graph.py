@@ -3,6 +3,7 @@ import random
 
 from kestrel.jobs import shortest_path_job
 from kestrel.operators.graph import expand, kept_by_source
+from kestrel.operators.lineage import materialize
 from kestrel.operators.parse import parse_adjacency, parse_adjacency_rejects
 from kestrel.plans import graph
 from tests.conftest import lines_df, rows
@@ -161,6 +162,21 @@ def test_pairs_within_hops_match_brute_force(spark):
         assert abs(pairs / want - 1) < 0.1
 
 
+def test_degrees_of_separation_by_classes_keep_no_sketches(spark, monkeypatch):
+    rnd = random.Random(9)
+    lines = [f"{u}: " + " ".join(str(rnd.randint(1, 90)) for _ in range(3)) for u in range(1, 80)]
+    nodes = {int(x.replace(":", "")) for line in lines for x in line.split()}
+    monkeypatch.setattr(graph, "SKETCH_BYTES", 1)
+    kept = []
+    monkeypatch.setattr(graph, "materialize", lambda df, name: kept.append((name, materialize(df, name))) or kept[-1][1])
+    got = rows(graph.degrees_of_separation(adjacency(spark, lines), max_hops=3, sketch_bits=10))
+    reached = [brute_bfs(lines, u) for u in nodes]
+    for hops, pairs in got:
+        assert abs(pairs / sum(d <= hops for state in reached for _, d in state.values()) - 1) < 0.1
+    folders = [df.materialized_at.removeprefix("file:") for name, df in kept if name == "reached"]
+    assert len(folders) == 4 * 4 and not any(os.path.exists(f) for f in folders)
+
+
 def test_snapshots_per_round(spark):
     snaps = rows(graph.bfs_snapshots(adjacency(spark, SMALL), 1, 4))
     assert {r[0] for r in snaps} == {0, 1, 2}
