@@ -19,6 +19,8 @@ alone and never removed. NULL texts have no lines. Repeated rows hold repeated l
 same doc_id are treated as one document, and rows without one take no part. Extra columns pass through.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,7 +111,7 @@ def _rest(nodes: DataFrame, groups: DataFrame, lines: DataFrame, threshold: floa
     (1 + threshold) of both, so the others are ruled out where they meet.
     """
     met = _met(materialize(_listed(_texts(lines, nodes), groups, threshold), "listed"), threshold)
-    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    return met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def _listed(texts: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
@@ -131,18 +133,32 @@ def _listed(texts: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     return placed.withColumn("component", F.coalesce("component", "node"))
 
 
+def _sides(listed: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The entries of ``listed`` as the larger and as the smaller line of a pair, each with the ``class`` of size to meet in.
+
+    The smaller line has at least the part ``threshold`` of the other's shingles. Classes grow by this factor, so it waits in its
+    own and in the one above. Both lines are as large as the smaller one at least, so for a similar pair the common
+    shingles make up the part 2 * threshold / (1 + threshold) of it. It waits only under its first shingles that leave so many, the rare ones.
+    """
+    size_class = F.floor(F.log("size") / (-math.log(threshold) * 1.000001)) if threshold < 1 else F.col("size")
+    larger = listed.withColumn("class", size_class.cast("long"))
+    waiting = larger.where(f"(1 + {threshold}) * rest >= 2 * {threshold} * size")
+    return larger, waiting.withColumn("class", F.explode(F.array("class", F.col("class") + 1)))
+
+
 def _met(listed: DataFrame, threshold: float) -> DataFrame:
-    """(node_a, node_b, ...): lines of different components that meet under a shingle and may reach the threshold.
+    """(node_a, node_b, ...): lines of different components that meet under a shingle and may reach the threshold, the larger one first.
 
     Similar lines share most of their shingles. They are joined where they first meet, and again only after
     a stretch without a common shingle: if both carry a common one from just before, they have met there.
     """
     columns = ("node", "size", "rest", "component", "parity", "before")
-    a, b = (listed.select("s", *[F.col(c).alias(f"{c}_{x}") for c in columns]) for x in "ab")
+    a, b = (side.select("s", "class", *[F.col(c).alias(f"{c}_{x}") for c in columns]) for x, side in zip("ab", _sides(listed, threshold)))
     near = f"(1 + {threshold}) * {places_apart('parity_a', 'parity_b', LINE_BITS)} <= (1 - {threshold}) * (size_a + size_b)"
     reach = f"(1 + {threshold}) * least(rest_a, rest_b) >= {threshold} * (size_a + size_b)"
-    new = f"node_a < node_b AND component_a <> component_b AND {reach} AND {near} AND NOT arrays_overlap(before_a, before_b)"
-    return a.join(b, (a["s"] == b["s"]) & F.expr(new))
+    once = "(size_a > size_b OR size_a = size_b AND node_a < node_b)"
+    new = f"{once} AND component_a <> component_b AND {reach} AND {near} AND NOT arrays_overlap(before_a, before_b)"
+    return a.join(b, (a["s"] == b["s"]) & (a["class"] == b["class"]) & F.expr(new))
 
 
 def _shingles(line: str) -> str:

@@ -153,6 +153,19 @@ def test_lines_that_share_most_shingles_meet_once(spark):
     assert len(set(met)) == 28 and len(met) < 2 * 28
 
 
+def test_lines_of_unlike_length_do_not_meet(spark):
+    words = prose(21, 60).split()
+    # Beginnings of one text, and the whole text again with another last word.
+    lines = [" ".join(words[:n]) for n in (10, 20, 35, 60)] + [" ".join([*words[:59], "otherwise"])]
+    texts = spark.createDataFrame(list(enumerate(lines)), "node long, line string")
+    groups = spark.createDataFrame([], "node long, component long")
+    listed = line_duplicates._listed(texts, groups, 0.8)
+    larger, smaller = (side.select("s", "class", F.col("node").alias(x)) for x, side in zip("ab", line_duplicates._sides(listed, 0.8)))
+    met = {tuple(sorted(r)) for r in rows(larger.join(smaller, ["s", "class"]).where("a <> b").select("a", "b"))}
+    assert (3, 4) in met and not met & {(0, 1), (0, 2), (0, 3), (0, 4), (1, 3), (1, 4)}
+    assert {tuple(sorted(r)) for r in rows(line_duplicates._met(listed, 0.8).select("node_a", "node_b"))} == {(3, 4)}
+
+
 def test_short_lines_and_lines_without_blanks_equal_brute_force(spark):
     r, lines = random.Random(6), {"Terms of service", "Terms of service."}
     for i in range(60):
