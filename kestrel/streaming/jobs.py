@@ -224,15 +224,14 @@ def start_log_table_upsert(
     """Parse arriving access-log lines into keyed rows (host, id, datetime, path, bytes)
     and store each micro-batch once; non-matching lines go to ``quarantine``.
 
-    Ids derive from line ids, so a replayed batch rewrites the same keys.
+    Ids derive from line ids, so a replayed batch rewrites the same keys. Both results are read from the
+    batch's files, as a copy of its lines in memory would be several times as large.
     """
     lines = line_stream(spark, source, LINE_SCHEMA, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         log_table_rows(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
         parse_access_log_rejects(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        batch.unpersist()
 
     return _start(lines, write, checkpoint, available_now, mode="append")
 

@@ -97,6 +97,17 @@ def test_log_streams_equal_batch(spark, workdir):
     assert spark.read.parquet(quarantine).count() == 2
 
 
+def test_log_table_batches_are_not_copied_to_memory(spark, workdir, monkeypatch):
+    lines = lines_df(spark, ['h - - [01/Mar/2023:00:00:00 -0500] "GET /p HTTP/1.0" 200 10', "broken line"])
+    src, table, quarantine, ckpt = (os.path.join(workdir, "n", x) for x in ("in", "t", "q", "k"))
+    _write_chunk(spark, lines, src, 0)
+    kind, copies = type(lines), []
+    persist = kind.persist
+    monkeypatch.setattr(kind, "persist", lambda df, *level: copies.append(df) or persist(df, *level))
+    _drain(jobs.start_log_table_upsert(spark, src, table, quarantine, ckpt))
+    assert (jobs.read_log_table(spark, table).count(), spark.read.parquet(quarantine).count(), copies) == (1, 1, [])
+
+
 def test_weather_stream_pairs_late_readings(spark, workdir):
     readings = [
         ("A", "d1", "TMAX", 250), ("B", "d1", "TMIN", -50), ("A", "d2", "TMAX", 100),
