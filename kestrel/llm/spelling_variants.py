@@ -15,6 +15,7 @@ sorted, so that a task meets all words of a node in a row and has to remember on
 """
 
 from collections import Counter
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -42,22 +43,25 @@ def letter_runs(text: str | None) -> list[bytes]:
     return (text or "").encode("latin-1", "replace").translate(_LETTERS).split()
 
 
-def count_words(docs: DataFrame, shortest: int = 1, fewest: int = 1) -> DataFrame:
+def count_words(docs: DataFrame, shortest: int = 1, fewest: int = 1, edit: Callable[[int, str], str] | None = None) -> DataFrame:
     """(word, n): the letter runs of all texts with at least ``shortest`` letters, and how often each occurs, if ``fewest`` times or more.
 
     NULL texts have no words. Each task adds up the words of some thousand texts before they are moved.
+    ``edit`` changes each text first, given its doc_id. It runs in the same Python process as the count,
+    so a task needs no second one.
     """
 
     def count(batches):
         for batch in (b.slice(i, COUNTED) for b in batches for i in range(0, b.num_rows, COUNTED)):
             seen = Counter()
-            for text in batch.column(0):
-                seen.update(letter_runs(text.as_py()))
+            for row in zip(*batch.columns):
+                *doc_id, text = (value.as_py() for value in row)
+                seen.update(letter_runs(edit(*doc_id, text) if edit and text else text))
             found = [w for w in seen if len(w) >= shortest]
             words = pa.array([w.decode("latin-1") for w in found], pa.string())
             yield pa.RecordBatch.from_arrays([words, pa.array([seen[w] for w in found], pa.int64())], ["word", "n"])
 
-    partial = docs.select("text").mapInArrow(count, "word string, n long")
+    partial = docs.select(*["doc_id"] * bool(edit), "text").mapInArrow(count, "word string, n long")
     return partial.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= fewest)
 
 

@@ -71,6 +71,13 @@ def test_words_are_runs_of_latin_letters(spark):
     assert letter_runs(None) == []
 
 
+def test_texts_are_edited_in_the_process_that_counts_their_words(spark):
+    # Texts invented for the test.
+    counted = count_words(documents(spark, ["one two", None, "two"]), edit=lambda doc_id, text: f"{text} {'abc'[doc_id]}")
+    assert dict(rows(counted)) == {"one": 1, "two": 2, "a": 1, "c": 1}
+    assert counted._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def _plainly_filled(doc_id, text):
     text = text or ""
     lines = re.findall(r"[^\n]*\n|[^\n]+", text)
