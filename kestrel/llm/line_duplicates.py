@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
-from kestrel.llm.shingles import parity_map_of, places_apart
+from kestrel.llm.shingles import SLACK, parity_map_of, places_apart
 from kestrel.operators.lineage import materialize
 from kestrel.sources.tables import read_table
 
@@ -154,8 +154,8 @@ def _met(listed: DataFrame, threshold: float) -> DataFrame:
     """
     columns = ("node", "size", "rest", "component", "parity", "before")
     a, b = (side.select("s", "class", *[F.col(c).alias(f"{c}_{x}") for c in columns]) for x, side in zip("ab", _sides(listed, threshold)))
-    near = f"(1 + {threshold}) * {places_apart('parity_a', 'parity_b', LINE_BITS)} <= (1 - {threshold}) * (size_a + size_b)"
-    reach = f"(1 + {threshold}) * least(rest_a, rest_b) >= {threshold} * (size_a + size_b)"
+    near = f"(1 + {threshold}D) * {places_apart('parity_a', 'parity_b', LINE_BITS)} <= (1 - {threshold}D) * (size_a + size_b) + {SLACK}D"
+    reach = f"(1 + {threshold}D) * least(rest_a, rest_b) + {SLACK}D >= {threshold}D * (size_a + size_b)"
     once = "(size_a > size_b OR size_a = size_b AND node_a < node_b)"
     new = f"{once} AND component_a <> component_b AND {reach} AND {near} AND NOT arrays_overlap(before_a, before_b)"
     return a.join(b, (a["s"] == b["s"]) & (a["class"] == b["class"]) & F.expr(new))

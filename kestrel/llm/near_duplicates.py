@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
 from kestrel.llm.mapping import map_documents
-from kestrel.llm.shingles import WordHashes, parity_map, places_apart, shingle_set
+from kestrel.llm.shingles import SLACK, WordHashes, parity_map, places_apart, shingle_set
 from kestrel.operators.lineage import materialize
 from kestrel.sources.tables import read_table
 
@@ -138,7 +138,7 @@ def _short_pairs(short: DataFrame, sketches: DataFrame) -> DataFrame:
     """
     members = short.join(sketches.select("doc_id", F.size("sketch").alias("kept"), "parity"), "doc_id")
     x, y = (members.select("list", *[F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "kept", "parity")]) for side in "xy")
-    near = f"{places_apart('x_parity', 'y_parity')} <= (1 - {SHARED}) * (x_kept + y_kept)"
+    near = f"{places_apart('x_parity', 'y_parity')} <= (1 - {SHARED}D) * (x_kept + y_kept) + {SLACK}D"
     met = x.join(y, (x["list"] == y["list"]) & F.expr(f"x_doc_id < y_doc_id AND {near}"))
     return met.select(F.col("x_doc_id").alias("a"), F.col("y_doc_id").alias("b")).distinct()
 
@@ -174,8 +174,8 @@ def _outside_pairs(lists: DataFrame, groups: DataFrame, docs: DataFrame, width:
     )
     split = materialize(split.join(shared.where(f"shared >= {threshold} * n"), "doc_id"), "split")
     outside = split.where("component <> main").select("list", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "component", "n", "shared", "parity")])
-    possible = f"least(shared, x_shared) >= {threshold} * (n + x_n - least(shared, x_shared))"
-    near = f"(1 + {threshold}) * {places_apart('parity', 'x_parity', SET_BITS)} <= (1 - {threshold}) * (n + x_n)"
+    possible = f"(1 + {threshold}D) * least(shared, x_shared) + {SLACK}D >= {threshold}D * (n + x_n)"
+    near = f"(1 + {threshold}D) * {places_apart('parity', 'x_parity', SET_BITS)} <= (1 - {threshold}D) * (n + x_n) + {SLACK}D"
     pairs = outside.join(split, "list").where(f"component <> x_component AND {possible} AND {near}")
     return pairs.select(F.least("doc_id", "x_doc_id").alias("a"), F.greatest("doc_id", "x_doc_id").alias("b")).distinct()
 

@@ -47,6 +47,9 @@ def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
 
 # Places of a parity map, unless a caller needs more: maps tell sets apart that differ in up to about as many hashes.
 PARITY_BITS = 512
+# Bounds that every pair of a join is held against are computed in floating point, as decimals cost many times more. This much
+# keeps rounding from ruling a pair out.
+SLACK = 0.001
 
 
 def parity_map(hashes: np.ndarray, bits: int = PARITY_BITS) -> np.ndarray:
