@@ -44,7 +44,7 @@ SHORT_LIST = 12
 # A sketch estimate below this rules a similarity of 0.8 out (five standard errors).
 LOWEST_ESTIMATE = 0.5
 # Places of the parity maps of full sets, which differ in far more hashes than sketches.
-SET_BITS = 2048
+SET_BITS = 1024
 
 
 def _sketches(docs: DataFrame, width: int) -> DataFrame:

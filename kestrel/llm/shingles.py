@@ -69,5 +69,9 @@ def parity_map_of(column: str, bits: int = PARITY_BITS) -> Column:
 
 
 def places_apart(left: str, right: str, bits: int = PARITY_BITS) -> str:
-    """SQL for the number of places in which two parity maps differ."""
+    """SQL for the number of places in which two parity maps differ.
+
+    Use 1,024 places at most in the condition of a join: with 2,048 its generated method passes the 8,000 bytes up to
+    which the JVM compiles one, and interpreting it takes about 15 times as long.
+    """
     return "(" + " + ".join(f"bit_count({left}[{i}] ^ {right}[{i}])" for i in range(bits // 64)) + ")"

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import re
 import time
 import zlib
 from collections import Counter
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kestrel.llm import line_duplicates
+from kestrel.llm import near_duplicates as near
 from kestrel.llm.byte_pairs import PATTERN, BytePairs, encode_texts, read_ranks, round_trip_digests
 from kestrel.llm.components import connected_components
 from kestrel.llm.language_model import score_texts, words_of
@@ -104,6 +106,21 @@ def test_aggregated_parity_maps_differ_in_no_more_places_than_the_sets(spark):
     assert all(0 < apart[i] <= len(sets[0] ^ sets[i]) for i in (2, 3, 4)) and apart[4] > 300
 
 
+def test_pairs_are_ruled_out_in_methods_that_the_jvm_compiles(spark, capsys):
+    docs = documents(spark, [f"{prose(1, 40)} {i}" for i in range(4)])
+    lists = spark.createDataFrame([(1, i) for i in range(4)], "list long, doc_id long")
+    groups = spark.createDataFrame([(0, 0), (1, 0)], "node long, component long")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # Without it the plan, and so its code, is final before it runs.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        near._outside_pairs(lists, groups, docs, 2, 0.8).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_repeated_lines_exact_and_edited(spark):
     line = prose(3, 40)
     texts = [f"{line}\n\nown {prose(4, 20)}", f"other {prose(5, 20)}\n {line} ", line, line.replace(" ", " x", 1), None, "", "\n \n"]
