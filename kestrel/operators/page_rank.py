@@ -9,21 +9,23 @@ from kestrel.operators.graph import kept_by_source
 from kestrel.operators.lineage import materialize
 
 DEFAULT_DAMPING = 0.85
+# Changes up to this part of the allowed one wait at their node. More of them would add up elsewhere and cost further rounds.
+PASSED_ON = 0.25
 
 
 def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = DEFAULT_DAMPING, tolerance: float = 1e-3) -> DataFrame:
-    """(node, rank) for every node of ``edges`` (src, dst) and ``nodes`` (node); ranks sum to 1.
+    """(node, rank) for every node of ``edges`` (src, dst) and ``nodes`` (node); ranks sum to 1 within ``tolerance``.
 
     A node shares ``damping`` of its rank equally among the nodes it links to, or among all nodes
     if it links to none. The rest is shared among all nodes. Repeated links count once, a node's
     link to itself not at all.
 
-    Rounds go on until every rank is within ``tolerance`` of the solution, relative to its size.
-    That is proven by the last round: once no rank has changed by more than ``tolerance`` times what every node
-    gets for nothing, (1 - damping) / nodes, the changes of all later rounds together are at
-    most ``tolerance`` times the solution, as both are spread along the same links.
+    Each round hands on only what is still missing: a node passes the change of its rank to the nodes it links to, and not before
+    the change matters. What no node has passed on yet is the amount by which the ranks miss their equation. Rounds go
+    on until this is at most ``tolerance`` times what every node gets for nothing, (1 - damping) / nodes. Then every rank is
+    within ``tolerance`` of the solution, relative to its size, as both are spread along the same links.
 
-    The links stay in place, dealt out by source node. A round moves the ranks to them and the
+    The links stay in place, dealt out by source node. A round moves the changes to them and the
     shares back, added up per task first, so that a node with very many links pointing to it is no hot key.
     """
     if not 0 < damping < 1 or tolerance <= 0:
@@ -39,31 +41,36 @@ def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = DEFAULT_DAMPI
         n = size.get["nodes"]
         if not n:
             return state.select("node", F.lit(0.0).alias("rank"))
-        state = state.withColumn("rank", F.lit(1.0 / n))
-        dead_rank = size.get["dead_ends"] / n
         free = (1 - damping) / n
+        least = tolerance * free * PASSED_ON
+        # All ranks start as 1 / n, which every node still has to pass on.
+        state = state.select("node", "out", F.lit(0.0).cast("float").alias("rank"), F.lit(1.0 / n).cast("float").alias("rest"))
+        dead_rest = size.get["dead_ends"] / n
+        base = free - 1.0 / n
         while True:
             seen = Observation("ranks")
-            new = _next_ranks(state, links, damping, free + damping * dead_rank / n).observe(
+            new = _passed_on(state, links, damping, least, base + damping * dead_rest / n).observe(
                 seen,
-                F.sum(F.when(F.col("out") == 0, F.col("rank")).otherwise(0.0)).alias("dead_rank"),
-                F.max(F.abs(F.col("rank") - F.col("before"))).alias("change"),
+                F.sum(F.when((F.col("out") == 0) & (F.abs("rest") > least), F.col("rest")).otherwise(0.0)).alias("dead_rest"),
+                F.max(F.abs("rest")).alias("most"),
             )
-            state = materialize(new, name="ranks").drop("before")
-            if seen.get["change"] <= tolerance * free:
-                return state.select("node", "rank")
-            dead_rank = seen.get["dead_rank"]
+            state = materialize(new, name="ranks")
+            if seen.get["most"] <= tolerance * free:
+                return state.select("node", (F.col("rank").cast("double") + F.col("rest")).alias("rank"))
+            dead_rest, base = seen.get["dead_rest"], 0.0
 
 
-def _next_ranks(state: DataFrame, links: DataFrame, damping: float, base: float) -> DataFrame:
-    """(node, out, before, rank): ``base`` and the damped shares received over ``links``."""
-    shares = state.where(F.col("out") > 0).select(F.col("node").alias("src"), (F.col("rank") / F.col("out")).alias("share"))
-    received = shares.join(links, "src").select(
-        F.col("dst").alias("node"), F.lit(0).cast("long").alias("out"), F.lit(0.0).alias("rank"), "share"
-    )
-    own = state.select("node", "out", "rank", F.lit(0.0).alias("share"))
-    # A node's own row has its former rank; the others only add shares.
-    summed = own.unionByName(received).groupBy("node").agg(
-        F.max("out").alias("out"), F.max("rank").alias("before"), F.sum("share").alias("share")
-    )
-    return summed.select("node", "out", "before", (F.lit(base) + damping * F.col("share")).alias("rank"))
+def _passed_on(state: DataFrame, links: DataFrame, damping: float, least: float, base: float) -> DataFrame:
+    """(node, out, rank, rest) after every ``rest`` above ``least`` has moved into its node's rank and, damped, over ``links``.
+
+    Every node's new rest starts from ``base``.
+    """
+    moves = F.abs("rest") > least
+    shares = state.where(moves & (F.col("out") > 0)).select(F.col("node").alias("src"), (damping * F.col("rest") / F.col("out")).cast("float").alias("rest"))
+    received = shares.join(links, "src").select(F.col("dst").alias("node"), F.lit(0).cast("long").alias("out"), F.lit(0.0).cast("float").alias("rank"), "rest")
+    none = F.lit(0.0).cast("float")
+    own = state.select("node", "out", (F.col("rank") + F.when(moves, F.col("rest")).otherwise(none)).alias("rank"), F.when(moves, none).otherwise(F.col("rest")).alias("rest"))
+    # A node's own row has its rank; the others only add to its rest.
+    summed = own.unionByName(received).groupBy("node").agg(F.max("out").alias("out"), F.sum("rank").alias("rank"), F.sum("rest").alias("rest"))
+    # Single precision is a thousand times finer than any useful tolerance, and half as much to write and move.
+    return summed.select("node", "out", F.col("rank").cast("float").alias("rank"), (F.col("rest") + F.lit(base)).cast("float").alias("rest"))

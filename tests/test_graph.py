@@ -4,6 +4,7 @@ import random
 from kestrel.jobs import shortest_path_job
 from kestrel.operators.graph import expand, kept_by_source
 from kestrel.operators.lineage import materialize
+from kestrel.operators.page_rank import _passed_on
 from kestrel.operators.parse import parse_adjacency, parse_adjacency_rejects
 from kestrel.plans import graph
 from tests.conftest import lines_df, rows
@@ -142,6 +143,13 @@ def test_page_ranks_are_within_the_stated_error(spark):
     assert rows(graph.page_rank(adjacency(spark, []), titles)) == []
 
 
+def test_only_changes_that_matter_are_passed_on(spark):
+    links = spark.createDataFrame([(1, 3), (1, 4), (2, 3)], "src long, dst long")
+    state = spark.createDataFrame([(1, 2, 0.5, -0.25), (2, 1, 0.25, 0.001), (3, 0, 0.25, 0.0), (4, 0, 0.0, 0.0)], "node long, out long, rank float, rest float")
+    got = {n: (out, rank, round(rest, 6)) for n, out, rank, rest in rows(_passed_on(state, links, 0.5, 0.01, 0.0))}
+    assert got == {1: (2, 0.25, 0.0), 2: (1, 0.25, 0.001), 3: (0, 0.25, -0.0625), 4: (0, 0.0, -0.0625)}
+
+
 def test_title_path_takes_the_smallest_node_of_a_title(spark):
     titles = spark.createDataFrame([(1, "A"), (4, "D"), (5, "D"), (3, "C")], "node long, title string")
     adj = adjacency(spark, SMALL)
