@@ -22,7 +22,9 @@ DEFAULT_GAP = 30 * 60
 def timed_requests(lines: DataFrame, keep=()) -> DataFrame:
     """(keep..., host, time, path, bytes) of matching access-log lines with a valid time of day and date."""
     parsed = parse_access_log(lines, keep=keep)
-    timed = parsed.select(*keep, "host", log_timestamp(F.col("datetime")).alias("time"), "path", "bytes")
+    # Bound by a generator, so that each stamp is parsed once, not again by every filter and expression that uses it.
+    time = F.explode(F.array(log_timestamp(F.col("datetime")))).alias("time")
+    timed = parsed.select(*keep, "host", time, "path", "bytes")
     return timed.where(F.col("time").isNotNull())
 
 

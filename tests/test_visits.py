@@ -19,6 +19,12 @@ def test_sessions_end_after_more_than_the_gap(spark):
     assert got == [("H", t, t, 1, 1), ("h", t, at[1], 3, 3600), ("h", at[3], at[3], 1, 3601), ("h", at[4], at[4], 1, 7000)]
 
 
+def test_time_stamps_are_parsed_once(spark, capsys):
+    requests = visits.timed_requests(lines_df(spark, [_line("h", datetime(2024, 1, 1))]))
+    requests.where("time > '2023-01-01'").selectExpr("time", "hour(time)").explain()
+    assert capsys.readouterr().out.count("make_dt_interval") == 1
+
+
 def test_sessions_and_steps_match_a_plain_walk(spark):
     rnd = random.Random(5)
     start = datetime(2024, 1, 1)
