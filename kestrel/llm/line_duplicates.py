@@ -1,18 +1,18 @@
 """Removing lines that repeat, exactly or with small edits, across all documents.
 
-Each line gets a signature from its character shingles: eight characters from the start of every
-word on, hashed. Lines that are alike share runs of neighbours among their smallest hashes, so
-each such run is a band. Lines of few words, such as headings, URLs and scripts without blanks, have
-too few of these shingles; they get further bands from the shingles at every character.
+Each line gets a signature: the hashes of all its runs of nine bytes are dealt out to bins, and the
+smallest of each bin stays. Lines that are alike have many of these in common, so neighbouring ones
+make a band. Of pairs with as many edited characters as the threshold allows, 98 of 100 or more share a
+band, and nearly all of those with fewer edits.
 
 Lines of one band are candidates, compared on all their shingles of five characters. In short bands
 all lines are compared with each other, in long ones with the band's most typical line, which connects
-most of them. For lines of few words, and where a long band still has lines of several components, an
-exact join on their rarest shingles finds every similar pair that is left. Similar lines form
+most of them. For short lines and those of few words, and where a long band still has lines of several
+components, an exact join on their rarest shingles finds every similar pair that is left. Similar lines form
 components by distributed union-find, and one line of each, the first by document and position, stays.
 
-Only built-in functions are used. Exact repeats are one line from the signature on, so a line that
-a third of all documents hold costs as much as any other.
+Exact repeats are one line from the bands on, so a line that a third of all documents hold costs as
+much as any other.
 
 White space around a line doesn't distinguish it. Lines without a word are left
 alone and never removed. NULL texts have no lines. Repeated rows hold repeated lines; rows with the
@@ -20,66 +20,162 @@ same doc_id are treated as one document, and rows without one take no part. Extr
 """
 
 import math
+from functools import reduce
+from operator import or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
-from kestrel.llm.shingles import SLACK, parity_map_of, places_apart
+from kestrel.llm.shingles import SLACK, mix, places_apart
 from kestrel.operators.lineage import materialize
 from kestrel.sources.tables import read_table
 
-# Characters of a signature shingle and of a compared one.
-ANCHORED, COMPARED = 8, 5
-# Smallest hashes that make bands, and the length of a band's run.
-SIGNATURE, RUN = 10, 3
-# The same for the shingles at every character of a line of few words. Shorter runs bring many unlike lines together,
-# and what these miss the exact join finds.
-SHORT_RUN = 4
+# White space that lines may have around them.
+BLANKS = " \t\r\x0b\f"
+# Bytes of a signature shingle and characters of a compared one.
+SIGNED, COMPARED = 9, 5
+# Bands of a line, and the bins that make one.
+BANDS, RUN = 11, 3
+# Lines with fewer characters than this are short. Too few signature shingles outlast an edit there.
+SHORT_LINE = 80
+# Lines with fewer bytes have no bands: all lines that are similar to them are short ones.
+BANDED = 64
+# Bytes or characters that are hashed at once, so that the arrays stay in the processor's cache.
+PIECE = 1 << 15
+# Different lines that a task remembers; beyond it the memory starts anew.
+REMEMBERED_LINES = 500_000
 # Bands up to this number of distinct lines yield all their pairs.
-SHORT_BAND = 12
-# Places of a line's parity map; fewer don't tell lines of a thousand characters apart.
-LINE_BITS = 1024
+SHORT_BAND = 24
+# Places of a line's parity map; fewer don't tell lines of a thousand characters apart. For short lines fewer do.
+LINE_BITS, SHORT_BITS = 1024, 256
 # Listed shingles before its own that an entry of a line carries.
 BEFORE = 4
 # Lines with fewer blanks than this have few words.
 FEW_BLANKS = 12
+# Bits of a shingle's hash. In an array of hashes the number of the line stands above them.
+HASHED = 48
+# Lines whose shingles are counted to put the rare ones first, and the most shingles whose count is kept.
+COUNTED_LINES, COUNTED_SHINGLES = 10_000, 200_000
+# The bin of a line without a shingle for it.
+EMPTY = np.uint64(2**64 - 1)
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no, line): lines with a word, without white space around them."""
     exploded = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    return exploded.select("doc_id", "line_no", F.btrim("raw", F.lit(" \t\r\x0b\f")).alias("line")).where("line <> ''")
+    # Trimming goes through all characters, and most lines need none.
+    ends = reduce(or_, [F.startswith("raw", F.lit(c)) | F.endswith("raw", F.lit(c)) for c in BLANKS])
+    return exploded.select("doc_id", "line_no", F.when(ends, F.btrim("raw", F.lit(BLANKS))).otherwise(F.col("raw")).alias("line")).where("line <> ''")
+
+
+def _smallest(lines: list[bytes]) -> np.ndarray:
+    """The smallest hash in each bin, a row for each of the ``lines``."""
+    bins = BANDS * RUN
+    found = np.full(len(lines) * bins, EMPTY)
+    for rows, pieces in _pieces(lines):
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        ends = np.cumsum(lengths)
+        # Eight bytes from every place on, and the eight that end with the shingle.
+        eight = np.frombuffer(b"".join(pieces), np.uint8).astype(np.uint64)
+        for width in (1, 2, 4):
+            eight = eight[:-width] | eight[width:] << np.uint64(8 * width)
+        hashes = mix(eight[: 8 - SIGNED] * np.uint64(0x9E3779B97F4A7C15) + eight[SIGNED - 8 :])
+        # Shingles that run on into the next line don't count.
+        across = (ends[:-1, None] - np.arange(1, SIGNED)).ravel()
+        hashes[across] = EMPTY
+        row = np.repeat(np.array(rows, np.int64), lengths)[: len(hashes)]
+        place = ((hashes >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
+        np.minimum.at(found, row * bins + place, hashes)
+    return found.reshape(-1, bins)
+
+
+def _pieces(lines: list[bytes]):
+    """(rows, pieces): the ``lines`` that have bands in lots of bounded size; longer lines are cut, but no shingle is lost."""
+    rows, pieces, size = [], [], 0
+    for row, line in enumerate(lines):
+        if len(line) < BANDED:
+            continue
+        for start in range(0, len(line) - SIGNED + 1, PIECE):
+            rows.append(row)
+            pieces.append(line[start : start + PIECE + SIGNED - 1])
+            size += len(pieces[-1])
+            if size >= PIECE:
+                yield rows, pieces
+                rows, pieces, size = [], [], 0
+    if rows:
+        yield rows, pieces
+
+
+def _lists(values: np.ndarray, filled: np.ndarray) -> pa.ListArray:
+    """A list for each row of ``values``, of those that are ``filled``."""
+    offsets = np.concatenate([[0], np.cumsum(filled.sum(axis=1))])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[filled].view(np.int64)))
+
+
+def _band_hashes(lines: list[bytes]) -> pa.ListArray:
+    """The hashes of the bands of each line; bands without a shingle are left out."""
+    smallest = _smallest(lines).reshape(len(lines), BANDS, RUN)
+    bands = smallest[:, :, 0]
+    for i in range(1, RUN):
+        bands = mix(bands) + smallest[:, :, i]
+    return _lists(bands, (smallest != EMPTY).any(axis=2))
 
 
-def _few_words(line: str) -> str:
-    return f"length({line}) - length(replace({line}, ' ', '')) < {FEW_BLANKS}"
+def _bands(lines: DataFrame) -> DataFrame:
+    """(doc_id, line_no, node, apart, bands): the line's hash, whether it is short or has few words, and the hashes of its bands.
 
+    A task gives the bands of equal lines once.
+    """
 
-def _bands(lines: DataFrame) -> DataFrame:
-    """(doc_id, line_no, node, few, bands): the line's hash, whether it has few words, and the hashes of its bands."""
+    def signed(batches):
+        seen = set()
+        for batch in batches:
+            lines = batch.column("line").to_pylist()
+            apart = pa.array([line.count(b" ") < FEW_BLANKS or _is_short(line) for line in lines], pa.bool_())
+            for i, node in enumerate(batch.column("node").to_pylist()):
+                if node in seen:
+                    lines[i] = b""
+                seen.add(node)
+            if len(seen) > REMEMBERED_LINES:
+                seen.clear()
+            kept = ["doc_id", "line_no", "node"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), apart, _band_hashes(lines)], [*kept, "apart", "bands"])
 
-    def smallest(shingles):
-        return F.slice(F.sort_array(F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))), 1, SIGNATURE)
+    read = lines.select("doc_id", "line_no", F.xxhash64("line").alias("node"), F.col("line").cast("binary").alias("line"))
+    types = read.select("doc_id", "line_no", "node", F.lit(True).alias("apart"), F.array("node").alias("bands")).schema
+    return read.mapInArrow(signed, types)
 
-    def runs(of: str, length: int) -> str:
-        return f"transform(sequence(1, greatest(1, size({of}) - {length} + 1)), i -> xxhash64(slice({of}, i, {length})))"
 
-    anchored = F.regexp_extract_all("line", F.lit(f"(?s)(?:^| )(?=(.{{1,{ANCHORED}}}))"), F.lit(1))
-    every = F.when(F.expr(_few_words("line")), smallest(F.expr(_shingles("line"))))
-    # Bound by a generator, so that the signatures are computed once.
-    signatures = F.explode(F.array(F.struct(smallest(anchored).alias("s"), every.alias("e")))).alias("x")
-    bound = lines.select("doc_id", "line_no", F.xxhash64("line").alias("node"), signatures)
-    further = f"CASE WHEN size(x.e) > 0 THEN {runs('x.e', SHORT_RUN)} ELSE array() END"
-    return bound.select("doc_id", "line_no", "node", F.expr("x.e IS NOT NULL").alias("few"), F.expr(f"concat({runs('x.s', RUN)}, {further})").alias("bands"))
+def _is_short(line: bytes) -> bool:
+    # A character has four bytes at most.
+    return len(line) < SHORT_LINE or len(line) < 4 * SHORT_LINE and len(line.decode("utf-8", "replace")) < SHORT_LINE
 
 
 def _shared_bands(signed: DataFrame) -> DataFrame:
     """(band, node, n): the different lines of each band with more than one, and their number."""
-    members = signed.select("node", "bands").distinct().select("node", F.explode(F.array_distinct("bands")).alias("band"))
-    # Dealt out once, for the count as well as for the join.
-    members = members.repartition("band")
-    return members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
+
+    def neighbours(batches):
+        """The rows, sorted by band, whose band the row before or after them has too."""
+        last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            # The last row waits for the one that follows it.
+            rows = pa.Table.from_batches([batch] if last is None else [last[0], batch]).combine_chunks()
+            band = rows.column("band").to_numpy()
+            same = band[1:] == band[:-1]
+            found = np.concatenate([[last is not None and last[1]], same]) | np.concatenate([same, [False]])
+            yield from rows.slice(0, len(band) - 1).filter(pa.array(found[:-1])).to_batches()
+            last = rows.slice(len(band) - 1).to_batches()[0], bool(found[-1])
+        if last is not None and last[1]:
+            yield last[0]
+
+    members = signed.select("node", F.explode("bands").alias("band")).repartition("band").sortWithinPartitions("band")
+    shared = materialize(members.mapInArrow(neighbours, "node long, band long").distinct(), "bands")
+    return shared.join(shared.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
 
 
 def _candidates(shared: DataFrame) -> DataFrame:
@@ -99,8 +195,8 @@ def _split(shared: DataFrame, groups: DataFrame) -> DataFrame:
     return long.join(split, "band", "left_semi").select("node").distinct()
 
 
-def _rest(nodes: DataFrame, groups: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
-    """(a, b): pairs among ``nodes`` of different components, with all those that reach the threshold.
+def _rest(texts: DataFrame, groups: DataFrame, threshold: float, bits: int = LINE_BITS) -> DataFrame:
+    """(a, b): pairs among ``texts`` of different components, with all those that reach the threshold.
 
     In any common order of shingles, here the rarest first, the first one that two lines share has all
     their common ones from there on. So it stands early enough in both for the rest to reach the threshold,
@@ -110,27 +206,66 @@ def _rest(nodes: DataFrame, groups: DataFrame, lines: DataFrame, threshold: floa
     shingles only one of two lines has. For similar ones that is at most the part (1 - threshold) /
     (1 + threshold) of both, so the others are ruled out where they meet.
     """
-    met = _met(materialize(_listed(_texts(lines, nodes), groups, threshold), "listed"), threshold)
+    met = _met(materialize(_listed(texts, groups, threshold, bits), "listed"), threshold, bits)
     return met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
-def _listed(texts: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """(node, size, parity, s, before, rest, component): the lines of ``texts`` under each of their first shingles.
+def _counted(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the most common shingles in order, and in how many of some lines each occurs.
+
+    They only say which shingles come first. Every order finds all pairs, so a part of the lines, chosen by their hashes, is enough.
+    """
+
+    def shingles(batches):
+        for batch in batches:
+            for lines in _lots(batch.column("line").to_pylist()):
+                yield pa.RecordBatch.from_arrays([pa.array((_shingle_keys(lines) & np.uint64(2**HASHED - 1)).view(np.int64))], ["s"])
+
+    some = texts.where(F.pmod("node", F.lit(texts.count() // COUNTED_LINES + 1)) == 0).select(F.col("line").cast("binary").alias("line"))
+    counts = some.mapInArrow(shingles, "s long").groupBy("s").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "s").limit(COUNTED_SHINGLES)
+    found = counts.toPandas().sort_values("s")
+    return found["s"].to_numpy(np.uint64), found["n"].to_numpy(np.int64)
+
+
+def _listed(texts: DataFrame, groups: DataFrame, threshold: float, bits: int = LINE_BITS) -> DataFrame:
+    """(node, component, size, parity, s, before, rest): the lines of ``texts`` under each of their first shingles.
 
     ``before`` holds the shingles just before ``s``, ``rest`` counts those from ``s`` on.
     """
-    sets = texts.select("node", F.explode(F.expr(f"array_distinct({_shingles('line')})")).alias("s")).select("node", F.xxhash64("s").alias("s"))
-    sets = materialize(sets, "sets")
-    common = sets.groupBy("s").agg(F.count("*").alias("df")).where("df > 1")
-    sizes = sets.groupBy("node").agg(F.count("*").alias("size"), parity_map_of("s", LINE_BITS).alias("parity"))
-    ordered = sets.join(common, "s").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("df", "s"))).alias("order")).join(sizes, "node")
-    # Shingles of one line only come first of all and are left out.
-    before = f"slice(order, greatest(place - {BEFORE - 1}, 1), least(place, {BEFORE})).s"
-    first = ordered.select("node", "size", "parity", "order", F.size("order").alias("shared"), F.posexplode("order").alias("place", "o")).select(
-        "node", "size", "parity", "o.s", F.expr(before).alias("before"), (F.col("shared") - F.col("place")).alias("rest")
-    )
-    placed = first.where(f"rest >= {threshold} * size").join(groups, "node", "left")
-    return placed.withColumn("component", F.coalesce("component", "node"))
+    known, counts = _counted(texts)
+
+    def entries(nodes, components, lines):
+        keys = _shingle_keys(lines)
+        line, hashes = (keys >> np.uint64(HASHED)).astype(np.int64), keys & np.uint64(2**HASHED - 1)
+        odd = np.bincount(line * bits + (hashes & np.uint64(bits - 1)).astype(np.int64), minlength=len(lines) * bits) & 1
+        parity = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(lines), -1)
+        n = np.zeros(len(keys), np.int64)
+        if len(known):
+            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            n = np.where(known[at] == hashes, counts[at], 0)
+        hashes = hashes[np.lexsort((hashes, n, line))]
+        sizes = np.bincount(line, minlength=len(lines))
+        place = np.arange(len(line)) - (np.cumsum(sizes) - sizes)[line]
+        rest = sizes[line] - place
+        first = np.flatnonzero(rest >= threshold * sizes[line])
+        line, place = line[first], place[first]
+        back = np.arange(1, BEFORE + 1)
+        before = _lists(hashes[np.maximum(first[:, None] - back, 0)], place[:, None] >= back)
+        maps = _lists(parity[line], np.ones((len(line), bits // 64), bool))
+        held = [column.take(pa.array(line)) for column in (nodes, components)]
+        columns = [*held, pa.array(sizes[line]), maps, pa.array(hashes[first].view(np.int64)), before, pa.array(rest[first])]
+        return pa.RecordBatch.from_arrays(columns, ["node", "component", "size", "parity", "s", "before", "rest"])
+
+    def listed(batches):
+        for batch in batches:
+            start = 0
+            for lines in _lots(batch.column("line").to_pylist()):
+                part = batch.slice(start, len(lines))
+                start += len(lines)
+                yield entries(part.column("node"), part.column("component"), lines)
+
+    placed = texts.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"), F.col("line").cast("binary").alias("line"))
+    return placed.mapInArrow(listed, "node long, component long, size long, parity array<long>, s long, before array<long>, rest long")
 
 
 def _sides(listed: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
@@ -146,7 +281,7 @@ def _sides(listed: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     return larger, waiting.withColumn("class", F.explode(F.array("class", F.col("class") + 1)))
 
 
-def _met(listed: DataFrame, threshold: float) -> DataFrame:
+def _met(listed: DataFrame, threshold: float, bits: int = LINE_BITS) -> DataFrame:
     """(node_a, node_b, ...): lines of different components that meet under a shingle and may reach the threshold, the larger one first.
 
     Similar lines share most of their shingles. They are joined where they first meet, and again only after
@@ -154,35 +289,75 @@ def _met(listed: DataFrame, threshold: float) -> DataFrame:
     """
     columns = ("node", "size", "rest", "component", "parity", "before")
     a, b = (side.select("s", "class", *[F.col(c).alias(f"{c}_{x}") for c in columns]) for x, side in zip("ab", _sides(listed, threshold)))
-    near = f"(1 + {threshold}D) * {places_apart('parity_a', 'parity_b', LINE_BITS)} <= (1 - {threshold}D) * (size_a + size_b) + {SLACK}D"
+    near = f"(1 + {threshold}D) * {places_apart('parity_a', 'parity_b', bits)} <= (1 - {threshold}D) * (size_a + size_b) + {SLACK}D"
     reach = f"(1 + {threshold}D) * least(rest_a, rest_b) + {SLACK}D >= {threshold}D * (size_a + size_b)"
     once = "(size_a > size_b OR size_a = size_b AND node_a < node_b)"
     new = f"{once} AND component_a <> component_b AND {reach} AND {near} AND NOT arrays_overlap(before_a, before_b)"
     return a.join(b, (a["s"] == b["s"]) & (a["class"] == b["class"]) & F.expr(new))
 
 
-def _shingles(line: str) -> str:
-    return f"regexp_extract_all({line}, '(?s)(?=(.{{{COMPARED}}}))', 1)"
-
-
 def _texts(lines: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, line): the different lines whose hashes are in ``nodes``."""
     found = lines.select(F.xxhash64("line").alias("node"), "line").join(nodes, "node", "left_semi")
     return materialize(found.groupBy("node").agg(F.min("line").alias("line")), "lines")
 
 
-def _similar(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+def _lots(lines: list[bytes]):
+    """The ``lines`` in lots of bounded size; a longer line is a lot of its own."""
+    start = size = 0
+    for i, line in enumerate(lines):
+        # A line counts for some bytes more, as it also takes room of its own.
+        size += len(line) + 32
+        if size > PIECE and i > start:
+            yield lines[start:i]
+            start, size = i, len(line) + 32
+    if lines:
+        yield lines[start:]
+
+
+def _shingle_keys(lines: list[bytes]) -> np.ndarray:
+    """The sorted distinct hashes of the shingles of each line, below the line's number."""
+    texts = [line.decode("utf-8", "replace") for line in lines]
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    number = np.repeat(np.arange(len(texts), dtype=np.uint64), np.fromiter(map(len, texts), np.int64, len(texts)))
+    runs = max(0, len(points) - COMPARED + 1)
+    hashes = np.zeros(runs, np.uint64)
+    for i in range(COMPARED):
+        hashes = (hashes + points[i : i + runs]) * np.uint64(0x9E3779B97F4A7C15)
+    keys = number[:runs] << np.uint64(HASHED) | mix(hashes) >> np.uint64(64 - HASHED)
+    keys = np.sort(keys[number[:runs] == number[len(number) - runs :]])
+    # Many times faster than numpy.unique, which looks every value up.
+    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)]]
+
+
+def _alike(left: list[bytes], right: list[bytes], threshold: float) -> np.ndarray:
+    """Whether the shingle sets of the lines at each place of ``left`` and ``right`` reach the threshold."""
+    x, y = _shingle_keys(left), _shingle_keys(right)
+    both = np.sort(np.concatenate([x, y]))
+    both = both[1:][both[1:] == both[:-1]]
+    n, m, shared = (np.bincount((keys >> np.uint64(HASHED)).astype(np.int64), minlength=len(left)) for keys in (x, y, both))
+    return (n + m > 0) & (shared >= threshold * (n + m - shared))
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The ``pairs`` (a, b) of line hashes whose lines reach the threshold on their full shingle sets."""
-    texts = _texts(lines, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+
+    def compared(batches):
+        for batch in batches:
+            right, start, alike = batch.column("line_b").to_pylist(), 0, []
+            for left in _lots(batch.column("line_a").to_pylist()):
+                alike.append(_alike(left, right[start : start + len(left)], threshold))
+                start += len(left)
+            if alike:
+                yield batch.select(["a", "b"]).filter(pa.array(np.concatenate(alike)))
+
     a, b = (texts.select(F.col("node").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
     # Similar lines have similar lengths, which most candidates that merely share common words don't.
     possible = pairs.join(a, "a").join(b, "b").where(
         f"least(length(line_a), length(line_b)) + {COMPARED} >= {threshold} * greatest(length(line_a), length(line_b)) - {COMPARED}"
     )
-    # Each step is bound by a generator, so that the filter doesn't compute it again for each of its terms.
-    sets = possible.select("a", "b", F.expr(f"explode(array(struct({_shingles('line_a')} AS x, {_shingles('line_b')} AS y)))").alias("s"))
-    sizes = sets.select("a", "b", F.expr("explode(array(struct(size(array_intersect(s.x, s.y)) AS both, size(array_union(s.x, s.y)) AS all)))").alias("n"))
-    return sizes.where(f"n.all > 0 AND n.both >= {threshold} * n.all").select("a", "b")
+    binary = [F.col(c).cast("binary").alias(c) for c in ("line_a", "line_b")]
+    return possible.select("a", "b", *binary).mapInArrow(compared, "a long, b long")
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -191,13 +366,18 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     signed = materialize(_bands(lines), "signatures")
     shared = materialize(_shared_bands(signed), "bands")
     pairs = materialize(_candidates(shared), "pairs")
-    links = materialize(_similar(pairs, lines, threshold), "links")
+    apart = materialize(signed.where("apart").select("node").distinct(), "apart")
+    # Lines of long bands are all in a pair, so these are the texts of every comparison.
+    texts = _texts(lines, materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).union(apart).distinct(), "nodes"))
+    links = materialize(_similar(pairs, texts, threshold), "links")
     groups = materialize(connected_components(links, "a", "b"), "groups")
-    few = signed.where("few").select("node")
-    apart = materialize(_split(shared, groups).union(few).distinct(), "apart")
-    if not apart.isEmpty():
-        pairs = materialize(_rest(apart, groups, lines, threshold), "pairs")
-        groups = connected_components(links.union(_similar(pairs, lines, threshold)), "a", "b")
+    split = materialize(_split(shared, groups), "split")
+    rest = _rest(texts.join(apart, "node", "left_semi"), groups, threshold, SHORT_BITS)
+    if not split.isEmpty():
+        rest = rest.union(_rest(texts.join(split, "node", "left_semi"), groups, threshold)).distinct()
+    rest = materialize(rest, "pairs")
+    if not rest.isEmpty():
+        groups = connected_components(links.union(_similar(rest, texts, threshold)), "a", "b")
     placed = signed.select("doc_id", "line_no", "node").join(groups, "node", "left").select(
         "doc_id", "line_no", F.coalesce("component", "node").alias("component")
     )

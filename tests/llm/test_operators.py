@@ -183,6 +183,26 @@ def test_lines_of_unlike_length_do_not_meet(spark):
     assert {tuple(sorted(r)) for r in rows(line_duplicates._met(listed, 0.8).select("node_a", "node_b"))} == {(3, 4)}
 
 
+def test_long_lines_with_many_edits_are_found(spark):
+    def shingles_of(line):
+        return {line[i : i + 5] for i in range(len(line) - 4)}
+
+    r, texts = random.Random(12), []
+    for i in range(200):
+        line = edited = prose(1000 + i, 60)
+        while True:
+            place = r.randrange(len(edited))
+            further = edited[:place] + r.choice("bcfjqwxyz") + edited[place + 1 :]
+            a, b = shingles_of(line), shingles_of(further)
+            if len(a & b) < 0.8 * len(a | b):
+                break
+            edited = further
+        # As many changed characters as the threshold allows.
+        texts += [line, edited]
+    found = rows(repeated_lines(documents(spark, texts)).select("doc_id", "first_doc_id"))
+    assert all(b == a - 1 and a % 2 for a, b in found) and len(found) >= 195
+
+
 def test_short_lines_and_lines_without_blanks_equal_brute_force(spark):
     r, lines = random.Random(6), {"Terms of service", "Terms of service."}
     for i in range(60):
